@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space as a Java regex character class body.
-WS_CLASS = r"\t\n\x0B\f\r\x1C-\x1F\x85  \p{Zs}"
+WS_CLASS = r"\t\n\x0B\f\r\x1C-\x1F\x85\u2028\u2029\p{Zs}"
 WS = f"[{WS_CLASS}]"
 NON_WS = f"[^{WS_CLASS}]"
 
@@ -61,10 +61,10 @@ def remove_punctuation(c: Column | str) -> Column:
 # character that is not white space and not closing punctuation.  The body is
 # written as (run, group)+ then a tail, or a run then an end character, so that the regex engine never recurses
 # once per character and cannot backtrack exponentially on long tokens.
-_URL_CHAR = r"[^\s()<>]"
-_URL_INNER = r"\((?:[^\s()<>]++|\([^\s()<>]*+\))*+\)"
-_URL_GROUP = r"\((?:[^\s()<>]++|" + _URL_INNER + r")*+\)"
-_URL_END = r"[^\s`!()\[\]{};:'\".,<>?«»“”‘’]"
+_URL_CHAR = "[^" + WS_CLASS + "()<>]"
+_URL_INNER = r"\(" + _URL_CHAR + r"++\)"
+_URL_GROUP = r"\((?:" + _URL_CHAR + r"++|" + _URL_INNER + r")*+\)"
+_URL_END = "[^" + WS_CLASS + r"`!()\[\]{};:'\".,<>?«»“”‘’]"
 _URL_START = (
     r"(?:[a-z][\p{L}\p{N}_-]+:(?:/{1,3}|[a-z0-9%])"
     r"|www\d{0,3}[.]"
@@ -77,6 +77,18 @@ URL_PATTERN = (
 )
 
 
+def url_pattern_re2() -> str:
+    """The same URL pattern for RE2-based engines (no possessive quantifiers).
+
+    Inside a parenthesised group a run can never give characters back usefully,
+    so dropping the possessive marks does not change what is matched.
+    """
+    return (
+        URL_PATTERN.replace("++", "+").replace("*+", "*")
+        .replace("\\u2028", "\\x{2028}").replace("\\u2029", "\\x{2029}")
+    )
+
+
 def remove_urls(c: Column | str) -> Column:
     """Delete web addresses, keeping bare domain names and trailing punctuation."""
     return F.regexp_replace(_col(c), URL_PATTERN, "")
