@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
 from threadlens.operators import graph as g
+from threadlens.plans import graph as g_sql
 from threadlens.operators import text as tx
 from threadlens.sources.storage import job_dir
 from threadlens.sources.tables import read_table, scan_posts, table_path
@@ -178,3 +179,82 @@ w AS (
 )
 SELECT author, word, count(*) AS count FROM w WHERE word <> '' GROUP BY author, word
 """
+
+
+def correct_spelling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every post with lower-cased content and dominant-candidate spelling fixes."""
+    from threadlens.operators.spelling import correct_spelling as _correct
+
+    return _correct(_posts(spark, data_dir), read_table(spark, data_dir, "word_freqs"))
+
+
+CORRECT_SPELLING_SQL = """
+WITH v AS (SELECT DISTINCT unnest(string_split(lower(content), ' ')) AS tok FROM scraped_posts),
+u AS (SELECT tok FROM v WHERE tok NOT IN (SELECT word FROM word_freqs)),
+d AS (SELECT tok, word, freq, levenshtein(tok, word) AS dist FROM u, word_freqs WHERE levenshtein(tok, word) <= 2),
+m AS (SELECT tok, min(dist) AS md FROM d GROUP BY tok),
+r AS (
+  SELECT d.tok, d.word, d.freq,
+         sum(d.freq) OVER (PARTITION BY d.tok) AS total,
+         row_number() OVER (PARTITION BY d.tok ORDER BY d.freq DESC, d.word) AS rn
+  FROM d JOIN m ON d.tok = m.tok AND d.dist = m.md
+),
+fix AS (SELECT list(tok) AS ts, list(word) AS ws FROM r
+        WHERE rn = 1 AND freq / total >= 0.985 AND freq / total < 1)
+SELECT topic, author,
+       CASE WHEN content IS NULL THEN NULL ELSE array_to_string(list_transform(
+         string_split(lower(content), ' '),
+         lambda t: CASE WHEN list_contains(fix.ts, t) THEN fix.ws[list_position(fix.ts, t)] ELSE t END), ' ') END AS content
+FROM scraped_posts, fix
+"""
+
+
+def author_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per author: posts, topics, community, triangles and cleaned word total."""
+    posts = _posts(spark, data_dir)
+    complete = posts.na.drop(subset=["topic", "author", "content"])
+    per_topic = complete.groupBy("author", "topic").agg(F.count(F.lit(1)).alias("n"))
+    activity = per_topic.groupBy("author").agg(
+        F.sum("n").alias("posts"), F.count(F.lit(1)).alias("topics")
+    )
+    graph = g.author_graph(posts)
+    profiles = g.author_profiles(g.triangle_counts(graph), g.connected_components(graph))
+    words = author_word_counts(spark, data_dir).groupBy("author").agg(F.sum("count").alias("words"))
+    return (
+        activity.join(profiles.select("author", "community", "triangles"), "author")
+        .join(words, "author", "left")
+        .select("author", "posts", "topics", "community", "triangles",
+                F.coalesce("words", F.lit(0)).cast("bigint").alias("words"))
+    )
+
+
+COMMUNITY_WORD_COUNTS_SQL = f"""
+WITH c AS ({g_sql.CONNECTED_COMPONENTS_SQL}),
+w AS ({AUTHOR_WORD_COUNTS_SQL}),
+s AS ({STOP_WORD_LIST_SQL})
+SELECT c.community, w.word, sum(w.count) AS count
+FROM w JOIN c USING (author)
+WHERE w.word NOT IN (SELECT word FROM s)
+GROUP BY c.community, w.word
+"""
+
+COMMUNITY_WORD_REPORT_SQL = f"""
+SELECT community, word, count,
+       CAST(row_number() OVER (PARTITION BY community ORDER BY count DESC, word) AS INTEGER) AS rank
+FROM ({COMMUNITY_WORD_COUNTS_SQL}) x
+"""
+
+COMMUNITY_TOP_WORDS_SQL = f"""
+SELECT community, rank, word, count FROM ({COMMUNITY_WORD_REPORT_SQL}) r WHERE rank <= 10
+"""
+
+AUTHOR_ACTIVITY_PROFILE_SQL = f"""
+WITH p AS (SELECT * FROM scraped_posts
+           WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL),
+a AS (SELECT author, count(*) AS posts, count(DISTINCT topic) AS topics FROM p GROUP BY author),
+c AS ({g_sql.CONNECTED_COMPONENTS_SQL}),
+t AS ({g_sql.TRIANGLE_COUNTS_SQL}),
+w AS (SELECT author, sum(count) AS words FROM ({AUTHOR_WORD_COUNTS_SQL}) x GROUP BY author)
+SELECT a.author, a.posts, a.topics, c.community, t.triangles, CAST(coalesce(w.words, 0) AS BIGINT) AS words
+FROM a JOIN c USING (author) JOIN t USING (author) LEFT JOIN w USING (author)
+"""
