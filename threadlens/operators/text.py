@@ -42,7 +42,7 @@ def remove_punctuation(posts: DataFrame) -> DataFrame:
 def stop_words(stop_list: DataFrame, contractions: DataFrame) -> DataFrame:
     """(word): listed stop words, the 32 ASCII punctuation marks and contraction terms."""
     spark = stop_list.sparkSession
-    marks = spark.createDataFrame([(c,) for c in T.ASCII_PUNCTUATION], "word string")
+    marks = spark.range(1).select(F.explode(F.array(*[F.lit(c) for c in T.ASCII_PUNCTUATION])).alias("word"))
     return (
         stop_list.select("word")
         .unionByName(marks)

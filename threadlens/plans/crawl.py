@@ -9,7 +9,7 @@ from threadlens.functions import fragments as frag
 from threadlens.functions import text as T
 from threadlens.operators import clean, extract
 from threadlens.sources.storage import ensure_checkpoint_dir, job_dir
-from threadlens.sources.tables import read_table
+from threadlens.sources.tables import read_table, spread
 from threadlens.streaming.feed import publish_posts
 
 ITEM_KEYS = ["page_url", "position", "scraped_at"]
@@ -21,7 +21,7 @@ def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "crawl_items")
+    return spread(read_table(spark, data_dir, "crawl_items"))
 
 
 def extract_titles(spark: SparkSession, data_dir: str) -> DataFrame:

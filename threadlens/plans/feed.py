@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators.numbering import rank_rows
-from threadlens.sources.tables import table_path
+from threadlens.sources.tables import spread, table_path
 from threadlens.streaming import feed, windows
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = feed.read_messages(spark, table_path(data_dir, "post_messages"), streaming=False)
-    return feed.decode_messages(messages)
+    return feed.decode_messages(spread(messages))
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:

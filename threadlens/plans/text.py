@@ -10,11 +10,11 @@ from threadlens.operators import graph as g
 from threadlens.plans import graph as g_sql
 from threadlens.operators import text as tx
 from threadlens.sources.storage import job_dir
-from threadlens.sources.tables import read_table, scan_posts, table_path
+from threadlens.sources.tables import read_table, scan_posts, spread, table_path
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_posts(spark, table_path(data_dir, "scraped_posts"))
+    return spread(scan_posts(spark, table_path(data_dir, "scraped_posts")))
 
 
 def _stop(spark: SparkSession, data_dir: str) -> DataFrame:

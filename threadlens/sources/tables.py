@@ -71,3 +71,17 @@ def scan_entities(users: DataFrame, topics: DataFrame, posts: DataFrame) -> Data
             posts.select(F.lit("post").alias("entity"), "id", null_s.alias("name"),
                          "user_id", "topic_id", "content"))
     )
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Spread a narrowly-split input over the cluster before CPU-heavy row work.
+
+    A small table stored as one row group is scanned by one task, which would
+    leave every other core idle during parsing and regex cleaning.  When the
+    input has fewer partitions than the default parallelism it is repartitioned
+    round-robin; a large input (already many splits) is left as it is.
+    """
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
