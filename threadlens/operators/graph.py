@@ -24,12 +24,14 @@ from pyspark.sql import functions as F
 
 from threadlens.operators.clean import drop_null_posts
 from threadlens.operators.numbering import number_rows
-from threadlens.sources.storage import ensure_checkpoint_dir
+from threadlens.sources.storage import ensure_checkpoint_dir, materialize
 
 # Authors per salt bucket when a thread's self-join is split.
 PAIR_CHUNK = 512
 # Large-star/small-star converges in O(log^2 n) rounds; this bound is generous.
 MAX_ROUNDS = 64
+# Edge sets up to this many rows (two longs each, ~64 MB) close wedges map-side.
+BROADCAST_EDGES = 4_000_000
 
 
 def memberships(posts: DataFrame, key: str = "topic") -> DataFrame:
@@ -116,14 +118,14 @@ def author_graph(posts: DataFrame, key: str = "topic", with_edges: bool = True)
     members = memberships(posts, key)
     vertices = number_rows(members.select("author").distinct(), ["author"], "id", dense=False)
     vertices = vertices.select("id", "author")
-    encoded = members.join(vertices, "author").select("key", "id").checkpoint(eager=True)
+    encoded = members.join(vertices, "author").select("key", "id").transform(materialize)
     smallest = encoded.groupBy("key").agg(F.min("id").alias("root"))
     stars = (
         encoded.join(smallest, "key")
         .where(F.col("id") != F.col("root"))
         .select(F.col("id").alias("src"), F.col("root").alias("dst"))
         .distinct()
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     edges = None
     if with_edges:
@@ -132,7 +134,7 @@ def author_graph(posts: DataFrame, key: str = "topic", with_edges: bool = True)
             pairs.where(F.col("a") < F.col("b"))
             .select(F.col("a").alias("src"), F.col("b").alias("dst"))
             .distinct()
-            .checkpoint(eager=True)
+            .transform(materialize)
         )
     return AuthorGraph(vertices=vertices, edges=edges, stars=stars)
 
@@ -179,10 +181,10 @@ def component_ids(vertices: DataFrame, links: DataFrame, max_rounds: int = MAX_R
     ensure_checkpoint_dir(vertices.sparkSession)
     current = links.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
-    ).where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
+    ).where(F.col("src") != F.col("dst")).distinct().transform(materialize)
     seen = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = _small_star(_large_star(current)).transform(materialize)
         now = _fingerprint(current)
         if now == seen:
             break
@@ -219,12 +221,12 @@ def triangle_counts(graph: AuthorGraph) -> DataFrame:
     p = oriented.select("x", F.col("y").alias("y1"))
     q = oriented.select("x", F.col("y").alias("y2"))
     wedges = p.join(q, "x").where(F.col("y1") < F.col("y2"))
-    closing = edges.select(F.col("src").alias("lo"), F.col("dst").alias("hi"))
-    closed = wedges.join(
-        closing,
-        (F.least("y1", "y2") == F.col("lo")) & (F.greatest("y1", "y2") == F.col("hi")),
-        "left_semi",
-    )
+    # edges are stored with src < dst, and wedges have y1 < y2
+    closing = edges.select(F.col("src").alias("y1"), F.col("dst").alias("y2"))
+    if edges.count() <= BROADCAST_EDGES:
+        # Checked size: the wedges (far more numerous) are closed without a shuffle.
+        closing = F.broadcast(closing)
+    closed = wedges.join(closing, ["y1", "y2"], "left_semi")
     corners = closed.select(F.explode(F.array("x", "y1", "y2")).alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("triangles")
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from threadlens.sources.storage import ensure_checkpoint_dir
+from threadlens.sources.storage import ensure_checkpoint_dir, materialize
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -50,7 +50,7 @@ def number_rows(
         df.repartitionByRange(n, *cols)
         .sortWithinPartitions(*cols)
         .withColumn("_tl_mid", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
+        .transform(materialize)
     )
     if not dense:
         return tagged.withColumn(out, F.col("_tl_mid") + F.lit(start)).drop("_tl_mid")

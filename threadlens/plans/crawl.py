@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.functions import fragments as frag
 from threadlens.functions import text as T
 from threadlens.operators import clean, extract
-from threadlens.sources.storage import ensure_checkpoint_dir, job_dir
+from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize
 from threadlens.sources.tables import read_table, spread
 from threadlens.streaming.feed import publish_posts
 
@@ -57,7 +57,7 @@ def resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored pages reachable from the sub-forum roots, with their link distance."""
     pages = read_table(spark, data_dir, "thread_pages").select("page_id", "url", "html")
-    parsed = extract.parse_pages(pages).checkpoint(eager=True)
+    parsed = extract.parse_pages(pages).transform(materialize)
     return extract.reachable_pages(pages.select("page_id", "url"), extract.resolve_links(parsed))
 
 
@@ -80,7 +80,7 @@ def crawl_pages_to_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     ensure_checkpoint_dir(spark)
     out = out_dir or job_dir(spark, "crawl_pages_to_posts")
-    flagged = _validated_page_posts(_parsed(spark, data_dir)).checkpoint(eager=True)
+    flagged = _validated_page_posts(_parsed(spark, data_dir)).transform(materialize)
     valid, rejected = clean.split_valid(flagged)
     _store(valid.select(*POST_COLUMNS), rejected, out)
     return valid.select(*POST_COLUMNS)
@@ -91,10 +91,10 @@ def subforum_crawl(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ensure_checkpoint_dir(spark)
     out = out_dir or job_dir(spark, "subforum_crawl")
     pages = read_table(spark, data_dir, "thread_pages").select("page_id", "url", "html")
-    parsed = extract.parse_pages(pages).checkpoint(eager=True)
+    parsed = extract.parse_pages(pages).transform(materialize)
     reached = extract.reachable_pages(pages.select("page_id", "url"), extract.resolve_links(parsed))
     on_reached = parsed.join(reached.select("page_id"), "page_id", "left_semi")
-    flagged = _validated_page_posts(on_reached).checkpoint(eager=True)
+    flagged = _validated_page_posts(on_reached).transform(materialize)
     valid, rejected = clean.split_valid(flagged)
     _store(valid.select(*POST_COLUMNS), rejected, out)
     return valid.select(*POST_COLUMNS)
@@ -106,7 +106,7 @@ def crawl_own_text_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     out = out_dir or job_dir(spark, "crawl_own_text_posts")
     posts = extract.extract_own_text(_parsed(spark, data_dir))
     flat = posts.withColumn("content", frag.flatten_own_text("fragments")).select(*POST_COLUMNS)
-    flat = flat.checkpoint(eager=True)
+    flat = flat.transform(materialize)
     publish_posts(flat, f"{out}/feed")
     return flat
 
@@ -145,7 +145,7 @@ def clean_crawl_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     cleaned = _items(spark, data_dir).select(
         *ITEM_KEYS, "topic", "author", frag.clean("fragments").alias("content")
     )
-    flagged = clean.validate_posts(cleaned).checkpoint(eager=True)
+    flagged = clean.validate_posts(cleaned).transform(materialize)
     valid, rejected = clean.split_valid(flagged)
     valid.drop("missing").write.mode("append").parquet(f"{out}/post_store")
     rejected.write.mode("append").parquet(f"{out}/quarantine")

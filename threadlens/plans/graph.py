@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import graph as g
-from threadlens.sources.storage import job_dir
+from threadlens.sources.storage import job_dir, materialize
 from threadlens.sources.tables import scan_posts, table_path
 
 
@@ -69,7 +69,7 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = g.author_graph(_posts(spark, data_dir))
-    components = g.connected_components(graph).checkpoint(eager=True)
+    components = g.connected_components(graph).transform(materialize)
     triangles = g.triangle_counts(graph)
     return g.author_profiles(triangles, components)
 
@@ -97,8 +97,8 @@ def community_analysis(spark: SparkSession, data_dir: str, out_dir: str | None =
     graph.vertices.write.mode("overwrite").parquet(f"{out}/vertices")
     graph.edges.write.mode("overwrite").parquet(f"{out}/edges")
     profiles = g.author_profiles(
-        g.triangle_counts(graph), g.connected_components(graph).checkpoint(eager=True)
-    ).checkpoint(eager=True)
+        g.triangle_counts(graph), g.connected_components(graph).transform(materialize)
+    ).transform(materialize)
     sizes = g.community_sizes(profiles)
     means = g.community_avg_triangles(profiles)
     sizes.write.mode("overwrite").parquet(f"{out}/community_sizes")

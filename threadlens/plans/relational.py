@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import relational as rel
-from threadlens.sources.storage import ensure_checkpoint_dir, job_dir
+from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize
 from threadlens.sources.tables import read_table, scan_entities as _scan_entities, scan_posts, table_path
 
 
@@ -100,7 +100,7 @@ def upload_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = out_dir or job_dir(spark, "upload_posts")
     users, topics, posts = _tables(spark, data_dir)
     reviewed = rel.review_uploads(read_table(spark, data_dir, "post_uploads"), users, topics, posts)
-    reviewed = reviewed.checkpoint(eager=True)
+    reviewed = reviewed.transform(materialize)
     new_posts = reviewed.where(F.col("status") == "accepted").select(
         F.col("post_id").alias("id"), "user_id", "topic_id", "content"
     )
