@@ -58,8 +58,15 @@ def split_valid(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def drop_null_posts(posts: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
-    """Keep rows with no null in the post fields; empty strings stay."""
-    return posts.na.drop(how="any", subset=list(fields))
+    """Keep rows with no null in the post fields; empty strings stay.
+
+    Written as a conjunction of ``IS NOT NULL`` tests (not ``na.drop``) so that
+    every test is pushed down to the Parquet scan.
+    """
+    keep = F.col(fields[0]).isNotNull()
+    for f in fields[1:]:
+        keep = keep & F.col(f).isNotNull()
+    return posts.where(keep)
 
 
 def drop_empty_content(posts: DataFrame) -> DataFrame:

@@ -111,6 +111,18 @@ def crawl_own_text_posts(spark: SparkSession, data_dir: str, out_dir: str | None
     return flat
 
 
+def latest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest stored fetch of every url: (url, page_id, fetched_at).
+
+    A url fetched again is a new row; jobs that should see each page once read
+    only these page ids.  Ties on fetch time keep the larger page id.  One
+    aggregation keyed by url, combined partially before the shuffle.
+    """
+    pages = read_table(spark, data_dir, "thread_pages").select("page_id", "url", "fetched_at")
+    newest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "page_id")).alias("n"))
+    return newest.select("url", F.col("n.page_id").alias("page_id"), F.col("n.fetched_at").alias("fetched_at"))
+
+
 def normalize_whitespace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl items with each fragment's newlines/tabs turned to spaces and ends stripped."""
     return clean.normalize_whitespace(_items(spark, data_dir)).select(*ITEM_KEYS, "fragments")
@@ -170,6 +182,11 @@ def _combined_sql(x: str) -> str:
 
 _NORMALIZED = "list_transform(fragments, lambda f: " + _strip_sql("replace(replace(f, chr(10), ' '), chr(9), ' ')") + ")"
 
+LATEST_PAGE_FETCHES_SQL = """
+SELECT url, page_id, fetched_at FROM thread_pages
+QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, page_id DESC) = 1
+"""
+
 NORMALIZE_WHITESPACE_SQL = f"SELECT page_url, position, scraped_at, {_NORMALIZED} AS fragments FROM crawl_items"
 
 BLANK_JSON_FRAGMENTS_SQL = (
