@@ -110,3 +110,22 @@ def test_latest_leaderboard_and_chart(spark):
     assert (chart.labels, chart.data) == (["bob", "ann"], [5, 2])
     empty = snapshots.chart_series(snaps.limit(0)).first()
     assert (empty.window_end, empty.labels, empty.data) == (None, [], [])
+
+
+def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    rows = [_msg(f"u{i}", (0, i), "x", i) for i in range(30)]
+    _write_batches(spark, src, [rows[:10], rows[10:20]])
+    store, ckpt = os.path.join(scratch, "store"), os.path.join(scratch, "ckpt")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        monitors.ingest(feed.decode_messages(stream), store, ckpt).awaitTermination()
+
+    run()
+    spark.createDataFrame(rows[20:], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "batch=2"))
+    run()
+    run()  # nothing new: no repeats
+    got = spark.read.parquet(store)
+    assert got.count() == 30
+    assert got.select("offset").distinct().count() == 30
