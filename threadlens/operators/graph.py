@@ -108,7 +108,9 @@ class AuthorGraph:
     stars: DataFrame
 
 
-def author_graph(posts: DataFrame, key: str = "topic", with_edges: bool = True) -> AuthorGraph:
+def author_graph(
+    posts: DataFrame, key: str = "topic", with_edges: bool = True, with_stars: bool = True
+) -> AuthorGraph:
     """Build and materialise the id-encoded graph once for reuse by several analytics.
 
     ``stars`` links every author to the smallest author of each of its threads and
@@ -119,14 +121,16 @@ def author_graph(posts: DataFrame, key: str = "topic", with_edges: bool = True)
     vertices = number_rows(members.select("author").distinct(), ["author"], "id", dense=False)
     vertices = vertices.select("id", "author")
     encoded = members.join(vertices, "author").select("key", "id").transform(materialize)
-    smallest = encoded.groupBy("key").agg(F.min("id").alias("root"))
-    stars = (
-        encoded.join(smallest, "key")
-        .where(F.col("id") != F.col("root"))
-        .select(F.col("id").alias("src"), F.col("root").alias("dst"))
-        .distinct()
-        .transform(materialize)
-    )
+    stars = None
+    if with_stars:
+        smallest = encoded.groupBy("key").agg(F.min("id").alias("root"))
+        stars = (
+            encoded.join(smallest, "key")
+            .where(F.col("id") != F.col("root"))
+            .select(F.col("id").alias("src"), F.col("root").alias("dst"))
+            .distinct()
+            .transform(materialize)
+        )
     edges = None
     if with_edges:
         pairs = _salted_pairs(encoded.select("key", F.col("id").alias("author")))
@@ -139,12 +143,17 @@ def author_graph(posts: DataFrame, key: str = "topic", with_edges: bool = True)
     return AuthorGraph(vertices=vertices, edges=edges, stars=stars)
 
 
-def _fingerprint(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.bit_xor(F.xxhash64("src", "dst")), F.lit(0)).alias("h"),
-    ).first()
-    return int(row["n"]), int(row["h"])
+def _is_star_forest(links: DataFrame) -> bool:
+    """True when every vertex has one parent and no parent has a parent.
+
+    That is the state large-star/small-star converges to: each component is a
+    star around its smallest vertex.
+    """
+    several = links.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    if not several.isEmpty():
+        return False
+    parents = links.select(F.col("dst").alias("src")).distinct()
+    return links.join(parents, "src", "left_semi").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -175,20 +184,17 @@ def component_ids(vertices: DataFrame, links: DataFrame, max_rounds: int = MAX_R
     """(id, component): the smallest vertex id of each connected component.
 
     Large-star/small-star (Kiveris et al., SoCC 2014) on (src, dst) links with
-    ``src > dst``; each round is checkpointed and stops when the link set no
-    longer changes.
+    ``src > dst``; each round is checkpointed, and the loop stops as soon as the
+    links form stars around each component's smallest vertex.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
     current = links.select(
         F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
     ).where(F.col("src") != F.col("dst")).distinct().transform(materialize)
-    seen = _fingerprint(current)
     for _ in range(max_rounds):
-        current = _small_star(_large_star(current)).transform(materialize)
-        now = _fingerprint(current)
-        if now == seen:
+        if _is_star_forest(current):
             break
-        seen = now
+        current = _small_star(_large_star(current)).transform(materialize)
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     parent = current.groupBy("src").agg(F.min("dst").alias("component"))
