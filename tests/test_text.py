@@ -86,3 +86,17 @@ def test_spelling_dominant_candidate_only(spark):
                                   "topic string, author string, content string")
     got = [r.content for r in correct_spelling(posts, lexicon).collect()]
     assert got == ["game mouxe gate  x", None]
+
+
+def test_spelling_join_path_matches_literal_path(spark, monkeypatch):
+    lexicon = spark.createDataFrame([("game", 990), ("gate", 10), ("mouse", 995), ("moose", 5)],
+                                    "word string, freq bigint")
+    posts = spark.createDataFrame([("t", "a", "gaxe moise mousr  gate"), ("t", "b", ""), ("t", "c", None)],
+                                  "topic string, author string, content string")
+    literal = sorted(correct_spelling(posts, lexicon).collect(), key=str)
+    import threadlens.operators.spelling as mod
+
+    monkeypatch.setattr(mod, "small_values", lambda *a, **k: None)
+    joined = sorted(correct_spelling(posts, lexicon).collect(), key=str)
+    assert literal == joined
+    assert [r.content for r in literal if r.author == "a"] == ["game mouse mousr  gate"]
