@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from threadlens.sources.tables import read_table
+from threadlens.sources.tables import scan_snapshots, table_path
 from threadlens.streaming import snapshots
 
 
 def latest_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The end time of the newest stored window (null for an empty store)."""
-    return snapshots.latest_window(read_table(spark, data_dir, "window_snapshots"))
+    return snapshots.latest_window(scan_snapshots(spark, table_path(data_dir, "window_snapshots")))
 
 
 def latest_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors of the newest window as of its newest epoch, ranked, no limit."""
-    return snapshots.latest_leaderboard(read_table(spark, data_dir, "window_snapshots"))
+    return snapshots.latest_leaderboard(scan_snapshots(spark, table_path(data_dir, "window_snapshots")))
 
 
 def dashboard_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest leaderboard as one chart row: window_end, labels and data."""
-    return snapshots.chart_series(read_table(spark, data_dir, "window_snapshots"))
+    return snapshots.chart_series(scan_snapshots(spark, table_path(data_dir, "window_snapshots")))
 
 
 # Reference SQL (DuckDB dialect) over the same tables, used to check these jobs.

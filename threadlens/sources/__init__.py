@@ -5,8 +5,14 @@ from threadlens.sources.tables import (
     register_posts,
     scan_entities,
     scan_posts,
+    scan_snapshots,
+    spread,
     table_path,
 )
+from threadlens.sources.sinks import preview, write_posts
 from threadlens.sources.storage import job_dir
 
-__all__ = ["read_table", "register_posts", "scan_entities", "scan_posts", "table_path", "job_dir"]
+__all__ = [
+    "job_dir", "preview", "read_table", "register_posts", "scan_entities", "scan_posts",
+    "scan_snapshots", "spread", "table_path", "write_posts",
+]

@@ -51,6 +51,17 @@ def scan_posts(spark: SparkSession, path: str) -> DataFrame:
     return read_parquet(spark, path, schemas.POST).select("topic", "author", "content")
 
 
+def scan_snapshots(
+    spark: SparkSession, path: str | None = None, *, format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Stored window counts (window, author, count, epoch_id) from any data source."""
+    if format == "parquet" and path is not None:
+        return read_parquet(spark, path, schemas.WINDOW_SNAPSHOT)
+    reader = spark.read.format(format).schema(schemas.WINDOW_SNAPSHOT).options(**(options or {}))
+    return reader.load(path) if path else reader.load()
+
+
 def register_posts(posts: DataFrame, name: str = "posts") -> DataFrame:
     """Expose a post table to SQL as a session view; returns ``SELECT ... FROM name``."""
     posts.createOrReplaceTempView(name)
