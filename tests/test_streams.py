@@ -129,3 +129,17 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, scratch):
     got = spark.read.parquet(store)
     assert got.count() == 30
     assert got.select("offset").distinct().count() == 30
+
+
+def test_per_window_leaderboard_stream(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    rows = [_msg(f"u{i % 17}", (i % 4, i % 60), "x", i) for i in range(150)]
+    _write_batches(spark, src, [rows[:70], rows[70:]])
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+    counts = windows.windowed_author_counts(feed.decode_messages(stream))
+    out = os.path.join(scratch, "pw")
+    monitors.leaderboard(counts, "author", out, os.path.join(scratch, "ck"), "per_window_authors", 3,
+                         monitors.DRAIN_TRIGGER, per_window=True).awaitTermination()
+    live = spark.read.parquet(out).drop("epoch_id")
+    batch = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
+    assert sorted(live.collect()) == sorted(windows.top_per_window(batch, "author", 3).collect())

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from threadlens.streaming import windows
 
@@ -33,12 +32,19 @@ def ingest(decoded: DataFrame, path: str, checkpoint: str, trigger: dict = DRAIN
     return _trigger(writer, trigger).start()
 
 
-def _snapshot_writer(path: str, key: str):
-    """foreachBatch body: rank a complete-mode top-k result and overwrite the snapshot."""
+def _snapshot_writer(path: str, key: str, per_window_k: int | None = None):
+    """foreachBatch body: rank a complete-mode result and overwrite the snapshot.
+
+    With ``per_window_k`` the complete counts are ranked within each window (the
+    batch DataFrame allows ``row_number``); otherwise the overall top k is ranked.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        ranked = windows.rank_overall(batch, key).withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
-        ranked.write.mode("overwrite").parquet(path)
+        if per_window_k:
+            ranked = windows.top_per_window(batch, key, per_window_k)
+        else:
+            ranked = windows.rank_overall(batch, key)
+        ranked.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(path)
 
     return write
 
@@ -51,17 +57,19 @@ def leaderboard(
     name: str,
     k: int = 10,
     trigger: dict = LIVE_TRIGGER,
+    per_window: bool = False,
 ) -> StreamingQuery:
     """Keep the k highest (window, key) counts as a snapshot refreshed every trigger.
 
     Complete mode re-emits the sorted top k of all windows each refresh; the
-    snapshot folder always holds the latest, ranked 1..k.
+    snapshot folder always holds the latest, ranked 1..k.  With ``per_window``
+    the k highest of every window are kept instead.
     """
-    top = windows.top_overall(counts, key, k)
+    result = counts if per_window else windows.top_overall(counts, key, k)
     writer = (
-        top.writeStream.queryName(name).outputMode("complete")
+        result.writeStream.queryName(name).outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_writer(path, key))
+        .foreachBatch(_snapshot_writer(path, key, k if per_window else None))
     )
     return _trigger(writer, trigger).start()
 
@@ -117,9 +125,3 @@ def snapshot_sink(
 def newest_per_key(snapshots: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the row of its greatest epoch (the running total at that epoch)."""
     return snapshots.groupBy(*keys).agg(F.max_by("count", "epoch_id").alias("count"))
-
-
-def rank_in_batch(batch: DataFrame, key: str, k: int = 10) -> DataFrame:
-    """Per-window top k inside ``foreachBatch`` (streams reject ``row_number``)."""
-    w = Window.partitionBy("window").orderBy(F.col("count").desc(), F.col(key).asc_nulls_last())
-    return batch.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
