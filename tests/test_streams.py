@@ -143,3 +143,28 @@ def test_per_window_leaderboard_stream(spark, scratch):
     live = spark.read.parquet(out).drop("epoch_id")
     batch = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
     assert sorted(live.collect()) == sorted(windows.top_per_window(batch, "author", 3).collect())
+
+
+def test_stream_deduplication_equals_batch(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    a = _msg("ann", (0, 10), "hi", 0)
+    resend = (a[0], dt.datetime(2024, 1, 1, 0, 5, 0), 1, 7)  # the same payload sent again later
+    late_original = _msg("bob", (0, 50), "yo", 3)
+    early_copy = (late_original[0], dt.datetime(2024, 1, 1, 0, 0, 5), 2, 9)  # arrives later, earlier time
+    batches = [[a, late_original], [resend, (None, dt.datetime(2024, 1, 1, 0, 1), 0, 4)],
+               [early_copy, (None, dt.datetime(2024, 1, 1, 0, 1), 0, 5)]]
+    _write_batches(spark, src, batches)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+    store = os.path.join(scratch, "dedup")
+    q1, q2 = monitors.first_copies_sink(feed.decode_messages(stream, keep_value=True), store, monitors.DRAIN_TRIGGER)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    live = windows.flatten_window(windows.windowed_author_counts(monitors.kept_messages(spark, store)))
+    every = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
+    firsts = every.where("value IS NOT NULL").groupBy("value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("f")).select("value", "f.*")
+    kept = firsts.unionByName(every.where("value IS NULL"))
+    batch = windows.flatten_window(windows.windowed_author_counts(feed.decode_messages(kept)))
+    other = batch.select(*live.columns)
+    assert live.exceptAll(other).count() == 0 and other.exceptAll(live).count() == 0
+    assert live.agg(F.sum("count")).first()[0] == 2 * 4

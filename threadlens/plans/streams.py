@@ -112,6 +112,24 @@ def deduplicated_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.flatten_window(counts)
 
 
+def deduplicated_author_counts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The re-send deduplicated window counts, computed by the streaming monitor.
+
+    The feed is read as a stream; the earliest copy of each payload is kept in
+    streaming state and stored per epoch, and the counts are taken over the kept
+    copies once the stream is drained.
+    """
+    out = out_dir or job_dir(spark, "deduplicated_author_counts_stream")
+    decoded = feed.decode_messages(
+        feed.read_messages(spark, table_path(data_dir, "post_messages")), keep_value=True
+    )
+    q1, q2 = monitors.first_copies_sink(decoded, out, monitors.DRAIN_TRIGGER)
+    q1.awaitTermination()
+    q2.awaitTermination()
+    counts = windows.windowed_author_counts(monitors.kept_messages(spark, out))
+    return windows.flatten_window(counts).select("window_start", "window_end", "author", "count")
+
+
 def publish_posts_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Encode every post of the post table as a JSON message and append it to the feed folder."""
     out = out_dir or job_dir(spark, "publish_posts_feed")
@@ -143,3 +161,5 @@ w AS (
 )
 SELECT window_start, window_end, author, count(*) AS count FROM w GROUP BY ALL
 """
+
+DEDUPLICATED_AUTHOR_COUNTS_STREAM_SQL = DEDUPLICATED_AUTHOR_COUNTS_SQL

@@ -57,7 +57,9 @@ def read_messages(
     return spark.read.format(format).schema(schemas.MESSAGE).options(**opts).load(path)
 
 
-def decode_messages(messages: DataFrame, schema=schemas.MESSAGE_PAYLOAD) -> DataFrame:
+def decode_messages(
+    messages: DataFrame, schema=schemas.MESSAGE_PAYLOAD, keep_value: bool = False
+) -> DataFrame:
     """Decode each message into (partition, offset, timestamp, topic, author, content).
 
     ``value`` is read as UTF-8 JSON.  Missing members and JSON nulls give null; a
@@ -66,6 +68,8 @@ def decode_messages(messages: DataFrame, schema=schemas.MESSAGE_PAYLOAD) -> Data
     """
     payload = F.from_json(F.col("value").cast("string"), schema)
     keep = [c for c in ("partition", "offset") if c in messages.columns]
+    if keep_value:
+        keep.append("value")
     return messages.select(
         *keep,
         "timestamp",

@@ -125,3 +125,40 @@ def snapshot_sink(
 def newest_per_key(snapshots: DataFrame, keys: list[str]) -> DataFrame:
     """For each key, the row of its greatest epoch (the running total at that epoch)."""
     return snapshots.groupBy(*keys).agg(F.max_by("count", "epoch_id").alias("count"))
+
+
+def first_copies_sink(
+    decoded: DataFrame, store: str, trigger: dict = LIVE_TRIGGER, name: str = "first_copies"
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """Track the earliest copy of every message payload, for re-send deduplication.
+
+    ``decoded`` needs ``value`` next to the decoded fields.  A stateful
+    aggregation keyed by the payload keeps the earliest (timestamp, partition,
+    offset) copy; each micro-batch's changes are stored by epoch, so the newest
+    entry per payload is its earliest copy over the whole stream.  Messages with
+    a null payload are each kept, in a second store.
+    """
+    first = F.min(F.struct("timestamp", "partition", "offset", "author")).alias("first")
+    firsts = decoded.where(F.col("value").isNotNull()).groupBy("value").agg(first)
+    q1 = _trigger(
+        firsts.writeStream.queryName(name).outputMode("update")
+        .option("checkpointLocation", f"{store}/_checkpoints/firsts")
+        .foreachBatch(_epoch_writer(f"{store}/firsts")),
+        trigger,
+    ).start()
+    nulls = decoded.where(F.col("value").isNull()).select("timestamp", "partition", "offset", "author")
+    q2 = _trigger(
+        nulls.writeStream.queryName(f"{name}_null").format("parquet").outputMode("append")
+        .option("path", f"{store}/null_payloads")
+        .option("checkpointLocation", f"{store}/_checkpoints/nulls"),
+        trigger,
+    ).start()
+    return q1, q2
+
+
+def kept_messages(spark, store: str) -> DataFrame:
+    """(timestamp, author) of the messages that count after deduplication."""
+    firsts = spark.read.parquet(f"{store}/firsts")
+    newest = firsts.groupBy("value").agg(F.max_by("first", "epoch_id").alias("first"))
+    kept = newest.select("first.timestamp", "first.author")
+    return kept.unionByName(spark.read.parquet(f"{store}/null_payloads").select("timestamp", "author"))
