@@ -43,14 +43,19 @@ def _leaderboards(spark: SparkSession, data_dir: str, out_dir: str | None) -> st
 
 def author_leaderboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The streaming top-10 (window, author) leaderboard, as of the end of the feed."""
-    out = _leaderboards(spark, data_dir, out_dir)
+    out = out_dir or job_dir(spark, "author_leaderboard")
+    counts = windows.windowed_author_counts(_stream(spark, data_dir).select("timestamp", "author"))
+    monitors.leaderboard(
+        counts, "author", f"{out}/author_leaderboard", f"{out}/_checkpoints/authors",
+        "author_leaderboard", trigger=monitors.DRAIN_TRIGGER,
+    ).awaitTermination()
     return spark.read.parquet(f"{out}/author_leaderboard").select(
         F.col("rank").cast("int"), "window_start", "window_end", "author", "count"
     )
 
 
 def word_leaderboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The streaming top-10 (window, word) leaderboard, as of the end of the feed."""
+    """The streaming top-10 (window, word) leaderboard, run beside the author leaderboard."""
     out = _leaderboards(spark, data_dir, out_dir)
     return spark.read.parquet(f"{out}/word_leaderboard").select(
         F.col("rank").cast("int"), "window_start", "window_end", "word", "count"
