@@ -1,7 +1,5 @@
 """Crawl-item cleaning stages on hand-made fragments."""
 
-from pyspark.sql import functions as F
-
 from threadlens.functions import fragments as frag
 from threadlens.operators import clean
 
@@ -50,4 +48,3 @@ def test_missing_uses_no_python(spark):
     df = spark.createDataFrame([("t", "a", "c")], "topic string, author string, content string")
     plan = clean.validate_posts(df)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert F is not None

@@ -39,10 +39,6 @@ def split_ws(c: Column | str) -> Column:
     return F.regexp_extract_all(_col(c), F.lit(f"{NON_WS}+"), 0)
 
 
-def join_ws_tokens(tokens: Column) -> Column:
-    return F.array_join(tokens, " ")
-
-
 def lowercase(c: Column | str) -> Column:
     """Unicode default lower-case mapping."""
     return F.lower(_col(c))

@@ -3,7 +3,6 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
-    BooleanType,
     IntegerType,
     LongType,
     StringType,
@@ -99,8 +98,6 @@ CONTRACTIONS = StructType(
 STOP_WORDS = StructType([StructField("word", StringType(), True)])
 LEXICON = StructType([StructField("word", StringType(), True), StructField("freq", LongType(), True)])
 
-FLAG = BooleanType()
-
 # Table name -> declared schema, for the tables a data folder holds.
 TABLES = {
     "scraped_posts": POST,
