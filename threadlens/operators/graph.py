@@ -117,7 +117,7 @@ def author_graph(
     is all that connectivity needs; ``edges`` (all pairs) is built only on request.
     """
     ensure_checkpoint_dir(posts.sparkSession)
-    members = memberships(posts, key)
+    members = memberships(posts, key).transform(materialize)
     vertices = number_rows(members.select("author").distinct(), ["author"], "id", dense=False)
     vertices = vertices.select("id", "author")
     encoded = members.join(vertices, "author").select("key", "id").transform(materialize)
