@@ -168,3 +168,23 @@ def test_stream_deduplication_equals_batch(spark, scratch):
     other = batch.select(*live.columns)
     assert live.exceptAll(other).count() == 0 and other.exceptAll(live).count() == 0
     assert live.agg(F.sum("count")).first()[0] == 2 * 4
+
+
+def test_leaderboard_resumes_after_stop(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    rows = [_msg(f"u{i % 11}", (i % 6, i % 60), "x", i) for i in range(180)]
+    _write_batches(spark, src, [rows[:60], rows[60:120]])
+    out, ckpt = os.path.join(scratch, "lb"), os.path.join(scratch, "ck")
+
+    def run():
+        stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+        counts = windows.windowed_author_counts(feed.decode_messages(stream))
+        monitors.leaderboard(counts, "author", out, ckpt, "resumable_authors", 10,
+                             monitors.DRAIN_TRIGGER).awaitTermination()
+
+    run()
+    spark.createDataFrame(rows[120:], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "batch=2"))
+    run()
+    live = spark.read.parquet(out).drop("epoch_id")
+    batch = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
+    assert sorted(live.collect()) == sorted(windows.rank_overall(windows.top_overall(batch, "author"), "author").collect())
