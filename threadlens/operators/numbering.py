@@ -23,12 +23,6 @@ _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
-
 def number_rows(
     df: DataFrame,
     order: Sequence[Column | str],
@@ -45,9 +39,11 @@ def number_rows(
     """
     ensure_checkpoint_dir(df.sparkSession)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = _partitions(df, partitions)
+    # Without an explicit count, adaptive execution sizes the range partitions to
+    # the data, so a small input is not spread over thousands of tiny files.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     tagged = (
-        df.repartitionByRange(n, *cols)
+        ranged
         .sortWithinPartitions(*cols)
         .withColumn("_tl_mid", F.monotonically_increasing_id())
         .transform(materialize)
