@@ -188,3 +188,30 @@ def test_leaderboard_resumes_after_stop(spark, scratch):
     live = spark.read.parquet(out).drop("epoch_id")
     batch = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
     assert sorted(live.collect()) == sorted(windows.rank_overall(windows.top_overall(batch, "author"), "author").collect())
+
+
+def test_watermark_emits_each_window_once_and_never_overcounts(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    batches = [
+        [_msg("ann", (0, 10), offset=0), _msg("ann", (0, 50), offset=1), _msg("bob", (1, 0), offset=2)],
+        [_msg("cy", (10, 0), offset=3)],
+        [_msg("ann", (0, 30), offset=4)],
+        [_msg("ann", (0, 40), offset=5), _msg("dee", (20, 0), offset=6)],
+    ]
+    _write_batches(spark, src, batches)
+    stream = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", 1).parquet(src + "/*")
+    late_aware = windows.with_lateness(feed.decode_messages(stream).select("timestamp", "author"))
+    counts = windows.flatten_window(windows.windowed_author_counts(late_aware))
+    out = os.path.join(scratch, "out")
+    (counts.writeStream.outputMode("append").format("parquet").option("path", out)
+     .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start()
+     .awaitTermination())
+    emitted = spark.read.parquet(out)
+    assert emitted.count() == emitted.select("window_start", "author").distinct().count()
+    every = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
+    full = windows.flatten_window(windows.windowed_author_counts(feed.decode_messages(every)))
+    over = emitted.alias("e").join(full.alias("f"), ["window_start", "window_end", "author"]).where(
+        F.col("e.count") > F.col("f.count"))
+    assert over.count() == 0
+    # the newest windows are still open when the input ends, so they are not emitted
+    assert emitted.where(F.col("author") == "dee").count() == 0
