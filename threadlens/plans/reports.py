@@ -23,6 +23,11 @@ def dashboard_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.chart_series(scan_snapshots(spark, table_path(data_dir, "window_snapshots")))
 
 
+def dashboard_chart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart series of every stored window, to replay the dashboard over a day."""
+    return snapshots.chart_history(scan_snapshots(spark, table_path(data_dir, "window_snapshots")))
+
+
 # Reference SQL (DuckDB dialect) over the same tables, used to check these jobs.
 LATEST_WINDOW_SQL = 'SELECT max("window"."end") AS window_end FROM window_snapshots'
 
@@ -46,3 +51,13 @@ SELECT (SELECT e FROM e) AS window_end,
        coalesce(list(count ORDER BY count DESC, author ASC NULLS LAST), []) AS data
 FROM r
 """
+
+DASHBOARD_CHART_HISTORY_SQL = """
+WITH s AS (SELECT "window"."end" AS e, epoch_id, author, count FROM window_snapshots),
+m AS (SELECT e, max(epoch_id) AS epoch_id FROM s GROUP BY e),
+r AS (SELECT s.e, s.author, max(s.count) AS count FROM s JOIN m USING (e, epoch_id) GROUP BY s.e, s.author)
+SELECT e AS window_end,
+       list(author ORDER BY count DESC, author ASC NULLS LAST) AS labels,
+       list(count ORDER BY count DESC, author ASC NULLS LAST) AS data
+FROM r GROUP BY e
+"""

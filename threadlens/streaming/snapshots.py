@@ -60,3 +60,32 @@ def chart_series(snapshots: DataFrame) -> DataFrame:
         F.transform("rows", lambda r: r["author"]).alias("labels"),
         F.transform("rows", lambda r: r["count"]).alias("data"),
     )
+
+
+def chart_history(snapshots: DataFrame) -> DataFrame:
+    """One chart row per stored window end, each as of that window's newest epoch.
+
+    Every window's leaderboard is gathered in its own group (bounded by the
+    authors active in one window); the newest epoch per window comes from one
+    aggregation joined back on the window end.
+    """
+    ends = snapshots.select(F.col("window.end").alias("end"), "epoch_id", "author", "count")
+    newest = ends.groupBy("end").agg(F.max("epoch_id").alias("epoch_id"))
+    board = ends.join(newest, ["end", "epoch_id"]).groupBy("end", "author").agg(F.max("count").alias("count"))
+    folded = board.groupBy("end").agg(
+        F.array_sort(
+            F.collect_list(
+                F.struct(
+                    (-F.col("count")).alias("neg"),
+                    F.col("author").isNull().alias("nul"),
+                    F.col("author").alias("author"),
+                    F.col("count").alias("count"),
+                )
+            )
+        ).alias("rows")
+    )
+    return folded.select(
+        F.col("end").alias("window_end"),
+        F.transform("rows", lambda r: r["author"]).alias("labels"),
+        F.transform("rows", lambda r: r["count"]).alias("data"),
+    )
