@@ -10,6 +10,9 @@ from threadlens.sources.tables import spread, table_path
 from threadlens.streaming import feed, windows
 
 
+_MINUTE_US = 60_000_000
+
+
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = feed.read_messages(spark, table_path(data_dir, "post_messages"), streaming=False)
     return feed.decode_messages(spread(messages))
@@ -72,15 +75,27 @@ def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
 def latest_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who posted most in the latest two-minute window of the feed, as a full ranking.
 
-    The latest window end is one global aggregate; only that window's counts are
-    kept (broadcast join against one row) and ranked distributedly.
+    The latest window starts at the minute of the newest record and ends two
+    minutes later, so one scalar aggregate over the time column finds it.  Only that window's
+    messages are then read (a time-range filter pushed down to the scan) and
+    counted; the ranking is distributed.
     """
-    counts = windows.windowed_author_counts(_decoded(spark, data_dir).select("timestamp", "author"))
-    flat = windows.flatten_window(counts)
-    last = flat.agg(F.max("window_end").alias("window_end"))
-    newest = flat.join(F.broadcast(last), "window_end")
-    ranked = rank_rows(newest, [F.col("count").desc(), F.col("author").asc_nulls_last()])
-    return ranked.select("rank", "window_start", "window_end", "author", "count")
+    messages = feed.read_messages(spark, table_path(data_dir, "post_messages"), streaming=False)
+    # epoch microseconds keep the bounds independent of any time zone
+    newest = messages.agg(F.unix_micros(F.max("timestamp")).alias("t")).first()["t"]
+    if newest is None:
+        window = messages.limit(0)
+        start = end = F.lit(None).cast("timestamp")
+    else:
+        minute = newest - newest % _MINUTE_US
+        start = F.timestamp_micros(F.lit(minute))
+        end = F.timestamp_micros(F.lit(minute + 2 * _MINUTE_US))
+        window = messages.where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+    counts = feed.decode_messages(window).groupBy("author").agg(F.count(F.lit(1)).alias("count"))
+    ranked = rank_rows(counts, [F.col("count").desc(), F.col("author").asc_nulls_last()])
+    return ranked.select(
+        "rank", start.alias("window_start"), end.alias("window_end"), "author", "count"
+    )
 
 
 # Reference SQL (DuckDB dialect) over the same tables, used to check these jobs.

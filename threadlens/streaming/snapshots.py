@@ -16,15 +16,20 @@ def latest_window(snapshots: DataFrame) -> DataFrame:
 def _newest_rows(snapshots: DataFrame) -> DataFrame:
     """Rows of the newest window as of its newest epoch; one row per author (max count).
 
-    The newest end and its newest epoch come from one global aggregate (a single
-    row), so the filter is a broadcast join against a bounded side.
+    The newest end and then its newest epoch are two scalar aggregates; the rows
+    are then selected with literal filters, which reach the scan (and prune the
+    ``epoch_id`` partitions of a store written by the snapshot sink).
     """
-    ends = snapshots.select(F.col("window.end").alias("end"), "epoch_id", "author", "count")
-    newest = ends.agg(F.max("end").alias("end"))
-    epoch = ends.join(F.broadcast(newest), "end").agg(
-        F.max("end").alias("end"), F.max("epoch_id").alias("epoch_id")
-    )
-    rows = ends.join(F.broadcast(epoch), ["end", "epoch_id"])
+    end_us = snapshots.agg(F.unix_micros(F.max("window.end")).alias("e")).first()["e"]
+    if end_us is None:
+        rows = snapshots.limit(0).select(F.col("window.end").alias("end"), "author", "count")
+    else:
+        end = F.timestamp_micros(F.lit(end_us))
+        at_end = snapshots.where(F.col("window.end") == end)
+        epoch = at_end.agg(F.max("epoch_id").alias("m")).first()["m"]
+        rows = at_end.where(F.col("epoch_id") == F.lit(epoch)).select(
+            F.col("window.end").alias("end"), "author", "count"
+        )
     return rows.groupBy("end", "author").agg(F.max("count").alias("count"))
 
 
