@@ -118,8 +118,12 @@ def author_graph(
     """
     ensure_checkpoint_dir(posts.sparkSession)
     members = memberships(posts, key).transform(materialize)
-    vertices = number_rows(members.select("author").distinct(), ["author"], "id", dense=False)
-    vertices = vertices.select("id", "author")
+    # Unique ids fixed by the checkpoint; labels never depend on their order.
+    vertices = (
+        members.select("author").distinct()
+        .select(F.monotonically_increasing_id().alias("id"), "author")
+        .transform(materialize)
+    )
     encoded = members.join(vertices, "author").select("key", "id").transform(materialize)
     stars = None
     if with_stars:
@@ -181,7 +185,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def component_ids(vertices: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(id, component): the smallest vertex id of each connected component.
+    """(id, component): each vertex with the smallest vertex id of its component.
 
     Large-star/small-star (Kiveris et al., SoCC 2014) on (src, dst) links with
     ``src > dst``; each round is checkpointed, and the loop stops as soon as the
@@ -205,10 +209,13 @@ def component_ids(vertices: DataFrame, links: DataFrame, max_rounds: int = MAX_R
 
 
 def connected_components(graph: AuthorGraph) -> DataFrame:
-    """(id, author, community): community is the smallest author name of the component."""
-    comp = component_ids(graph.vertices, graph.stars)
-    names = graph.vertices.select(F.col("id").alias("component"), F.col("author").alias("community"))
-    return comp.join(graph.vertices, "id").join(names, "component").select("id", "author", "community")
+    """(id, author, community): community is the smallest author name of the component.
+
+    Names compare in binary (UTF-8 byte) order, as Spark orders strings.
+    """
+    named = component_ids(graph.vertices, graph.stars).join(graph.vertices, "id")
+    labels = named.groupBy("component").agg(F.min("author").alias("community"))
+    return named.join(labels, "component").select("id", "author", "community")
 
 
 def triangle_counts(graph: AuthorGraph) -> DataFrame:
