@@ -110,3 +110,15 @@ def test_results_do_not_depend_on_partitioning(spark, posts):
     a = g.author_edges(posts).collect()
     b = g.author_edges(posts.repartition(5, F.rand(7))).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_split_groups_give_exact_triangles(spark, monkeypatch):
+    # a 40-author thread and a few overlapping ones, with groups split into chunks of 8
+    monkeypatch.setattr(g, "PAIR_CHUNK", 8)
+    rows = [("big", f"m{i:02d}", "c") for i in range(40)]
+    rows += [("s1", "m01", "c"), ("s1", "x", "c"), ("s2", "x", "c"), ("s2", "m02", "c"), ("s3", "y", "c")]
+    comp, tri = _brute(rows)
+    graph = g.author_graph(spark.createDataFrame(rows, SCHEMA))
+    assert {r.author: r.triangles for r in g.triangle_counts(graph).collect()} == tri
+    assert {r.author: r.community for r in g.connected_components(graph).collect()} == comp
+    assert g.graph_summary(spark.createDataFrame(rows, SCHEMA)).first().edges == 40 * 39 // 2 + 2 + 42

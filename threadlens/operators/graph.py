@@ -12,7 +12,8 @@ Scale notes.  A thread with m authors creates m(m-1)/2 pairs, so:
   author of its thread (a star, linear in memberships) and the stars are merged
   with large-star/small-star rounds, each checkpointed to cut lineage;
 * triangles orient edges from lower to higher (degree, id), which bounds every
-  vertex's out-list by O(sqrt(E)) and the wedge join by O(E^1.5).
+  vertex's out-list by O(sqrt(E)) and the wedges by O(E^1.5); wedges are formed
+  by the same salted self-join, so a long out-list is split over many tasks.
 """
 
 from __future__ import annotations
@@ -52,8 +53,9 @@ def author_ids(posts: DataFrame, dense: bool = True) -> DataFrame:
     return number_rows(distinct_authors(posts), ["author"], "id", dense=dense).select("author", "id")
 
 
-def _salted_pairs(members: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
+def _salted_pairs(members: DataFrame, chunk: int | None = None) -> DataFrame:
     """(key, a, b) for every two members a <= b of the same key, hot keys split."""
+    chunk = chunk or PAIR_CHUNK
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
     buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(chunk)).cast("int"))
     sized = members.join(sizes, "key").withColumn("buckets", buckets)
@@ -231,9 +233,14 @@ def triangle_counts(graph: AuthorGraph) -> DataFrame:
         F.when(forward, F.col("src")).otherwise(F.col("dst")).alias("x"),
         F.when(forward, F.col("dst")).otherwise(F.col("src")).alias("y"),
     )
-    p = oriented.select("x", F.col("y").alias("y1"))
-    q = oriented.select("x", F.col("y").alias("y2"))
-    wedges = p.join(q, "x").where(F.col("y1") < F.col("y2"))
+    oriented = oriented.transform(materialize)
+    # Wedges are pairs within each out-list: the same salted self-join as thread
+    # pairs, so a long out-list is split over several tasks.
+    wedges = (
+        _salted_pairs(oriented.select(F.col("x").alias("key"), F.col("y").alias("author")))
+        .where(F.col("a") < F.col("b"))
+        .select(F.col("key").alias("x"), F.col("a").alias("y1"), F.col("b").alias("y2"))
+    )
     # edges are stored with src < dst, and wedges have y1 < y2
     closing = edges.select(F.col("src").alias("y1"), F.col("dst").alias("y2"))
     if edges.count() <= BROADCAST_EDGES:
