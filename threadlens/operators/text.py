@@ -100,7 +100,7 @@ def community_word_counts(words: DataFrame, components: DataFrame, stop: DataFra
     """(community, word, count): members' counts summed, stop words dropped again.
 
     The author -> community table has one row per author and is joined on the
-    author; the stop list is a bounded reference table (left anti join).
+    author; the stop list is a small lookup table (left anti join).
     """
     by_member = words.join(components.select("author", "community"), "author")
     kept = by_member.join(stop.select("word").distinct(), "word", "left_anti")
