@@ -59,3 +59,27 @@ def test_community_outputs(spark, scratch):
     assert tri % 3 == 0
     edges = spark.read.parquet(os.path.join(scratch, "edges"))
     assert edges.where(F.col("src") >= F.col("dst")).count() == 0
+
+
+def test_published_feed_decodes_to_the_posts(spark, scratch):
+    from threadlens.plans import streams
+
+    folder = data_dir("odd")
+    published = streams.publish_posts_feed(spark, folder, out_dir=scratch)
+    posts = spark.read.parquet(os.path.join(folder, "scraped_posts.parquet"))
+    assert published.count() == posts.count()
+    body = F.from_json(F.col("value").cast("string"), "topic string, author string, content string")
+    decoded = published.select(body.alias("b")).select("b.*")
+    assert decoded.exceptAll(posts).count() == 0 and posts.exceptAll(decoded).count() == 0
+    # nulls are written as JSON null, never left out
+    raw = published.select(F.col("value").cast("string").alias("v"))
+    assert raw.where(~F.col("v").contains('"author"')).count() == 0
+
+
+def test_own_text_crawl_publishes_every_post(spark, scratch):
+    rows = crawl.crawl_own_text_posts(spark, data_dir("odd"), out_dir=scratch)
+    feed_rows = spark.read.parquet(os.path.join(scratch, "feed"))
+    body = F.from_json(F.col("value").cast("string"), "topic string, author string, content string")
+    decoded = feed_rows.select(body.alias("b")).select("b.*")
+    posts = rows.select("topic", "author", "content")
+    assert decoded.exceptAll(posts).count() == 0 and posts.exceptAll(decoded).count() == 0
