@@ -72,6 +72,12 @@ def top_words_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return windows.top_per_window(counts, "word", k)
 
 
+def top_topics_per_window(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k busiest thread titles of every two-minute window (messages per title)."""
+    counts = windows.windowed_counts(_decoded(spark, data_dir).select("timestamp", "topic"), "topic")
+    return windows.top_per_window(counts, "topic", k)
+
+
 def latest_window_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who posted most in the latest two-minute window of the feed, as a full ranking.
 
@@ -185,3 +191,13 @@ SELECT CAST(row_number() OVER (ORDER BY count DESC, author ASC NULLS LAST) AS IN
        window_start, window_end, author, count
 FROM c WHERE window_end = (SELECT max(window_end) FROM c)
 """
+
+TOP_TOPICS_PER_WINDOW_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (PARTITION BY window_start
+              ORDER BY count DESC, topic ASC NULLS LAST) AS INTEGER) AS rank,
+         window_start, window_end, topic, count
+  FROM ({_SLIDING_SQL}
+        SELECT window_start, window_end, topic, count(*) AS count
+        FROM w GROUP BY window_start, window_end, topic) c) WHERE rank <= 10
+"""
