@@ -34,14 +34,17 @@ def read_messages(
 ) -> DataFrame:
     """Subscribe to the post feed, or read it as a batch.
 
-    With a broker connector (``format="kafka"``), pass the usual options such as
-    ``kafka.bootstrap.servers``, ``subscribe``, ``startingOffsets="earliest"`` and
-    ``failOnDataLoss="false"``; the result has the broker's ``value``, ``timestamp``,
-    ``partition`` and ``offset`` columns.  With a file format the stored message
+    With a broker connector (``format="kafka"``), pass ``kafka.bootstrap.servers``
+    and ``subscribe``; reading starts at the earliest offset and tolerates expired
+    offsets unless the options say otherwise.  The result has the broker's
+    ``value``, ``timestamp``, ``partition`` and ``offset`` columns.  With a file format the stored message
     table is read with its declared schema.
     """
     opts = dict(options or {})
     if format == "kafka":
+        # Subscribe from the start of the topic and keep going if old offsets expired.
+        opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("failOnDataLoss", "false")
         reader = spark.readStream if streaming else spark.read
         df = reader.format("kafka").options(**opts).load()
         return df.select("value", "timestamp", "partition", "offset")
