@@ -31,3 +31,12 @@ def test_snapshots_and_preview(spark, capsys):
     assert snaps.columns == ["window", "author", "count", "epoch_id"]
     assert preview(snaps.limit(3), 3) is None
     assert "author" in capsys.readouterr().out
+
+
+def test_read_entities(spark):
+    from threadlens.sources import read_entities
+
+    users = read_entities(spark, "users", table_path(data_dir("odd"), "forum_users"))
+    assert users.columns == ["id", "name"] and users.count() > 0
+    posts = read_entities(spark, "posts", table_path(data_dir("odd"), "forum_posts"))
+    assert posts.columns == ["id", "user_id", "topic_id", "content"]

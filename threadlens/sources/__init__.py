@@ -1,6 +1,7 @@
 """Readers and writers: Parquet tables, the post feed, result stores."""
 
 from threadlens.sources.tables import (
+    read_entities,
     read_table,
     register_posts,
     scan_entities,
@@ -13,6 +14,6 @@ from threadlens.sources.sinks import preview, write_posts
 from threadlens.sources.storage import job_dir
 
 __all__ = [
-    "job_dir", "preview", "read_table", "register_posts", "scan_entities", "scan_posts",
+    "job_dir", "preview", "read_entities", "read_table", "register_posts", "scan_entities", "scan_posts",
     "scan_snapshots", "spread", "table_path", "write_posts",
 ]

@@ -68,6 +68,29 @@ def register_posts(posts: DataFrame, name: str = "posts") -> DataFrame:
     return posts.sparkSession.sql(f"SELECT topic, author, content FROM `{name}`")
 
 
+_ENTITY_SCHEMAS = {"users": schemas.USER, "topics": schemas.TOPIC, "posts": schemas.ENTITY_POST}
+
+
+def read_entities(
+    spark: SparkSession, name: str, path: str | None = None, *, format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Read the users, topics or posts table of the relational model.
+
+    Parquet files are read with their declared schema; any other source (for
+    example ``format="jdbc"`` with a ``url``) reads the table of that name unless
+    the options name another.
+    """
+    schema = _ENTITY_SCHEMAS[name]
+    if format == "parquet":
+        return read_parquet(spark, path, schema)
+    opts = dict(options or {})
+    if format == "jdbc":
+        opts.setdefault("dbtable", name)
+    df = spark.read.format(format).options(**opts).load(*([path] if path else []))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def scan_entities(users: DataFrame, topics: DataFrame, posts: DataFrame) -> DataFrame:
     """All users, topics and posts of the relational model as one tagged listing."""
     null_s = F.lit(None).cast("string")
