@@ -115,7 +115,12 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     input has fewer partitions than the default parallelism it is repartitioned
     round-robin; a large input (already many splits) is left as it is.
     """
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
