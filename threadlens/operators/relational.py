@@ -152,13 +152,10 @@ def review_uploads(uploads: DataFrame, users: DataFrame, topics: DataFrame, post
     reviewed = checked.select(
         "upload_id", "user_id", "topic_id", strip_ws("content").alias("stored"), errors.alias("errors")
     ).withColumn("status", F.when(F.size("errors") == 0, "accepted").otherwise("rejected"))
-    top = posts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).withColumn("_k", F.lit(1))
+    top = posts.agg(F.coalesce(F.max("id"), F.lit(0)).alias("top")).first()["top"]
     accepted = number_rows(reviewed.where(F.col("status") == "accepted").select("upload_id"),
-                           ["upload_id"], "seq", start=1)
-    # ``top`` is a single row: a broadcast equi-join on a constant key.
-    numbered = accepted.withColumn("_k", F.lit(1)).join(F.broadcast(top), "_k").select(
-        "upload_id", (F.col("top") + F.col("seq")).alias("post_id")
-    )
+                           ["upload_id"], "seq", start=top + 1)
+    numbered = accepted.select("upload_id", F.col("seq").alias("post_id"))
     return reviewed.join(numbered, "upload_id", "left").select(
         "upload_id", "status", "errors", "post_id", "user_id", "topic_id",
         F.col("stored").alias("content"),
