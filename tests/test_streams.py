@@ -89,7 +89,7 @@ def test_leaderboard_stream_equals_batch(spark, scratch):
     q1, q2 = monitors.start_monitors(feed.decode_messages(stream), os.path.join(scratch, "lb"), monitors.DRAIN_TRIGGER)
     q1.awaitTermination()
     q2.awaitTermination()
-    live = spark.read.parquet(os.path.join(scratch, "lb", "author_leaderboard")).drop("epoch_id")
+    live = monitors.latest_snapshot(spark, os.path.join(scratch, "lb", "author_leaderboard"))
     batch_counts = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
     expected = windows.rank_overall(windows.top_overall(batch_counts, "author"), "author")
     assert sorted(live.collect()) == sorted(expected.collect())
@@ -140,7 +140,7 @@ def test_per_window_leaderboard_stream(spark, scratch):
     out = os.path.join(scratch, "pw")
     monitors.leaderboard(counts, "author", out, os.path.join(scratch, "ck"), "per_window_authors", 3,
                          monitors.DRAIN_TRIGGER, per_window=True).awaitTermination()
-    live = spark.read.parquet(out).drop("epoch_id")
+    live = monitors.latest_snapshot(spark, out)
     batch = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
     assert sorted(live.collect()) == sorted(windows.top_per_window(batch, "author", 3).collect())
 
@@ -185,7 +185,7 @@ def test_leaderboard_resumes_after_stop(spark, scratch):
     run()
     spark.createDataFrame(rows[120:], SCHEMA).coalesce(1).write.parquet(os.path.join(src, "batch=2"))
     run()
-    live = spark.read.parquet(out).drop("epoch_id")
+    live = monitors.latest_snapshot(spark, out)
     batch = windows.windowed_author_counts(feed.decode_messages(spark.createDataFrame(rows, SCHEMA)))
     assert sorted(live.collect()) == sorted(windows.rank_overall(windows.top_overall(batch, "author"), "author").collect())
 

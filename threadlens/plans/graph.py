@@ -94,15 +94,15 @@ def community_analysis(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out = out_dir or job_dir(spark, "community_analysis")
     graph = g.author_graph(_posts(spark, data_dir))
-    graph.vertices.write.mode("overwrite").parquet(f"{out}/vertices")
-    graph.edges.write.mode("overwrite").parquet(f"{out}/edges")
+    graph.vertices.write.mode("errorifexists").parquet(f"{out}/vertices")
+    graph.edges.write.mode("errorifexists").parquet(f"{out}/edges")
     profiles = g.author_profiles(
         g.triangle_counts(graph), g.connected_components(graph).transform(materialize)
     ).transform(materialize)
     sizes = g.community_sizes(profiles)
     means = g.community_avg_triangles(profiles)
-    sizes.write.mode("overwrite").parquet(f"{out}/community_sizes")
-    means.write.mode("overwrite").parquet(f"{out}/community_avg_triangles")
+    sizes.write.mode("errorifexists").parquet(f"{out}/community_sizes")
+    means.write.mode("errorifexists").parquet(f"{out}/community_avg_triangles")
     stats = profiles.groupBy("community").agg(
         F.count(F.lit(1)).alias("community_size"),
         F.avg(F.col("triangles").cast("double")).alias("community_avg_triangles"),

@@ -65,9 +65,9 @@ def remove_users_cascade(
     """Delete users and topics with their posts; rewrite the three tables; return remaining posts."""
     out = out_dir or job_dir(spark, "remove_users_cascade")
     users, topics, posts = rel.cascade_delete(*_tables(spark, data_dir), user_ids, topic_ids)
-    users.write.mode("overwrite").parquet(f"{out}/forum_users")
-    topics.write.mode("overwrite").parquet(f"{out}/forum_topics")
-    posts.write.mode("overwrite").parquet(f"{out}/forum_posts")
+    users.write.mode("errorifexists").parquet(f"{out}/forum_users")
+    topics.write.mode("errorifexists").parquet(f"{out}/forum_topics")
+    posts.write.mode("errorifexists").parquet(f"{out}/forum_posts")
     return spark.read.parquet(f"{out}/forum_posts").select("id", "user_id", "topic_id", "content")
 
 
@@ -75,7 +75,7 @@ def user_post_count_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Fill and write the post-count table: posts per user name."""
     out = out_dir or job_dir(spark, "user_post_count_table")
     users, _, posts = _tables(spark, data_dir)
-    rel.user_post_count_table(posts, users).write.mode("overwrite").parquet(f"{out}/post_count")
+    rel.user_post_count_table(posts, users).write.mode("errorifexists").parquet(f"{out}/post_count")
     return spark.read.parquet(f"{out}/post_count")
 
 
@@ -84,9 +84,9 @@ def load_entity_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     ensure_checkpoint_dir(spark)
     out = out_dir or job_dir(spark, "load_entity_model")
     users, topics, posts = rel.load_entity_model(scan_posts(spark, table_path(data_dir, "scraped_posts")))
-    users.write.mode("overwrite").parquet(f"{out}/users")
-    topics.write.mode("overwrite").parquet(f"{out}/topics")
-    posts.write.mode("overwrite").parquet(f"{out}/posts")
+    users.write.mode("errorifexists").parquet(f"{out}/users")
+    topics.write.mode("errorifexists").parquet(f"{out}/topics")
+    posts.write.mode("errorifexists").parquet(f"{out}/posts")
     return spark.read.parquet(f"{out}/posts")
 
 

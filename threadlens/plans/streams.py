@@ -49,7 +49,7 @@ def author_leaderboard_stream(spark: SparkSession, data_dir: str, out_dir: str |
         counts, "author", f"{out}/author_leaderboard", f"{out}/_checkpoints/authors",
         "author_leaderboard", trigger=monitors.DRAIN_TRIGGER,
     ).awaitTermination()
-    return spark.read.parquet(f"{out}/author_leaderboard").select(
+    return monitors.latest_snapshot(spark, f"{out}/author_leaderboard").select(
         F.col("rank").cast("int"), "window_start", "window_end", "author", "count"
     )
 
@@ -57,7 +57,7 @@ def author_leaderboard_stream(spark: SparkSession, data_dir: str, out_dir: str |
 def word_leaderboard_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The streaming top-10 (window, word) leaderboard, run beside the author leaderboard."""
     out = _leaderboards(spark, data_dir, out_dir)
-    return spark.read.parquet(f"{out}/word_leaderboard").select(
+    return monitors.latest_snapshot(spark, f"{out}/word_leaderboard").select(
         F.col("rank").cast("int"), "window_start", "window_end", "word", "count"
     )
 

@@ -96,7 +96,7 @@ def community_word_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     ranked = tx.rank_words(_community_counts(spark, data_dir), "community").select(
         "community", "word", "count", "rank"
     )
-    ranked.write.mode("overwrite").parquet(f"{out}/community_words")
+    ranked.write.mode("errorifexists").parquet(f"{out}/community_words")
     return spark.read.parquet(f"{out}/community_words")
 
 

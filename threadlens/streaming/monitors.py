@@ -33,10 +33,12 @@ def ingest(decoded: DataFrame, path: str, checkpoint: str, trigger: dict = DRAIN
 
 
 def _snapshot_writer(path: str, key: str, per_window_k: int | None = None):
-    """foreachBatch body: rank a complete-mode result and overwrite the snapshot.
+    """foreachBatch body: rank a complete-mode result and store it as its epoch.
 
     With ``per_window_k`` the complete counts are ranked within each window (the
     batch DataFrame allows ``row_number``); otherwise the overall top k is ranked.
+    Each snapshot goes to its own ``epoch_id`` partition; a retried epoch
+    replaces only that partition, and earlier snapshots are kept.
     """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
@@ -44,7 +46,11 @@ def _snapshot_writer(path: str, key: str, per_window_k: int | None = None):
             ranked = windows.top_per_window(batch, key, per_window_k)
         else:
             ranked = windows.rank_overall(batch, key)
-        ranked.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).write.mode("overwrite").parquet(path)
+        (
+            ranked.withColumn("epoch_id", F.lit(epoch_id).cast("bigint"))
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("epoch_id").parquet(path)
+        )
 
     return write
 
@@ -74,6 +80,13 @@ def leaderboard(
     return _trigger(writer, trigger).start()
 
 
+def latest_snapshot(spark, path: str) -> DataFrame:
+    """The newest leaderboard snapshot a monitor stored (its greatest epoch)."""
+    stored = spark.read.parquet(path)
+    newest = stored.agg(F.max("epoch_id").alias("m")).first()["m"]
+    return stored.where(F.col("epoch_id") == F.lit(newest)).drop("epoch_id")
+
+
 def start_monitors(
     decoded: DataFrame,
     store: str,
