@@ -1,9 +1,10 @@
 """Removal of passages that repeat within and across documents, by hashing text units.
 
-A unit is a sentence, or what is left of a line after its last full sentence, so a
-passage pasted into the middle of a line still has whole units of its own. Units are
-normalised and hashed; for every digest the document with the smallest id keeps its
-text, and the others lose theirs. Offsets of the removed parts refer to the original.
+A unit is what stands between punctuation marks or line breaks, so a passage pasted into
+the middle of a line still has whole units of its own. Units are normalised and hashed;
+for every digest the document with the smallest id keeps its text, and the others lose
+theirs. Short units repeat by chance, so only parts with enough words in longer ones are
+removed. Offsets of the removed parts refer to the original.
 """
 
 from __future__ import annotations
@@ -18,8 +19,10 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.frames import free_name, store
 
-# White space after a sentence end, or around a line break.
-UNIT_BREAK = re.compile(r"(?<=[.!?…。])\s+|\s*\n\s*")
+# White space after a punctuation mark, or around a line break.
+UNIT_BREAK = re.compile(r"(?<=[.!?…。,;:])\s+|\s*\n\s*")
+# Shorter units don't count towards the words of a repeated part.
+LONG_UNIT = 4
 REMOVED = pa.struct([("text", pa.string()),
                      ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 
@@ -39,14 +42,16 @@ def remove_units(text: str, elsewhere: set[int], min_words: int) -> tuple[str, l
     """The text without its repeated parts, and their (start, end) offsets.
 
     A unit is repeated when its digest is in ``elsewhere`` or came before in the same
-    text. Neighbouring repeated units form a part, removed if it has ``min_words`` words.
+    text. Neighbouring repeated units form a part, removed if its units of ``LONG_UNIT``
+    words or more have ``min_words`` words together.
     """
     seen: set[int] = set()
     cuts: list[tuple[int, int]] = []
     start, words = -1, 0
     for at, n, digest in [*units(text), (len(text), 0, None)]:
         if digest is not None and (digest in elsewhere or digest in seen):
-            start, words = (at, n) if start < 0 else (start, words + n)
+            start, words = (at, 0) if start < 0 else (start, words)
+            words += n if n >= LONG_UNIT else 0
         else:
             if start >= 0 and words >= min_words:
                 cuts.append((start, at))
