@@ -15,14 +15,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 SPACE = "▁"
 WORD = re.compile(f"\n|{SPACE}*[^{SPACE}\n]+|{SPACE}+")
@@ -31,6 +31,8 @@ FILTER_BITS = 22
 # Words encoded together, and distinct words remembered between batches.
 GROUP = 1 << 16
 REMEMBER = 700_000
+# Rows encoded together.
+ROWS = 2000
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
@@ -255,6 +257,22 @@ class Encoder:
             yield self.ids[_ranges(starts, sizes)]
 
 
+def _model_path(path: str | None) -> str:
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def _with_column(docs: DataFrame, name: str, kind: DataType, column_of: Callable[[pa.RecordBatch], pa.Array]) -> DataFrame:
+    """``docs`` with one more column, made a few rows at a time so that long texts fit in memory."""
+    docs = docs.drop(name)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS)):
+                yield pa.RecordBatch.from_arrays([*part.columns, column_of(part)], [*part.schema.names, name])
+
+    return docs.mapInArrow(run, StructType([*docs.schema.fields, StructField(name, kind)]))
+
+
 def encode_texts(docs: DataFrame, model_path: str | None = None, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """``docs`` with the piece ids of each whole text in ``ids_col``, null for a null text.
 
@@ -262,21 +280,19 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, text_col: str =
     reads it and sends its tables, a few MB whatever the corpus, to the executors. An
     existing column named like ``ids_col`` is replaced.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(path))
+    # The encoder is shared, not just the model, so a worker remembers words from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(PieceModel.load(_model_path(model_path))))
+    place = docs.drop(ids_col).columns.index(text_col)
 
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
-        for batch in batches:
-            texts = batch.to_pylist()
-            found = list(encoder.encode(texts))
-            offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
-            yield pa.ListArray.from_arrays(
-                pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])),
-                mask=pa.array([t is None for t in texts], pa.bool_()))
+    def encode(rows: pa.RecordBatch) -> pa.Array:
+        texts = rows.column(place).to_pylist()
+        found = list(shared.value.encode(texts))
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in found])]).astype(np.int32)
+        return pa.ListArray.from_arrays(
+            pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *found])),
+            mask=pa.array([t is None for t in texts], pa.bool_()))
 
-    return docs.withColumn(ids_col, encode(F.col(text_col)))
+    return _with_column(docs, ids_col, ArrayType(IntegerType()), encode)
 
 
 def decode_texts(docs: DataFrame, model_path: str | None = None, ids_col: str = "ids", text_col: str = "decoded") -> DataFrame:
@@ -286,12 +302,13 @@ def decode_texts(docs: DataFrame, model_path: str | None = None, ids_col: str =
     space in the model, comes back as a space. An existing column named like ``text_col``
     is replaced.
     """
-    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(path))
+    shared = docs.sparkSession.sparkContext.broadcast(PieceModel.load(_model_path(model_path)))
+    place = docs.drop(text_col).columns.index(ids_col)
 
-    @F.arrow_udf("string")
-    def decode(batch: pa.Array) -> pa.Array:
-        model = shared.value
-        return pa.array([None if x.as_py() is None else model.decode(x.as_py()) for x in batch], pa.string())
+    def decode(rows: pa.RecordBatch) -> pa.Array:
+        column = rows.column(place)
+        ids, ends = column.flatten().to_numpy(), np.cumsum(column.value_lengths().fill_null(0).to_numpy())
+        texts = [shared.value.decode(ids[a:b].tolist()) for a, b in zip([0, *ends[:-1]], ends)]
+        return pa.array(texts, pa.string(), mask=column.is_null().to_numpy(zero_copy_only=False))
 
-    return docs.withColumn(text_col, decode(F.col(ids_col)))
+    return _with_column(docs, text_col, StringType(), decode)
