@@ -37,8 +37,12 @@ def test_uploads_append_and_export(spark, scratch):
     assert accepted.select("post_id").distinct().count() == accepted.count()
     appended = spark.read.parquet(os.path.join(scratch, "forum_posts"))
     records = spark.read.parquet(os.path.join(scratch, "post_records"))
-    assert appended.count() == records.count() == accepted.count()
+    before = spark.read.parquet(os.path.join(folder, "forum_posts.parquet")).count()
+    assert appended.count() - before == records.count() == accepted.count()
     assert result.where((F.col("status") == "rejected") & F.col("post_id").isNotNull()).count() == 0
+    relational.upload_posts(spark, folder, out_dir=scratch)
+    twice = spark.read.parquet(os.path.join(scratch, "forum_posts"))
+    assert twice.count() == before + 2 * accepted.count() == twice.select("id").distinct().count()
 
 
 def test_cascade_rewrites_tables(spark, scratch):

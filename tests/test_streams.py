@@ -215,3 +215,13 @@ def test_watermark_emits_each_window_once_and_never_overcounts(spark, scratch):
     assert over.count() == 0
     # the newest windows are still open when the input ends, so they are not emitted
     assert emitted.where(F.col("author") == "dee").count() == 0
+
+
+def test_only_one_plain_object_decodes(spark):
+    good = '{"topic":"a","author":"b","content":"C"}'
+    # Made up for the test: text after the object, two objects, single quotes.
+    bad = [good + " junk", good + "," + good, good + good, good.replace('"', "'"), "[" + good + "]"]
+    rows = spark.createDataFrame([(x,) for x in [good, *bad]], "value string").select(
+        F.col("value").cast("binary").alias("value"), F.lit("2024-03-04").cast("timestamp").alias("timestamp"))
+    found = [(r.topic, r.author, r.content) for r in feed.decode_messages(rows).collect()]
+    assert found == [("a", "b", "c")] + [(None, None, None)] * len(bad)

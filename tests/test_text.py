@@ -100,3 +100,10 @@ def test_spelling_join_path_matches_literal_path(spark, monkeypatch):
     joined = sorted(correct_spelling(posts, lexicon).collect(), key=str)
     assert literal == joined
     assert [r.content for r in literal if r.author == "a"] == ["game mouse mousr  gate"]
+
+
+def test_lone_group_is_no_url_and_sigma_is_lowered_alike(spark):
+    df = spark.createDataFrame([("www.(a) x",), ("foo.com/(a)",), ("www.b(a) x",), ("www.(a)b",)], "content string")
+    assert [r[0] for r in df.select(T.remove_urls("content")).collect()] == ["www.(a) x", "foo.com/(a)", " x", ""]
+    sigma = spark.createDataFrame([("ΟΔΟΣ",)], "content string").select(T.lowercase("content")).first()[0]
+    assert sigma == "οδοσ"

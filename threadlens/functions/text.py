@@ -40,8 +40,11 @@ def split_ws(c: Column | str) -> Column:
 
 
 def lowercase(c: Column | str) -> Column:
-    """Unicode default lower-case mapping."""
-    return F.lower(_col(c))
+    """Unicode default lower-case mapping, character by character.
+
+    Java lower-cases a capital sigma by its place in the word, so it is mapped first.
+    """
+    return F.lower(F.translate(_col(c), "Σ", "σ"))
 
 
 def remove_punctuation(c: Column | str) -> Column:
@@ -54,9 +57,10 @@ def remove_punctuation(c: Column | str) -> Column:
 # or with a dotted host, a 2-4 letter suffix and a slash.  It continues with runs of
 # characters other than white space, parentheses and angle brackets, or with
 # parenthesised groups nested at most two deep, and it ends with a group or with a
-# character that is not white space and not closing punctuation.  The body is
-# written as (run, group)+ then a tail, or a run then an end character, so that the regex engine never recurses
-# once per character and cannot backtrack exponentially on long tokens.
+# character that is not white space and not closing punctuation.  At least one run or
+# group comes before the end, so a lone group after the start is no URL.  Runs and
+# groups alternate in the pattern, so that the regex engine never recurses once per
+# character and cannot backtrack exponentially on long tokens.
 _URL_CHAR = "[^" + WS_CLASS + "()<>]"
 _URL_INNER = r"\(" + _URL_CHAR + r"++\)"
 _URL_GROUP = r"\((?:" + _URL_CHAR + r"++|" + _URL_INNER + r")*+\)"
@@ -68,8 +72,9 @@ _URL_START = (
 )
 URL_PATTERN = (
     r"(?i)\b" + _URL_START
-    + r"(?:(?:" + _URL_CHAR + r"*" + _URL_GROUP + r")+(?:" + _URL_CHAR + r"*" + _URL_END + r")?"
-    + r"|" + _URL_CHAR + r"+" + _URL_END + r")"
+    + r"(?:(?:" + _URL_CHAR + r"+" + _URL_GROUP + r"|" + _URL_GROUP + _URL_CHAR + r"*" + _URL_GROUP + r")"
+    + r"(?:" + _URL_CHAR + r"*" + _URL_GROUP + r")*(?:" + _URL_CHAR + r"*" + _URL_END + r")?"
+    + r"|" + _URL_GROUP + _URL_CHAR + r"*" + _URL_END + r"|" + _URL_CHAR + r"+" + _URL_END + r")"
 )
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.operators.clean import drop_null_posts
@@ -31,8 +31,6 @@ from threadlens.sources.storage import ensure_checkpoint_dir, materialize
 PAIR_CHUNK = 512
 # Large-star/small-star converges in O(log^2 n) rounds; this bound is generous.
 MAX_ROUNDS = 64
-# Edge sets up to this many rows (two longs each, ~64 MB) close wedges map-side.
-BROADCAST_EDGES = 4_000_000
 
 
 def memberships(posts: DataFrame, key: str = "topic") -> DataFrame:
@@ -56,7 +54,8 @@ def author_ids(posts: DataFrame, dense: bool = True) -> DataFrame:
 def _salted_pairs(members: DataFrame, chunk: int | None = None) -> DataFrame:
     """(key, a, b) for every two members a <= b of the same key, hot keys split."""
     chunk = chunk or PAIR_CHUNK
-    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
+    # Stored sizes let adaptive execution split a hot key's members in the join below.
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).transform(materialize)
     buckets = F.greatest(F.lit(1), F.ceil(F.col("n") / F.lit(chunk)).cast("int"))
     sized = members.join(sizes, "key").withColumn("buckets", buckets)
     left = sized.select(
@@ -129,7 +128,7 @@ def author_graph(
     encoded = members.join(vertices, "author").select("key", "id").transform(materialize)
     stars = None
     if with_stars:
-        smallest = encoded.groupBy("key").agg(F.min("id").alias("root"))
+        smallest = encoded.groupBy("key").agg(F.min("id").alias("root")).transform(materialize)
         stars = (
             encoded.join(smallest, "key")
             .where(F.col("id") != F.col("root"))
@@ -243,9 +242,6 @@ def triangle_counts(graph: AuthorGraph) -> DataFrame:
     )
     # edges are stored with src < dst, and wedges have y1 < y2
     closing = edges.select(F.col("src").alias("y1"), F.col("dst").alias("y2"))
-    if edges.count() <= BROADCAST_EDGES:
-        # Checked size: the wedges (far more numerous) are closed without a shuffle.
-        closing = F.broadcast(closing)
     closed = wedges.join(closing, ["y1", "y2"], "left_semi")
     corners = closed.select(F.explode(F.array("x", "y1", "y2")).alias("id")).groupBy("id").agg(
         F.count(F.lit(1)).alias("triangles")
@@ -287,13 +283,14 @@ def topic_author_counts(posts: DataFrame, key: str = "topic") -> DataFrame:
     )
     return per_author.groupBy("topic").agg(
         F.sum("posts").alias("posts"), F.count(F.lit(1)).alias("authors")
-    ).withColumn("pairs", F.col("authors") * (F.col("authors") - 1) / 2).withColumn(
-        "pairs", F.col("pairs").cast("bigint")
-    )
+    ).withColumn("pairs", F.expr("authors * (authors - 1) div 2"))
 
 
-def approx_topic_distinct_authors(posts: DataFrame, key: str = "topic", rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct authors per thread title, one pass, no join."""
-    return drop_null_posts(posts).groupBy(F.col(key).alias("topic")).agg(
-        F.approx_count_distinct("author", rsd).cast("double").alias("authors")
-    )
+def distinct_estimate(column: str) -> Column:
+    """Sketch estimate of distinct non-null values: within about 1%, and exact for small groups."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, 14)).cast("double")
+
+
+def approx_topic_distinct_authors(posts: DataFrame, key: str = "topic") -> DataFrame:
+    """Estimated distinct authors per thread title, one pass, no join."""
+    return drop_null_posts(posts).groupBy(F.col(key).alias("topic")).agg(distinct_estimate("author").alias("authors"))

@@ -48,6 +48,20 @@ def tumbling_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.flatten_window(counts)
 
 
+def author_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earliest record time of every author, late and re-sent messages included."""
+    return _decoded(spark, data_dir).where(F.col("author").isNotNull()).groupBy("author").agg(
+        F.min("timestamp").alias("first_seen"))
+
+
+def newcomers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors whose first message falls in each two-minute window sliding by one minute."""
+    first = author_first_seen(spark, data_dir)
+    counts = first.groupBy(F.window("first_seen", windows.SIZE, windows.SLIDE).alias("window")).agg(
+        F.count(F.lit(1)).alias("newcomers"))
+    return windows.flatten_window(counts)
+
+
 def top_authors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k highest (window, author) counts overall, newest window first."""
     counts = windows.windowed_author_counts(_decoded(spark, data_dir).select("timestamp", "author"))
@@ -155,6 +169,11 @@ FROM ({DECODED_MESSAGES_SQL}) d
 GROUP BY 1, 2, author
 """
 
+AUTHOR_FIRST_SEEN_SQL = f"""
+SELECT author, min("timestamp") AS first_seen
+FROM ({DECODED_MESSAGES_SQL}) d WHERE author IS NOT NULL GROUP BY author
+"""
+
 TOP_AUTHORS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY window_start DESC, count DESC, author ASC NULLS LAST) AS INTEGER) AS rank,
        window_start, window_end, author, count

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import relational as rel
-from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize
+from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize, path_exists
 from threadlens.sources.tables import read_table, scan_entities as _scan_entities, scan_posts, table_path
 
 
@@ -93,12 +93,16 @@ def load_entity_model(spark: SparkSession, data_dir: str, out_dir: str | None =
 def upload_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Review post submissions: append accepted ones as new posts, report errors for the rest.
 
-    Accepted posts are appended to ``<out>/forum_posts`` and exported as JSON
-    records to ``<out>/post_records``.
+    ``<out>/forum_posts`` starts as a copy of the existing posts. Accepted posts get ids
+    above all in it and are appended, so runs into one folder never repeat an id; they
+    are also exported as JSON records to ``<out>/post_records``.
     """
     ensure_checkpoint_dir(spark)
     out = out_dir or job_dir(spark, "upload_posts")
     users, topics, posts = _tables(spark, data_dir)
+    if not path_exists(spark, f"{out}/forum_posts"):
+        posts.write.parquet(f"{out}/forum_posts")
+    posts = spark.read.schema(posts.schema).parquet(f"{out}/forum_posts")
     reviewed = rel.review_uploads(read_table(spark, data_dir, "post_uploads"), users, topics, posts)
     reviewed = reviewed.transform(materialize)
     new_posts = reviewed.where(F.col("status") == "accepted").select(

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators.graph import distinct_estimate
 from threadlens.plans import feed as batch_feed
 from threadlens.sources.storage import job_dir
 from threadlens.sources.tables import scan_posts, table_path
@@ -92,10 +93,10 @@ def watermarked_author_counts(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def approx_window_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct non-null authors per sliding window (HyperLogLog++, 1% error)."""
+    """Estimated distinct non-null authors per sliding window, within about 1%."""
     decoded = batch_feed.decode_messages(spark, data_dir).select("timestamp", "author")
     counts = decoded.groupBy(F.window("timestamp", windows.SIZE, windows.SLIDE).alias("window")).agg(
-        F.approx_count_distinct("author", 0.01).cast("double").alias("authors")
+        distinct_estimate("author").alias("authors")
     )
     return windows.flatten_window(counts)
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from threadlens import schemas
+from threadlens.functions.text import lowercase
 
 _GLOB_CHARS = set("*?[]{}")
 
@@ -66,10 +68,13 @@ def decode_messages(
     """Decode each message into (partition, offset, timestamp, topic, author, content).
 
     ``value`` is read as UTF-8 JSON.  Missing members and JSON nulls give null; a
-    value that is null, empty or not a JSON object gives three nulls and the row
-    stays.  ``content`` is lower-cased; topic and author keep their case.
+    value that is null, empty or anything but one JSON object gives three nulls and
+    the row stays.  ``content`` is lower-cased; topic and author keep their case.
     """
-    payload = F.from_json(F.col("value").cast("string"), schema)
+    # Read as a one-element array: text around an object, or a second one, then shows.
+    objects = F.from_json(
+        F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")), ArrayType(schema), {"allowSingleQuotes": "false"})
+    payload = F.when(F.size(objects) == 1, objects.getItem(0))
     keep = [c for c in ("partition", "offset") if c in messages.columns]
     if keep_value:
         keep.append("value")
@@ -78,7 +83,7 @@ def decode_messages(
         "timestamp",
         payload.getField("topic").alias("topic"),
         payload.getField("author").alias("author"),
-        F.lower(payload.getField("content")).alias("content"),
+        lowercase(payload.getField("content")).alias("content"),
     )
 
 
