@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,22 @@ def test_split_groups_give_exact_triangles(spark, monkeypatch):
     assert {r.author: r.triangles for r in g.triangle_counts(graph).collect()} == tri
     assert {r.author: r.community for r in g.connected_components(graph).collect()} == comp
     assert g.graph_summary(spark.createDataFrame(rows, SCHEMA)).first().edges == 40 * 39 // 2 + 2 + 42
+
+
+def test_influence_matches_the_exact_solution(spark):
+    rnd = random.Random(3)
+    rows = [(f"t{rnd.randrange(40)}", f"u{rnd.randrange(60)}", "x") for _ in range(90)]
+    rows += [("alone1", "solo", "x"), ("alone2", "single", "x"), ("pair", "p", "x"), ("pair", "q", "x"), ("pair", "p", "x")]
+    found = g.author_influence(g.author_graph(spark.createDataFrame(rows, SCHEMA), with_stars=False)).toPandas()
+    names = sorted({a for _, a, _ in rows})
+    near = np.array([[a != b and bool({t for t, x, _ in rows if x == a} & {t for t, x, _ in rows if x == b})
+                      for b in names] for a in names], float)
+    degree, n = near.sum(1), len(names)
+    # Column b holds what author b hands to each neighbour, or to everyone when there is none.
+    flow = np.where(degree > 0, near / np.maximum(degree, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))
+    found = found.set_index("author").loc[names]
+    assert found.neighbours.tolist() == degree.tolist()
+    assert np.allclose(found.influence, exact, rtol=1e-3) and abs(found.influence.sum() - 1) < 1e-3
+    nobody = g.author_graph(spark.createDataFrame([], SCHEMA), with_stars=False)
+    assert g.author_influence(nobody).count() == 0

@@ -1,11 +1,15 @@
 """Jobs that keep stores write what they return, and quarantine the rest."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
 
-from oracle import data_dir
-from threadlens.plans import crawl, graph, relational
+from oracle import data_dir, duckdb_rows
+from threadlens.operators import extract, recrawl
+from threadlens.plans import crawl, graph, relational, streams
+from threadlens.plans.feed import DECODED_MESSAGES_SQL
+from threadlens.streaming import windows
 
 
 def test_crawl_store_and_quarantine(spark, scratch):
@@ -87,3 +91,58 @@ def test_own_text_crawl_publishes_every_post(spark, scratch):
     decoded = feed_rows.select(body.alias("b")).select("b.*")
     posts = rows.select("topic", "author", "content")
     assert decoded.exceptAll(posts).count() == 0 and posts.exceptAll(decoded).count() == 0
+
+
+def test_recrawled_posts_are_kept_once(spark, scratch):
+    folder = data_dir("odd")
+    first = sorted(crawl.sync_recrawled_posts(spark, folder, out_dir=scratch).collect(), key=str)
+    again = sorted(crawl.sync_recrawled_posts(spark, folder, out_dir=scratch).collect(), key=str)
+    assert first == again and len({r.post for r in first}) == len(first) > 0
+    fetched = {r.page_id: r.fetched_at for r in spark.read.parquet(os.path.join(folder, "thread_pages.parquet")).collect()}
+    assert all(r.first_seen <= r.last_seen == fetched[r.page_id] and r.versions >= 1 for r in first)
+
+
+def test_newest_version_wins_in_any_order(spark):
+    at = [dt.datetime(2024, 3, 4, h) for h in range(4)]
+    rows = [("post-1", 1, "u", at[0], 0, "t", "a", "old"), ("post-1", 2, "v", at[2], 0, "t", "a", "new"),
+            ("post-1", 3, "u", at[1], 0, "t", "a", "old"), ("post-2", 3, "u", at[1], 1, "t", "b", "x")]
+    names = ("post string, page_id long, url string, fetched_at timestamp, position int, "
+             "topic string, author string, content string")
+    one, two = (recrawl.post_versions(spark.createDataFrame(part, names)) for part in (rows[:2], rows[2:]))
+    for merged in (recrawl.merge_versions(one, two), recrawl.merge_versions(two, one)):
+        got = sorted(tuple(r) for r in recrawl.newest_posts(merged).collect())
+        assert got == [("post-1", 2, "v", "t", "a", "new", at[0], at[2], 2), ("post-2", 3, "u", "t", "b", "x", at[1], at[1], 1)]
+
+
+def test_feed_merges_into_the_forum_tables(spark, scratch):
+    folder = data_dir("odd")
+    loaded = relational.merge_feed_into_forum(spark, folder, out_dir=scratch)
+    before = {n: spark.read.parquet(os.path.join(folder, f"{n}.parquet")) for n in ("forum_users", "forum_topics", "forum_posts")}
+    after = {n: spark.read.parquet(os.path.join(scratch, n)) for n in before}
+    assert all(before[n].exceptAll(after[n]).isEmpty() for n in before)
+    assert after["forum_posts"].count() == before["forum_posts"].count() + loaded.count() > 0
+    top = before["forum_posts"].agg(F.max("id")).first()[0]
+    assert loaded.where(F.col("post_id") > top).select("post_id").distinct().count() == loaded.count()
+    want = duckdb_rows(folder, f"""
+        WITH v AS (SELECT m.*, d.topic, d.author FROM post_messages m JOIN ({DECODED_MESSAGES_SQL}) d
+                   USING ("partition", "offset") WHERE d.topic <> '' AND d.author <> '' AND d.content <> ''),
+        k AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1),
+        n AS (SELECT author, (SELECT coalesce(max(id), 0) FROM forum_users) + row_number() OVER (ORDER BY author) AS id
+              FROM (SELECT DISTINCT author FROM k WHERE author NOT IN (SELECT name FROM forum_users WHERE name IS NOT NULL)))
+        SELECT DISTINCT "partition", "offset", coalesce((SELECT min(id) FROM forum_users u WHERE u.name = k.author), n.id),
+               n.id IS NOT NULL FROM k LEFT JOIN n USING (author)""")[1]
+    got = {tuple(r) for r in loaded.select("partition", "offset", "user_id", "new_user").collect()}
+    assert got == set(want)
+
+
+def test_crawl_to_dashboard_matches_batch_counts(spark, scratch):
+    folder = data_dir("odd")
+    charts = streams.crawl_to_dashboard(spark, folder, out_dir=scratch).collect()
+    pages = spark.read.parquet(os.path.join(folder, "thread_pages.parquet"))
+    posts = extract.extract_own_text(extract.parse_pages(pages, ["url", "fetched_at"]), ["fetched_at"])
+    counts = windows.windowed_counts(posts, "author", time_col="fetched_at").collect()
+    want = {(r.window.start, r.author): r["count"] for r in counts}
+    assert {(c.window_start, a): n for c in charts for a, n in zip(c.labels, c.data)} == want
+    assert all(list(c.data) == sorted(c.data, reverse=True) for c in charts)
+    again = streams.crawl_to_dashboard(spark, folder, out_dir=scratch).collect()
+    assert sorted(again, key=str) == sorted(charts, key=str)

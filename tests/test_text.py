@@ -2,9 +2,11 @@
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from threadlens.functions import text as T
+from threadlens.operators import lexicon
 from threadlens.operators import text as tx
 from threadlens.operators.spelling import correct_spelling
 
@@ -48,16 +50,20 @@ def test_contractions_whole_words_one_pass(spark):
     assert got == ["but you cannot", "i am in, you will see u", "it’s u2 _u", None]
 
 
-def test_contractions_join_path_matches_literal_path(spark, monkeypatch):
-    contractions = spark.createDataFrame([("u", "you"), ("can't", "cannot")], "term string, expansion string")
-    posts = spark.createDataFrame([("t", "a", "u can't, u!"), ("t", "a", ""), ("t", "a", None)],
-                                  "topic string, author string, content string")
-    literal = [r.content for r in tx.expand_contractions(posts, contractions).orderBy("content").collect()]
-    import threadlens.operators.text as mod
+def test_overlong_word_lists_are_refused(spark, monkeypatch):
+    monkeypatch.setattr(lexicon, "MAX_WORDS", 2)
+    words = spark.createDataFrame([("a",), ("b",), (None,)], "word string")
+    posts = spark.createDataFrame([("t", "x", "a c")], "topic string, author string, content string")
+    assert tx.remove_stopwords(posts, words).first().content == "c"
+    with pytest.raises(ValueError):
+        tx.remove_stopwords(posts, words.union(words))
+
 
-    monkeypatch.setattr(mod, "small_values", lambda *a, **k: None)
-    joined = [r.content for r in tx.expand_contractions(posts, contractions).orderBy("content").collect()]
-    assert literal == joined
+def test_ranks_over_all_words_match_ranks_of_the_first_k(spark):
+    rows = [(g, f"w{i}", i % 7) for g, n in (("a", 300), ("b", 5)) for i in range(n)]
+    counts = spark.createDataFrame(rows, "community string, word string, count bigint")
+    every = {tuple(r) for r in tx.rank_words(counts).select("community", "word", "rank").collect()}
+    assert every == {tuple(r) for r in tx.rank_words(counts, k=1000).select("community", "word", "rank").collect()}
 
 
 def test_stopwords_do_not_skip_tokens(spark):
@@ -88,18 +94,13 @@ def test_spelling_dominant_candidate_only(spark):
     assert got == ["game mouxe gate  x", None]
 
 
-def test_spelling_join_path_matches_literal_path(spark, monkeypatch):
-    lexicon = spark.createDataFrame([("game", 990), ("gate", 10), ("mouse", 995), ("moose", 5)],
-                                    "word string, freq bigint")
-    posts = spark.createDataFrame([("t", "a", "gaxe moise mousr  gate"), ("t", "b", ""), ("t", "c", None)],
+def test_spelling_fixes_several_words_and_keeps_spaces(spark):
+    words = spark.createDataFrame([("game", 990), ("gate", 10), ("mouse", 995), ("moose", 5)],
+                                  "word string, freq bigint")
+    posts = spark.createDataFrame([("t", "a", "gaxe moise mousr  gate moise"), ("t", "b", ""), ("t", "c", None)],
                                   "topic string, author string, content string")
-    literal = sorted(correct_spelling(posts, lexicon).collect(), key=str)
-    import threadlens.operators.spelling as mod
-
-    monkeypatch.setattr(mod, "small_values", lambda *a, **k: None)
-    joined = sorted(correct_spelling(posts, lexicon).collect(), key=str)
-    assert literal == joined
-    assert [r.content for r in literal if r.author == "a"] == ["game mouse mousr  gate"]
+    got = {r.author: r.content for r in correct_spelling(posts, words).collect()}
+    assert got == {"a": "game mouse mousr  gate mouse", "b": "", "c": None}
 
 
 def test_lone_group_is_no_url_and_sigma_is_lowered_alike(spark):

@@ -272,6 +272,41 @@ def community_avg_triangles(profiles: DataFrame) -> DataFrame:
     ).orderBy(F.col("avg_triangles").desc(), F.col("community"))
 
 
+def author_influence(graph: AuthorGraph, damping: float = 0.85, error: float = 5e-4) -> DataFrame:
+    """(author, neighbours, influence): PageRank over the undirected edges; the values sum to 1.
+
+    Authors without neighbours spread their weight over everyone, which only raises the
+    base value that each author starts from, so the rounds need no global sum. When no
+    value moves by more than ``error`` times that base, every value is within ``error``
+    of the exact one, relatively.
+    """
+    links = graph.edges.unionByName(graph.edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    degree = links.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("neighbours"))
+    nodes = graph.vertices.join(degree, "id", "left").withColumn(
+        "neighbours", F.coalesce("neighbours", F.lit(0)).cast("bigint")).transform(materialize)
+    size = nodes.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("neighbours") == 0).alias("alone")).first()
+    if not size["n"]:
+        return nodes.select("author", "neighbours", F.lit(0.0).alias("influence"))
+    base = (1 - damping) / (size["n"] - damping * size["alone"])
+    # Equal values give every component its final total at once; only their spread within it is left.
+    start = F.when(F.col("neighbours") == 0, base).otherwise(base / (1 - damping))
+    current, moved = nodes.withColumn("influence", start), size["n"] > size["alone"]
+    while moved:
+        shares = current.where("neighbours > 0").select(
+            F.col("id").alias("src"), (F.col("influence") / F.col("neighbours")).alias("share"))
+        received = links.join(shares, "src").groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("received"))
+        step = (
+            current.join(received, "id", "left")
+            .withColumn("next", base + damping * F.coalesce("received", F.lit(0.0)))
+            .select("id", "author", "neighbours", F.col("next").alias("influence"),
+                    F.abs(F.col("next") - F.col("influence")).alias("change"))
+            .transform(materialize)
+        )
+        moved = step.agg(F.max("change")).first()[0] > error * base
+        current = step.drop("change")
+    return current.select("author", "neighbours", "influence")
+
+
 def topic_author_counts(posts: DataFrame, key: str = "topic") -> DataFrame:
     """Per thread title: posts, distinct authors and the pairs they create.
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from threadlens.functions.text import is_blank, strip_ws
 from threadlens.operators.clean import drop_null_posts
 from threadlens.operators.numbering import number_rows
+from threadlens.sources.storage import materialize
 
 NAME_LIMIT = 200
 POST_MODEL = "dashboard.post"
@@ -160,3 +161,42 @@ def review_uploads(uploads: DataFrame, users: DataFrame, topics: DataFrame, post
         "upload_id", "status", "errors", "post_id", "user_id", "topic_id",
         F.col("stored").alias("content"),
     )
+
+
+def match_names(names: DataFrame, table: DataFrame) -> DataFrame:
+    """(name, id, new) for every different name in ``names``.
+
+    A name in ``table`` (id, name) has its smallest id there; the others are new and are
+    numbered on from the table's greatest id in binary name order.
+    """
+    known = table.groupBy("name").agg(F.min("id").alias("id"))
+    matched = names.distinct().join(known, "name", "left").transform(materialize)
+    top = table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    new = number_rows(matched.where("id is null").select("name"), ["name"], "id", start=top + 1)
+    return matched.where("id is not null").select("name", "id", F.lit(False).alias("new")).unionByName(
+        new.select("name", "id", F.lit(True).alias("new"))).transform(materialize)
+
+
+def merge_messages(
+    decoded: DataFrame, users: DataFrame, topics: DataFrame, posts: DataFrame
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Valid feed messages as new posts, and the users and topics they name: (posts, users, topics).
+
+    Of messages with the same ``value`` only the earliest by timestamp, partition and
+    offset counts. New post ids are distinct and above all in ``posts``.
+    """
+    fields = ["timestamp", "partition", "offset", "topic", "author", "content"]
+    kept = decoded.groupBy("value").agg(F.min(F.struct(*fields)).alias("m")).select("m.*").transform(materialize)
+    authors = match_names(kept.select(F.col("author").alias("name")), users)
+    titles = match_names(kept.select(F.col("topic").alias("name")), topics)
+    top = posts.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    loaded = (
+        kept.join(authors.select(F.col("name").alias("author"), F.col("id").alias("user_id"), F.col("new").alias("new_user")),
+                  "author")
+        .join(titles.select(F.col("name").alias("topic"), F.col("id").alias("topic_id"), F.col("new").alias("new_topic")),
+              "topic")
+        .select("partition", "offset", (F.monotonically_increasing_id() + F.lit(top + 1)).alias("post_id"),
+                "user_id", "topic_id", "content", "new_user", "new_topic")
+        .transform(materialize)
+    )
+    return loaded, authors, titles

@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadlens.operators.lexicon import literal_map, rewrite_pieces_by_join, small_values
+from threadlens.functions.text import lowercase
+from threadlens.operators.lexicon import replace_tokens
+from threadlens.sources.storage import materialize
 
 LOW = 0.985
 HIGH = 1.0
@@ -67,16 +69,7 @@ def correct_spelling(
     posts: DataFrame, lexicon: DataFrame, column: str = "content", low: float = LOW, high: float = HIGH
 ) -> DataFrame:
     """Lower-case ``column``, split on single spaces, correct each token, rejoin."""
-    lowered = posts.withColumn(column, F.lower(F.col(column)))
-    tokens = lowered.select(F.explode(F.split(F.col(column), " ", -1)).alias("token"))
-    fixes = corrections(tokens, lexicon, low, high)
-    pairs = small_values(fixes, ["token", "replacement"])
-    if pairs is not None:
-        mapping = literal_map(pairs)
-        fixed = F.transform(
-            F.split(F.col(column), " ", -1), lambda t: F.coalesce(F.try_element_at(mapping, t), t)
-        )
-        return lowered.withColumn(column, F.array_join(fixed, " "))
-    return rewrite_pieces_by_join(
-        lowered, column, F.split(F.col(column), " ", -1), fixes, "token", "replacement", " "
-    )
+    lowered = posts.withColumn(column, lowercase(column))
+    tokens = F.split(F.col(column), " ", -1)
+    fixes = corrections(lowered.select(F.explode(tokens).alias("token")), lexicon, low, high)
+    return replace_tokens(lowered, column, tokens, fixes.transform(materialize), " ")

@@ -16,7 +16,9 @@ from pyspark.sql.window import Window
 
 from threadlens.functions import text as T
 from threadlens.operators.clean import drop_null_posts
-from threadlens.operators.lexicon import literal_map, rewrite_pieces_by_join, small_values
+from threadlens.operators.lexicon import word_list
+from threadlens.operators.numbering import number_rows
+from threadlens.sources.storage import materialize
 
 
 def complete_posts(posts: DataFrame) -> DataFrame:
@@ -54,21 +56,16 @@ def stop_words(stop_list: DataFrame, contractions: DataFrame) -> DataFrame:
 
 def expand_contractions(posts: DataFrame, contractions: DataFrame, column: str = "content") -> DataFrame:
     """Replace whole words found in ``contractions`` (term -> expansion), in one pass."""
-    pairs = small_values(contractions, ["term", "expansion"])
-    if pairs is not None:
-        return posts.withColumn(column, T.replace_words(column, literal_map(pairs)))
-    pieces = F.regexp_extract_all(F.col(column), F.lit(f"({T.WORD_OR_GAP})"), 1)
-    return rewrite_pieces_by_join(posts, column, pieces, contractions, "term", "expansion", "")
+    # Of repeated terms the first one counts.
+    words = dict(reversed(word_list(contractions, "term", "expansion")))
+    return posts.withColumn(column, T.replace_words(column, words))
 
 
 def remove_stopwords(posts: DataFrame, stop: DataFrame, column: str = "content") -> DataFrame:
     """Split on white space, drop tokens equal to a stop word, rejoin with one space."""
-    words = small_values(stop, ["word"])
-    if words is not None:
-        stop_set = [w for (w,) in words]
-        kept = F.filter(T.split_ws(column), lambda t: ~t.isin(stop_set)) if stop_set else T.split_ws(column)
-        return posts.withColumn(column, F.array_join(kept, " "))
-    return rewrite_pieces_by_join(posts, column, T.split_ws(column), stop, "word", None, " ")
+    words = [w for (w,) in word_list(stop, "word")]
+    kept = F.filter(T.split_ws(column), lambda t: ~t.isin(words)) if words else T.split_ws(column)
+    return posts.withColumn(column, F.array_join(kept, " "))
 
 
 def tokenize(posts: DataFrame) -> DataFrame:
@@ -112,10 +109,20 @@ def rank_words(counts: DataFrame, group: str = "community", k: int | None = None
 
     With ``k``, only the first k per group are kept; Spark plans the
     ``rank <= k`` filter as a per-partition group limit before the shuffle.
+    Without it, all rows are numbered in one distributed sort and each group's first
+    number is subtracted, so one group with most of the words is still split.
     """
-    w = Window.partitionBy(group).orderBy(F.col("count").desc(), F.col("word").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= k) if k else ranked
+    order = [F.col("count").desc(), F.col("word").asc()]
+    if k:
+        w = Window.partitionBy(group).orderBy(*order)
+        return counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    numbered = number_rows(counts, [group, *order], "_tl_place")
+    first = numbered.groupBy(group).agg(F.min("_tl_place").alias("_tl_first")).transform(materialize)
+    return (
+        numbered.join(first, group)
+        .withColumn("rank", (F.col("_tl_place") - F.col("_tl_first") + 1).cast("int"))
+        .drop("_tl_place", "_tl_first")
+    )
 
 
 def author_documents(posts: DataFrame) -> DataFrame:

@@ -54,6 +54,11 @@ def author_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("timestamp").alias("first_seen"))
 
 
+def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each author was active: sessions end after 30 minutes without a message."""
+    return windows.sessions(_decoded(spark, data_dir).select("timestamp", "author"))
+
+
 def newcomers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose first message falls in each two-minute window sliding by one minute."""
     first = author_first_seen(spark, data_dir)
@@ -133,6 +138,14 @@ FROM (
 ) m
 """
 
+AUTHOR_SESSIONS_SQL = f"""
+WITH d AS (SELECT author, "timestamp" AS t FROM ({DECODED_MESSAGES_SQL}) x WHERE author IS NOT NULL),
+g AS (SELECT *, t - lag(t) OVER (PARTITION BY author ORDER BY t) > INTERVAL 30 MINUTE AS fresh FROM d),
+s AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY author ORDER BY t) AS session FROM g)
+SELECT author, min(t) AS session_start, max(t) AS session_end, count(*) AS messages
+FROM s GROUP BY author, session
+"""
+
 # Each message lies in the windows starting one minute before and at its minute.
 _SLIDING_SQL = f"""
 WITH d AS ({DECODED_MESSAGES_SQL}),

@@ -67,6 +67,11 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.triangle_counts(graph).select("author", "triangles")
 
 
+def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each author matters: those who post beside authors who matter rank high."""
+    return g.author_influence(g.author_graph(_posts(spark, data_dir), with_stars=False))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = g.author_graph(_posts(spark, data_dir))
     components = g.connected_components(graph).transform(materialize)

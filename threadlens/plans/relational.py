@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.operators import relational as rel
+from threadlens.operators.clean import split_valid, validate_posts
 from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize, path_exists
 from threadlens.sources.tables import read_table, scan_entities as _scan_entities, scan_posts, table_path
+from threadlens.streaming import feed
 
 
 def _tables(spark: SparkSession, data_dir: str):
@@ -113,6 +115,30 @@ def upload_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return reviewed.select("upload_id", "status", "errors", "post_id")
 
 
+def merge_feed_into_forum(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the post feed into the web app's tables: names matched, missing ones created, each post once.
+
+    The tables with the new rows appended are written below ``<out>``, a new folder.
+    ``<out>/quarantine`` has the invalid messages with their failing fields, and
+    ``<out>/long_names`` the new names that the app's 200 characters can't hold.
+    """
+    out = out_dir or job_dir(spark, "merge_feed_into_forum")
+    users, topics, posts = _tables(spark, data_dir)
+    messages = feed.read_messages(spark, table_path(data_dir, "post_messages"), streaming=False)
+    valid, rejected = split_valid(validate_posts(feed.decode_messages(messages, keep_value=True, keep_case=True)))
+    rejected.write.mode("errorifexists").parquet(f"{out}/quarantine")
+    loaded, authors, titles = rel.merge_messages(valid, users, topics, posts)
+    names = []
+    for name, table, found in (("forum_users", users, authors), ("forum_topics", topics, titles)):
+        new = found.where("new").select("id", "name")
+        table.unionByName(new).write.mode("errorifexists").parquet(f"{out}/{name}")
+        names.append(new.where(F.length("name") > rel.NAME_LIMIT).withColumn("table", F.lit(name)))
+    names[0].unionByName(names[1]).write.mode("errorifexists").parquet(f"{out}/long_names")
+    posts.unionByName(loaded.select(F.col("post_id").alias("id"), "user_id", "topic_id", "content")).write.mode(
+        "errorifexists").parquet(f"{out}/forum_posts")
+    return loaded
+
+
 # Reference SQL (DuckDB dialect) over the same tables, used to check these jobs.
 POST_LISTING_SQL = """
 SELECT p.id, t.name AS topic, u.name AS author, p.content

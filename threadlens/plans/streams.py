@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens import schemas
+from threadlens.functions import fragments
+from threadlens.operators import extract
 from threadlens.operators.graph import distinct_estimate
 from threadlens.plans import feed as batch_feed
 from threadlens.sources.storage import job_dir
 from threadlens.sources.tables import scan_posts, table_path
-from threadlens.streaming import feed, monitors, windows
+from threadlens.streaming import feed, monitors, snapshots, windows
 
 
 def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -74,6 +77,33 @@ def window_snapshot_sink(spark: SparkSession, data_dir: str, out_dir: str | None
     return windows.flatten_window(newest).select("window_start", "window_end", "author", "count")
 
 
+def crawl_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A leaderboard chart of every window, from stored pages through the feed and the count store.
+
+    Two streams run one after the other: pages become feed messages, whose record time is
+    the page's fetch time, and messages become window counts tagged with their epoch.
+    Both resume from their checkpoints below ``<out>``; the file sink's log and the epoch
+    partitions keep a repeated micro-batch from counting twice.
+    """
+    out = out_dir or job_dir(spark, "crawl_to_dashboard")
+    pages = feed.read_stream(spark, table_path(data_dir, "thread_pages"), schemas.THREAD_PAGE)
+    keep = ["url", "fetched_at"]
+    posts = extract.extract_own_text(extract.parse_pages(pages, keep), keep).withColumn(
+        "content", fragments.flatten_own_text("fragments"))
+    messages = feed.encode_posts(posts, F.col("fetched_at").alias("timestamp"))
+    monitors.ingest(messages, f"{out}/feed", f"{out}/_checkpoints/feed", name="page_posts").awaitTermination()
+    # The plain folder name makes the reader follow the sink's log of finished files.
+    published = spark.readStream.schema(schemas.MESSAGE).parquet(f"{out}/feed")
+    counts = windows.windowed_author_counts(feed.decode_messages(published).select("timestamp", "author"))
+    monitors.snapshot_sink(
+        counts, f"{out}/snapshots", f"{out}/_checkpoints/counts", monitors.DRAIN_TRIGGER, "page_post_counts",
+    ).awaitTermination()
+    newest = monitors.newest_per_key(spark.read.parquet(f"{out}/snapshots"), ["window", "author"])
+    charts = snapshots.chart_history(newest.withColumn("epoch_id", F.lit(0)))
+    start = F.col("window_end") - F.expr(f"INTERVAL {windows.SIZE}")
+    return charts.select(start.alias("window_start"), "window_end", "labels", "data")
+
+
 def watermarked_author_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Windowed author counts in append mode with a two-minute watermark.
 

@@ -113,14 +113,10 @@ def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     A small table stored as one row group is scanned by one task, which would
     leave every other core idle during parsing and regex cleaning.  When the
     input has fewer partitions than the default parallelism it is repartitioned
-    round-robin; a large input (already many splits) is left as it is.
+    round-robin; a large input (already many splits) is left as it is, and so is a
+    stream. The rows are the same either way.
     """
-    try:
-        target = partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
+    if df.isStreaming:
         return df
-    if current >= target:
-        return df
-    return df.repartition(target)
+    target = partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,11 @@ def _as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def read_stream(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A stored Parquet table, one file or a folder, as a stream."""
+    return spark.readStream.schema(schema).parquet(_as_glob(path))
+
+
 def read_messages(
     spark: SparkSession,
     path: str | None = None,
@@ -63,13 +68,13 @@ def read_messages(
 
 
 def decode_messages(
-    messages: DataFrame, schema=schemas.MESSAGE_PAYLOAD, keep_value: bool = False
+    messages: DataFrame, schema=schemas.MESSAGE_PAYLOAD, keep_value: bool = False, keep_case: bool = False
 ) -> DataFrame:
     """Decode each message into (partition, offset, timestamp, topic, author, content).
 
     ``value`` is read as UTF-8 JSON.  Missing members and JSON nulls give null; a
     value that is null, empty or anything but one JSON object gives three nulls and
-    the row stays.  ``content`` is lower-cased; topic and author keep their case.
+    the row stays.  ``content`` is lower-cased unless ``keep_case``; topic and author keep their case.
     """
     # Read as a one-element array: text around an object, or a second one, then shows.
     objects = F.from_json(
@@ -78,21 +83,25 @@ def decode_messages(
     keep = [c for c in ("partition", "offset") if c in messages.columns]
     if keep_value:
         keep.append("value")
+    content = payload.getField("content")
     return messages.select(
         *keep,
         "timestamp",
         payload.getField("topic").alias("topic"),
         payload.getField("author").alias("author"),
-        lowercase(payload.getField("content")).alias("content"),
+        (content if keep_case else lowercase(content)).alias("content"),
     )
 
 
-def encode_posts(posts: DataFrame) -> DataFrame:
-    """Each post as a keyless message: UTF-8 JSON {topic, author, content}, nulls kept."""
+def encode_posts(posts: DataFrame, *keep: Column) -> DataFrame:
+    """Each post as a keyless message: UTF-8 JSON {topic, author, content}, nulls kept.
+
+    ``keep`` adds columns beside ``value``, such as the record's ``timestamp``.
+    """
     body = F.to_json(
         F.struct("topic", "author", "content"), {"ignoreNullFields": "false"}
     )
-    return posts.select(F.encode(body, "UTF-8").alias("value"))
+    return posts.select(F.encode(body, "UTF-8").alias("value"), *keep)
 
 
 def publish_posts(

@@ -91,3 +91,26 @@ def top_per_window(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
     w = Window.partitionBy("window").orderBy(F.col("count").desc(), F.col(key).asc_nulls_last())
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     return flatten_window(ranked).select("rank", "window_start", "window_end", key, "count")
+
+
+def sessions(posts: DataFrame, key: str = "author", gap_minutes: int = 30, time_col: str = "timestamp") -> DataFrame:
+    """(key, session_start, session_end, messages) of every session; rows with a null key are left out.
+
+    A message more than the gap after its predecessor starts a new session. Messages in
+    one clock span as long as the gap always belong together, so they are combined
+    before the shuffle and even the busiest key orders only one row per span.
+    """
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros(time_col)
+    spans = (
+        posts.where(F.col(key).isNotNull())
+        .groupBy(key, (at - F.pmod(at, F.lit(gap))).alias("span"))
+        .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"), F.count(F.lit(1)).alias("n"))
+    )
+    order = Window.partitionBy(key).orderBy("span")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    numbered = spans.withColumn("new", F.when(pause > gap, 1).otherwise(0)).withColumn(
+        "session", F.sum("new").over(order))
+    return numbered.groupBy(key, "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("messages")
+    ).drop("session")
