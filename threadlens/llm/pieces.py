@@ -30,9 +30,9 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 FILTER_BITS = 22
 # Words encoded together, and distinct words remembered between batches.
 GROUP = 1 << 16
-REMEMBER = 700_000
+REMEMBER = 200_000
 # Rows encoded together.
-ROWS = 2000
+ROWS = 1000
 
 
 def _slot(keys: np.ndarray) -> np.ndarray:
