@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import time
 
 from pyspark.sql import functions as F
 
@@ -190,7 +191,7 @@ def test_leaderboard_resumes_after_stop(spark, scratch):
     assert sorted(live.collect()) == sorted(windows.rank_overall(windows.top_overall(batch, "author"), "author").collect())
 
 
-def test_watermark_emits_each_window_once_and_never_overcounts(spark, scratch):
+def test_watermark_drops_late_messages_and_emits_each_window_once(spark, scratch):
     src = os.path.join(scratch, "feed")
     batches = [
         [_msg("ann", (0, 10), offset=0), _msg("ann", (0, 50), offset=1), _msg("bob", (1, 0), offset=2)],
@@ -206,15 +207,29 @@ def test_watermark_emits_each_window_once_and_never_overcounts(spark, scratch):
     (counts.writeStream.outputMode("append").format("parquet").option("path", out)
      .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start()
      .awaitTermination())
-    emitted = spark.read.parquet(out)
-    assert emitted.count() == emitted.select("window_start", "author").distinct().count()
-    every = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
-    full = windows.flatten_window(windows.windowed_author_counts(feed.decode_messages(every)))
-    over = emitted.alias("e").join(full.alias("f"), ["window_start", "window_end", "author"]).where(
-        F.col("e.count") > F.col("f.count"))
-    assert over.count() == 0
-    # the newest windows are still open when the input ends, so they are not emitted
-    assert emitted.where(F.col("author") == "dee").count() == 0
+    emitted = [(r.window_start.minute, r.author, r["count"]) for r in spark.read.parquet(out).collect()]
+    # A watermark counts from the second batch after it on, so ann's first late message still
+    # counts and the second is dropped. dee's windows are still open when the input ends.
+    assert sorted(emitted) == [
+        (0, "ann", 3), (0, "bob", 1), (1, "bob", 1), (9, "cy", 1), (10, "cy", 1), (59, "ann", 3)]
+
+
+def test_monitors_run_every_minute_under_their_names(spark, scratch):
+    src = os.path.join(scratch, "feed")
+    _write_batches(spark, src, [[_msg("ann", (0, 10))]])
+    stream = spark.readStream.schema(SCHEMA).parquet(src + "/*")
+    queries = monitors.start_monitors(feed.decode_messages(stream), os.path.join(scratch, "live"))
+    try:
+        assert [q.name for q in queries] == ["author_leaderboard", "word_leaderboard"]
+        until = time.time() + 50
+        while time.time() < until and any(q.status["message"] != "Waiting for next trigger" for q in queries):
+            time.sleep(0.2)
+        # The first refresh is done, and the next one waits for its minute.
+        assert [(q.isActive, q.lastProgress["batchId"], q.status["isTriggerActive"]) for q in queries] == [(True, 0, False)] * 2
+        assert monitors.LIVE_TRIGGER == {"processingTime": "1 minute"}
+    finally:
+        for q in queries:
+            q.stop()
 
 
 def test_only_one_plain_object_decodes(spark):
