@@ -1,5 +1,6 @@
 """Text cleaning on hand-made strings, including hostile input for the URL pattern."""
 
+import random
 import time
 
 import pytest
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from threadlens.functions import text as T
 from threadlens.operators import lexicon
 from threadlens.operators import text as tx
+from threadlens.operators import themes
 from threadlens.operators.spelling import correct_spelling
 
 
@@ -108,3 +110,14 @@ def test_lone_group_is_no_url_and_sigma_is_lowered_alike(spark):
     assert [r[0] for r in df.select(T.remove_urls("content")).collect()] == ["www.(a) x", "foo.com/(a)", " x", ""]
     sigma = spark.createDataFrame([("ΟΔΟΣ",)], "content string").select(T.lowercase("content")).first()[0]
     assert sigma == "οδοσ"
+
+
+def test_threads_get_the_theme_of_their_words(spark):
+    subjects = {"food": "bread cheese soup apple butter", "cars": "engine wheel brake petrol gearbox"}
+    rows = [(f"{name} {i}", " ".join(random.Random(i * 31 + j).choices(words.split(), k=12)))
+            for name, words in subjects.items() for i in range(10) for j in range(6)]
+    found = themes.thread_themes(spark.createDataFrame([*rows, ("none", "")], "topic string, content string"), themes=2)
+    first = {r.topic: r.theme for r in found.where("rank = 1").collect()}
+    assert len(first) == 20 and len({(t.split()[0], theme) for t, theme in first.items()}) == 2
+    assert set(first.values()) == {0, 1}
+    assert themes.thread_themes(spark.createDataFrame([], "topic string, content string")).isEmpty()

@@ -10,6 +10,7 @@ from threadlens.operators import graph as g
 from threadlens.operators.clean import drop_null_posts
 from threadlens.plans import graph as g_sql
 from threadlens.operators import text as tx
+from threadlens.operators import themes
 from threadlens.sources.storage import job_dir
 from threadlens.sources.tables import read_table, scan_posts, spread, table_path
 
@@ -210,6 +211,13 @@ FROM scraped_posts, fix
 """
 
 
+def thread_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main themes of every thread, learned from the cleaned words of its posts."""
+    posts = tx.complete_posts(_posts(spark, data_dir)).select("topic", "content")
+    contractions = read_table(spark, data_dir, "contraction_map")
+    return themes.thread_themes(tx.clean_for_counting(posts, contractions, _stop(spark, data_dir)))
+
+
 def author_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author: posts, topics, community, triangles and cleaned word total."""
     posts = _posts(spark, data_dir)
