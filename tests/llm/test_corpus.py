@@ -69,6 +69,13 @@ def test_repeated_passages_go_and_offsets_fit(spark):
         assert (text is None and row.text is None) or kept + text[at:] == row.text
 
 
+def test_passages_go_up_to_their_first_and_last_shared_word(spark):
+    passage = f"{prose(1, 20)}. {prose(2, 9)}, {prose(3, 20)}"
+    texts = [f"{prose(4, 9)} {passage} {prose(5, 9)}", f"{prose(6, 9)} {passage} {prose(7, 9)}"]
+    rows = passages.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"{prose(6, 9)} {prose(7, 9)}"]
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     table = spark.read.parquet(os.path.join(folder("sf0.01"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(folder("sf0.01"), "labels.parquet"))

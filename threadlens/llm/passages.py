@@ -1,74 +1,245 @@
-"""Removal of passages that repeat within and across documents, by hashing text units.
+"""Removal of passages that repeat within and across documents, by hashing runs of words.
 
-A unit is what stands between punctuation marks or line breaks, so a passage pasted into
-the middle of a line still has whole units of its own. Units are normalised and hashed;
-for every digest the document with the smallest id keeps its text, and the others lose
-theirs. Short units repeat by chance, so only parts with enough words in longer ones are
-removed. Offsets of the removed parts refer to the original.
+Three things count as repeated: a line that stood before, whatever its length; a run of
+``min_words`` words that stood before, wherever it starts and ends; and sentence parts that
+stood before, if enough of them follow each other. The document with the smallest id keeps
+its text, and the others lose theirs. Most runs occur once, so a first pass hashes about a
+quarter of all places, chosen by content, and only runs around places that repeat are
+hashed whole. Offsets of the removed parts refer to the original.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
+from functools import lru_cache
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from threadlens.llm.frames import free_name, store
 
-# White space after a punctuation mark, or around a line break.
-UNIT_BREAK = re.compile(r"(?<=[.!?…。,;:])\s+|\s*\n\s*")
-# Shorter units don't count towards the words of a repeated part.
+# Shorter sentence parts don't count towards the words of a repeated part.
 LONG_UNIT = 4
 REMOVED = pa.struct([("text", pa.string()),
                      ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+SPACE, STOP, DENSE = 1, 2, 4
+# Scripts written without spaces: every character is a word, and counts as half of one.
+DENSE_SCRIPTS = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3001, 0x30FF), (0x3400, 0x4DBF),
+                 (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F), (0x20000, 0x3FFFF))
+KINDS = np.zeros(0x110000, np.uint8)
+for _first, _last in DENSE_SCRIPTS:
+    KINDS[_first:_last + 1] = DENSE
+KINDS[[i for i in range(0x3001) if chr(i).isspace()]] = SPACE
+KINDS[[ord(c) for c in ".!?…。,;:,;:!?"]] |= STOP
+BASE = 0x9E3779B97F4A7C15
+UNIT, LINE, RUN, ANCHOR = range(4)
+# The filter that tells which anchors repeat has a bit for each value of an anchor's first
+# FILTER_BITS; a wrong hit only costs time. It is made in pieces, one for each value of the
+# first PIECE_BITS, from the 32 bits after them.
+FILTER_BITS, PIECE_BITS = 28, 10
 
 
-def units(text: str) -> Iterator[tuple[int, int, int]]:
-    """(offset, words, digest) of every unit; digests ignore case and white space."""
-    at = 0
-    for end, after in [*((m.start(), m.end()) for m in UNIT_BREAK.finditer(text)), (len(text), len(text))]:
-        words = text[at:end].lower().split()
-        if words:
-            digest = xxhash.xxh3_64_intdigest(" ".join(words).encode("utf-8", "replace"))
-            yield at, len(words), digest - (1 << 63)
-        at = after
+class Words(NamedTuple):
+    """Places and digests of a text's words, and the first word of every line and sentence part."""
 
+    starts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+    weights: np.ndarray
+    lines: np.ndarray
+    units: np.ndarray
 
-def remove_units(text: str, elsewhere: set[int], min_words: int) -> tuple[str, list[tuple[int, int]]]:
+
+@lru_cache(maxsize=40)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(
+        np.cumprod(np.r_[np.uint64(1), np.full((1 << bits) - 1, base, np.uint64)], dtype=np.uint64)
+        for base in (BASE, pow(BASE, -1, 1 << 64)))
+
+
+def span_digests(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, kind: int = 0) -> np.ndarray:
+    """A digest of each ``values[start:end]`` that doesn't depend on where it stands."""
+    up, down = _powers(len(values).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    x = (sums[ends] - sums[starts]) * down[starts] + np.uint64(kind)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def read_words(text: str) -> Words:
+    """The words of ``text``; digests ignore case and white space."""
+    lower = text.lower()
+    if len(lower) != len(text):
+        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    codes = np.frombuffer(lower.encode("utf-32-le", "surrogatepass"), np.uint32)
+    kinds = KINDS[codes]
+    inside = (kinds & SPACE) == 0
+    # Neighbouring characters belong to one word if neither is a space or a word of its own.
+    joined = (kinds & (SPACE | DENSE)) == 0
+    joined = joined[1:] & joined[:-1]
+    first, last = inside.copy(), inside
+    first[1:] &= ~joined
+    last[:-1] &= ~joined
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    begins = np.zeros(len(starts) + 1, bool)
+    begins[np.searchsorted(starts, np.flatnonzero(codes == 10))] = True
+    begins[0] = True
+    lines = np.flatnonzero(begins[:-1])
+    begins[1:] |= (kinds[ends - 1] & STOP) > 0
+    return Words(
+        starts, ends, span_digests(codes.astype(np.uint64), starts, ends),
+        np.where(kinds[starts] & DENSE, 0.5, 1.0), lines, np.flatnonzero(begins[:-1]))
+
+
+def _parts(words: Words, firsts: np.ndarray, kind: int) -> np.ndarray:
+    return span_digests(words.digests, firsts, np.append(firsts[1:], len(words.starts)), kind).view(np.int64)
+
+
+def _runs(words: Words, size: int) -> np.ndarray:
+    firsts = np.arange(max(len(words.starts) - size + 1, 0))
+    return span_digests(words.digests, firsts, firsts + size, RUN).view(np.int64)
+
+
+def _anchors(words: Words, size: int) -> np.ndarray:
+    """For each run of ``size`` words the smallest digest of the half as long runs in it.
+
+    Equal runs have equal anchors, and neighbouring runs mostly share theirs.
+    """
+    half = (size + 1) // 2
+    firsts = np.arange(max(len(words.starts) - half + 1, 0))
+    digests = span_digests(words.digests, firsts, firsts + half, ANCHOR)
+    count = max(len(words.starts) - size + 1, 0)
+    least = digests[:count].copy()
+    for i in range(1, size - half + 1):
+        np.minimum(least, digests[i:i + count], out=least)
+    # Smallest digests crowd at one end; this spreads them again.
+    return least * np.uint64(BASE)
+
+
+def _again(digests: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each digest is in ``elsewhere``, and the place where it first stands."""
+    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
+    return np.isin(digests, elsewhere) if len(elsewhere) else np.zeros(len(digests), bool), first[which]
+
+
+def _stretches(mask: np.ndarray) -> np.ndarray:
+    """(first, end) of every stretch of true values."""
+    return np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8))).reshape(-1, 2)
+
+
+def remove_repeated(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """The text without its repeated parts, and their (start, end) offsets.
 
-    A unit is repeated when its digest is in ``elsewhere`` or came before in the same
-    text. Neighbouring repeated units form a part, removed if its units of ``LONG_UNIT``
-    words or more have ``min_words`` words together.
+    A line, sentence part or run of words is repeated when its digest is in ``elsewhere``
+    or came before in the same text. Lines go whatever their length. Neighbouring words of
+    repeated runs and sentence parts go if there are ``min_words`` of them, not counting
+    those in sentence parts of fewer than ``LONG_UNIT`` words outside repeated runs.
     """
-    seen: set[int] = set()
-    cuts: list[tuple[int, int]] = []
-    start, words = -1, 0
-    for at, n, digest in [*units(text), (len(text), 0, None)]:
-        if digest is not None and (digest in elsewhere or digest in seen):
-            start, words = (at, 0) if start < 0 else (start, words)
-            words += n if n >= LONG_UNIT else 0
-        else:
-            if start >= 0 and words >= min_words:
-                cuts.append((start, at))
-            start = -1
-        seen.add(digest)
-    kept, at = [], 0
-    for a, b in cuts:
-        kept.append(text[at:a])
-        at = b
+    words = read_words(text)
+    n = len(words.starts)
+    if not n:
+        return text, []
+
+    def repeated(firsts: np.ndarray, kind: int) -> np.ndarray:
+        known, first = _again(_parts(words, firsts, kind), elsewhere)
+        return known | (first < np.arange(len(firsts)))
+
+    line = np.repeat(repeated(words.lines, LINE), np.diff(words.lines, append=n))
+    sizes = np.diff(words.units, append=n)
+    unit = np.repeat(repeated(words.units, UNIT), sizes)
+    known, first = _again(_runs(words, min_words), elsewhere)
+    places = np.arange(len(known))
+    # A run that overlaps its own first copy leaves that copy whole.
+    begin = np.where(known, places, np.maximum(places, first + min_words))
+    hit = known | (first < places)
+    steps = np.bincount(begin[hit], minlength=n + 1) - np.bincount(places[hit] + min_words, minlength=n + 1)
+    run = np.cumsum(steps)[:n] > 0
+    counted = np.r_[0, np.cumsum(words.weights * (run | np.repeat(sizes >= LONG_UNIT, sizes)))]
+    gone = line
+    for a, b in _stretches(run | unit):
+        if counted[b] - counted[a] >= min_words:
+            gone[a:b] = True
+    begins = np.zeros(n + 1, bool)
+    begins[words.lines] = True
+    kept, cuts, at = [], [], 0
+    for a, b in _stretches(gone).tolist():
+        start = int(words.starts[a]) if a else 0
+        # What is left of a line keeps its line break.
+        end = len(text) if b == n else int(words.ends[b - 1] if begins[b] and not begins[a] else words.starts[b])
+        cuts.append((start, end))
+        kept.append(text[at:start])
+        at = end
     return "".join([*kept, text[at:]]), cuts
 
 
-def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [list({u[2] for u in units(t.as_py() or "")}) for t in batch.column(1)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
+def _packed_anchors(min_words: int):
+    """Arrow function from texts to (piece, anchors), with 4 bytes for each anchor of a document.
+
+    Anchors that several documents of a batch have are given twice.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.unique(_anchors(read_words(t.as_py()), min_words)) for t in batch.column(0)]
+            values, counts = np.unique(
+                np.concatenate([np.empty(0, np.uint64), *found]) >> np.uint64(32 - PIECE_BITS), return_counts=True)
+            values = np.repeat(values, np.minimum(counts, 2))
+            pieces = np.arange(1, 1 << PIECE_BITS, dtype=np.uint64)
+            parts = np.split(values.astype(np.uint32), np.searchsorted(values, pieces << np.uint64(32)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+                ["piece", "anchors"])
+
+    return run
+
+
+@F.arrow_udf(BinaryType())
+def _repeated_bits(anchors: pa.Array) -> pa.Array:
+    out = []
+    for lists in anchors:
+        values = np.sort(np.frombuffer(b"".join(lists.as_py()), np.uint32))
+        bits = np.zeros(1 << FILTER_BITS - PIECE_BITS, bool)
+        bits[values[1:][values[1:] == values[:-1]] >> np.uint32(32 - FILTER_BITS + PIECE_BITS)] = True
+        out.append(np.packbits(bits, bitorder="little").tobytes())
+    return pa.array(out, pa.binary())
+
+
+def _repeated_anchors(texts: DataFrame, min_words: int) -> np.ndarray:
+    """Bytes of a filter with a bit for each anchor that several documents have: 32 MB for any input."""
+    packed = texts.mapInArrow(_packed_anchors(min_words), "piece int, anchors binary")
+    found = packed.groupBy("piece").agg(F.collect_list("anchors").alias("anchors")).select(
+        "piece", _repeated_bits("anchors").alias("bits")).collect()
+    out = np.zeros((1 << PIECE_BITS, 1 << FILTER_BITS - PIECE_BITS - 3), np.uint8)
+    for row in found:
+        out[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
+
+
+def _digests(min_words: int, shared: Broadcast):
+    """Arrow function from (id, text) to (id, digests) of lines, sentence parts and runs that may repeat."""
+
+    def digests(text: str) -> np.ndarray:
+        words = read_words(text)
+        place = _anchors(words, min_words) >> np.uint64(64 - FILTER_BITS)
+        bits = shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
+        return np.unique(np.concatenate([
+            _parts(words, words.lines, LINE), _parts(words, words.units, UNIT), _runs(words, min_words)[bits > 0]]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
+                found = [digests(t.as_py()) for t in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
+
+    return run
 
 
 def remove_repeats(
@@ -84,9 +255,9 @@ def remove_repeats(
     """
     docs = docs.drop(removed_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    hashed = store(
-        rows.where("id is not null and text is not null").mapInArrow(_digests, "id long, digests array<long>"),
-        "passage-digests")
+    rows = rows.where("id is not null and text is not null")
+    shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(rows.select("text"), min_words))
+    hashed = store(rows.mapInArrow(_digests(min_words, shared), "id long, digests array<long>"), "passage-digests")
     each = hashed.select("id", F.explode("digests").alias("digest"))
     # Counts combine before the shuffle, so a line that a third of the documents share is cheap.
     repeated = store(
@@ -103,7 +274,8 @@ def remove_repeats(
             if (value := text.as_py()) is None:
                 out.append({"text": None, "removed": []})
                 continue
-            kept, cuts = remove_units(value, set(elsewhere.as_py() or ()), min_words)
+            known = elsewhere.values.to_numpy() if elsewhere.is_valid else np.empty(0, np.int64)
+            kept, cuts = remove_repeated(value, known, min_words)
             out.append({"text": kept, "removed": [{"start": a, "end": b} for a, b in cuts]})
         return pa.array(out, REMOVED)
 
