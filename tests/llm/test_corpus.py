@@ -76,6 +76,13 @@ def test_passages_go_up_to_their_first_and_last_shared_word(spark):
     assert [r.text for r in rows] == [texts[0], f"{prose(6, 9)} {prose(7, 9)}"]
 
 
+def test_repeated_lines_go_whatever_their_length(spark):
+    texts = [f"{prose(1, 20)}\nRead more, here.\n{prose(2, 20)}", f"{prose(3, 20)}\nRead more, here.\n{prose(4, 20)}",
+             "Read more, here.", f"{prose(5, 9)} read more, here. {prose(6, 9)}"]
+    rows = passages.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"{prose(3, 20)}\n{prose(4, 20)}", "", texts[3]]
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     table = spark.read.parquet(os.path.join(folder("sf0.01"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(folder("sf0.01"), "labels.parquet"))
