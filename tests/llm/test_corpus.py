@@ -83,6 +83,14 @@ def test_repeated_lines_go_whatever_their_length(spark):
     assert [r.text for r in rows] == [texts[0], f"{prose(3, 20)}\n{prose(4, 20)}", "", texts[3]]
 
 
+def test_repeats_of_short_parts_and_of_text_without_spaces_go(spark):
+    shout = prose(1, 40).replace(" ", "!! ")
+    han = "".join(chr(0x4E00 + random.Random(2).randrange(5000) + i) for i in range(60))
+    texts = [f"{prose(3, 9)} {shout} {prose(4, 9)}", f"{prose(5, 9)} {shout} {prose(6, 9)}", f"天{han}地", f"玄{han}黄"]
+    rows = passages.remove_repeats(docs(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"{prose(5, 9)} {prose(6, 9)}", texts[2], "玄黄"]
+
+
 def test_language_and_quality_on_held_out_documents(spark):
     table = spark.read.parquet(os.path.join(folder("sf0.01"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(folder("sf0.01"), "labels.parquet"))
