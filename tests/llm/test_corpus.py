@@ -190,3 +190,12 @@ def test_license_phrases_and_rules(spark):
     assert [r.labels for r in rows] == [
         "cc-by,cc-by-nc-4.0", "", "", "gpl,gpl-3.0,reserved", "mit", "", "apache-2.0", "gpl,lgpl-2.1"]
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def test_common_license_identifiers_titles_and_joined_versions(spark):
+    expected = {
+        "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSD-3-Clause": "bsd-3-clause",
+        "SPDX-License-Identifier: ISC": "isc", "BSD 3-Clause License": "bsd-3-clause", "under GPLv3": "gpl-3.0",
+        "LGPLv2.1 or later": "lgpl-2.1"}
+    rows = licenses.scan_licenses(docs(spark, list(expected))).orderBy("doc_id").collect()
+    assert [r.labels for r in rows] == list(expected.values())

@@ -67,6 +67,8 @@ PLAIN = (
     ("bsd-2-clause", "bsd", f"(?:(?:2|two) clause|simplified|freebsd) bsd(?: {LICENSE})?", 0.9),
     ("bsd-3-clause", "bsd", f"(?:(?:3|three) clause|new|revised|modified) bsd(?: {LICENSE})?", 0.9),
     ("bsd-4-clause", "bsd", f"(?:(?:4|four) clause|original) bsd(?: {LICENSE})?", 0.9),
+    *((f"bsd-{n}-clause", "bsd", f"bsd (?:{n}|{word}) clause(?: {LICENSE})?", 0.9)
+      for n, word in ((2, "two"), (3, "three"), (4, "four"))),
     ("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1.0),
     ("zlib", "zlib", f"zlib(?: libpng)? {LICENSE}", 0.9),
     ("unlicense", "unlicense", "(?:the )?unlicense", 0.8),
@@ -108,8 +110,12 @@ def signature_rules() -> list[Rule]:
             major, minor = version.split(".")
             number = f"{major} {minor}" if minor != "0" or label.startswith("cc-") else f"{major}(?: 0)?"
             rules.append(Rule(f"{label}-{version}", keyword, f"{name}{between}{number}", 1, 1.0))
+            if keyword == label and name.endswith(label):
+                # Short names also stand in one word with the version, as in GPLv3.
+                rules += [Rule(f"{label}-{version}", f"{label}{v}{major}", f"{name}{v}{number}", 1, 1.0) for v in ("v", "")]
         rules.append(Rule(label, keyword, name, 2, 0.8))
-    for label in dict.fromkeys(r.label for r in rules if r.priority == 1):
+    named = [label for label, _, _, sure in PLAIN if sure >= 0.8 and label != "bsd"]
+    for label in dict.fromkeys([*(r.label for r in rules if r.priority == 1), *named]):
         spelled = re.sub("[-.]", " ", label)
         rules.append(Rule(label, "spdx", f"spdx {LICENSE} identifier {spelled}(?: only| or later)?", 1, 1.0))
     rules += [Rule(label, keyword, text, 3 if sure >= 0.8 else 4, sure) for label, keyword, text, sure in PLAIN]
