@@ -100,6 +100,19 @@ def test_language_and_quality_on_held_out_documents(spark):
     assert rated.select(F.avg((F.col("quality") == F.col("predicted")).cast("double"))).first()[0] > 0.95
 
 
+def test_quality_threshold_comes_from_all_labelled_documents(spark):
+    rng = random.Random(8)
+    texts = [prose(i, 30) + " #$%" * rng.randrange(12) for i in range(600)]
+    table = docs(spark, texts)
+    labels = spark.createDataFrame([(i, int(t.count("#") < 4 + i % 3)) for i, t in enumerate(texts)], "doc_id long, quality int")
+    model = quality.fit_quality(table, labels, max_rows=150, pair_groups=3)
+    worths = [float(model.weights @ quality.text_statistics(t.encode())) for t in texts]
+    share = labels.where("quality = 0").count() / 600
+    assert model.threshold == pytest.approx(np.quantile(worths, share))
+    rows = spark.createDataFrame([(w,) for w in worths * 5], "worth double")
+    assert quality.exact_quantile(rows, "worth", share, few=10) == pytest.approx(np.quantile(worths * 5, share))
+
+
 def test_learners_accept_tables_without_rows_or_labels(spark):
     few = docs(spark, [None, "", "123 !!", "abc"])
     assert [r.lang_pred for r in language.identify_languages(few.limit(0)).collect()] == []

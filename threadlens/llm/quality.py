@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from threadlens.llm.frames import fold, free_name, store
 
+# Up to so many rows, a quantile is taken from all of them at once.
+FEW_ROWS = 100_000
 # The score that a document at the threshold gets; lower scores mean rejection.
 CUT = 0.3
 MARK_AFTER_LETTER = re.compile(rb"[^\W\d_][^\w\s.,;:'\x80-\xff-]+(?=\s|$)")
@@ -73,11 +75,27 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
+def exact_quantile(rows: DataFrame, column: str, share: float, few: int = FEW_ROWS) -> float:
+    """The interpolated quantile of all rows; of many rows, only those close to it are gathered."""
+    count = rows.count()
+    if count <= few:
+        return float(rows.agg(F.percentile(column, F.lit(share))).first()[0])
+    bounds = [max(share - 0.002, 0.0), min(share + 0.002, 1.0)]
+    low, high = rows.agg(F.percentile_approx(column, bounds, 10_000)).first()[0]
+    low, high = (low if bounds[0] > 0 else -np.inf), (high if bounds[1] < 1 else np.inf)
+    below = rows.where(F.col(column) < float(low)).count()
+    near = rows.where(F.col(column).between(float(low), float(high)))
+    place = (share * (count - 1) - below) / max(near.count() - 1, 1)
+    return float(near.agg(F.percentile(column, F.lit(min(max(place, 0.0), 1.0)))).first()[0])
+
+
 def fit_quality(
     docs: DataFrame, labels: DataFrame, max_rows: int = 8000, pair_groups: int = 100,
     id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
 ) -> QualityModel:
-    """Learn from about ``max_rows`` labelled documents, chosen by a hash of their id.
+    """Learn weights from about ``max_rows`` labelled documents, chosen by a hash of their id.
+
+    The threshold comes from all labelled documents.
 
     ``labels`` has 1 for good and 0 for poor documents; other values and nulls are left
     out. The chosen rows are dealt over ``pair_groups`` groups, and every good document
@@ -105,11 +123,15 @@ def fit_quality(
     fitted = LogisticRegression(fitIntercept=False, regParam=1e-3, maxIter=50).fit(
         pairs.select("label", array_to_vector("difference").alias("features")))
     weights = fitted.coefficients.toArray()
-    worth = F.aggregate(
-        F.zip_with("values", F.lit(weights.tolist()), lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
-    share = rows.agg(F.avg(1 - F.col("good"))).first()[0]
-    threshold = rows.agg(F.percentile(worth, F.lit(share))).first()[0]
-    return QualityModel(weights, float(threshold))
+
+    @F.arrow_udf("double")
+    def worth(texts: pa.Array) -> pa.Array:
+        return pa.array([float(weights @ text_statistics(x.as_py() or b"")) for x in texts], pa.float64())
+
+    # Texts become numbers before the join, so that it moves little.
+    worths = store(texts.select("id", worth("text").alias("worth")).join(known, "id").select("good", "worth"), "quality-worths")
+    share = worths.agg(F.avg(1 - F.col("good"))).first()[0]
+    return QualityModel(weights, exact_quantile(worths, "worth", share))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
