@@ -161,6 +161,17 @@ def test_vector_searches_match_all_pairs(spark):
     assert inner_product.largest_products(ints.limit(0), ints.limit(0)).count() == 0
 
 
+def test_isolated_vectors_have_neighbours_too(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 8)
+    rng = np.random.default_rng(5)
+    middles = np.repeat(rng.normal(size=(8, 16)), 150, axis=0)
+    alone = rng.normal(size=(40, 16))
+    table = np.concatenate([alone, middles + 0.01 * rng.normal(size=middles.shape)])
+    frame = vectors(spark, table.tolist())
+    found = neighbours.nearest_neighbours(frame, frame.where("vec_id < 40")).groupBy("query_id").count().collect()
+    assert sorted((r.query_id, r["count"]) for r in found) == [(i, 5) for i in range(40)]
+
+
 def test_chat_examples_read_back_exactly(spark):
     # Made up for the test: texts full of the template's own marks.
     turns = [(1, 0, "user", "\\### Assistant: </turn> ok"), (1, 1, "assistant", "\\\\h ### : </turn>\n\\"), (1, 2, "user", ""),

@@ -3,8 +3,9 @@
 Centroids are fitted on a bounded sample so that their lists get about equal sizes. A
 vector goes to its nearest centroid's list and, near a boundary, to those of a few others.
 A query walks a neighbour graph of the centroids, held in memory, towards the closest
-ones, and reads the lists whose distance is within a ratio of the closest. Lists are
-compared in blocks of bounded size with exact scores.
+ones, and reads the lists whose distance is within a ratio of the closest, and more until
+they hold enough vectors. Lists are compared in blocks of bounded size with exact scores.
+A query that still met too few vectors is compared with all lists.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ BLOCK = 4096
 COPIES, COPY_RATIO = 4, 1.25
 # A query reads lists within READ_RATIO of the nearest, at most READ_SHARE of all, or MIN_READ.
 READ_SHARE, READ_RATIO, MIN_READ = 0.2, 1.4, 12
+# Farther lists are read too while the nearer ones hold fewer vectors than this for each result.
+HELD_PER_RESULT = 40
 LINKS = 16
 
 
@@ -80,12 +83,20 @@ def walk_graph(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, st
     return seen
 
 
-def _near(closeness: np.ndarray, most: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-    """(row, list) of up to ``most`` lists per row within ``ratio`` of the smallest distance."""
+def _near(
+    closeness: np.ndarray, most: int, ratio: float, sizes: np.ndarray | None = None, least: int = 0,
+) -> tuple[np.ndarray, np.ndarray]:
+    """(row, list) of up to ``most`` lists per row within ``ratio`` of the smallest distance.
+
+    With ``sizes``, farther lists follow until those of a row hold ``least`` vectors.
+    """
     order = np.argsort(-closeness, axis=1)[:, :most]
     cosine = np.take_along_axis(closeness, order, 1)
     distance = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-    row, place = np.nonzero((distance <= ratio * distance[:, :1] + 1e-6) & (cosine > -1.5))
+    wanted = distance <= ratio * distance[:, :1] + 1e-6
+    if sizes is not None:
+        wanted |= np.cumsum(sizes[order], axis=1) - sizes[order] < least
+    row, place = np.nonzero(wanted & (cosine > -1.5))
     return row, order[row, place]
 
 
@@ -137,14 +148,14 @@ def nearest_neighbours(
     shared = distinct.sparkSession.sparkContext.broadcast((centroids, centroid_graph(centroids)))
     reads = min(len(centroids), max(MIN_READ, int(READ_SHARE * len(centroids))))
 
-    def place(asks: bool):
+    def place(asks: bool, held: np.ndarray | None = None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             middle, graph = shared.value
             for batch in batches:
                 for rows in (batch.slice(i, 512) for i in range(0, batch.num_rows, 512)):
                     units = unit(matrix(rows.column(1)))
                     row, cell = (
-                        _near(walk_graph(units, middle, graph, reads), reads, READ_RATIO) if asks
+                        _near(walk_graph(units, middle, graph, reads), reads, READ_RATIO, held, HELD_PER_RESULT * k) if asks
                         else _near(units @ middle.T, COPIES, COPY_RATIO))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(cell), *(rows.column(i).take(pa.array(row)) for i in (0, 1))], ["cell", "key", "vector"])
@@ -156,12 +167,25 @@ def nearest_neighbours(
     query_keys = store(distinct.join(asked.select("vector").distinct(), "vector", "left_semi").select("key", "vector"), "neighbour-queries")
     posted = store(distinct.select("key", "vector").mapInArrow(place(False), placed), "neighbour-lists")
     # One row a list, at most MAX_LISTS of them.
+    counts = posted.groupBy("cell").count().toPandas()
+    held = np.zeros(len(centroids), int)
+    held[counts["cell"].to_numpy(int)] = counts["count"]
     sizes = F.broadcast(posted.groupBy("cell").agg(F.ceil(F.count("*") / F.lit(BLOCK)).cast("int").alias("blocks")))
     members = posted.join(sizes, "cell").select(
         "cell", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int").alias("part"), F.lit(0).alias("asks"), "key", "vector")
-    readers = query_keys.mapInArrow(place(True), placed).join(sizes, "cell").select(
-        "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), F.lit(1).alias("asks"), "key", "vector")
-    found = store(
-        members.unionByName(readers).repartition("cell", "part").sortWithinPartitions("cell", "part", "asks")
-        .mapInArrow(_best(k), "query_key long, key long, score double"), "neighbour-found")
+
+    def compare(readers: DataFrame, name: str) -> DataFrame:
+        asking = readers.select(
+            "cell", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("part"), F.lit(1).alias("asks"), "key", "vector")
+        return store(
+            members.unionByName(asking).repartition("cell", "part").sortWithinPartitions("cell", "part", "asks")
+            .mapInArrow(_best(k), "query_key long, key long, score double"), name)
+
+    found = compare(query_keys.mapInArrow(place(True, held), placed).join(sizes, "cell"), "neighbour-found")
+    if count > k:
+        # A query meets itself too, so k others make k + 1.
+        served = found.groupBy("query_key").agg(F.countDistinct("key").alias("met")).where(F.col("met") > k)
+        short = store(query_keys.join(served, F.col("key") == F.col("query_key"), "left_anti"), "neighbour-short")
+        if not short.isEmpty():
+            found = found.unionByName(compare(short.crossJoin(sizes), "neighbour-rest"))
     return nearest_rows(found, distinct, asked, k)
