@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.llm import inner_product, language, licenses, mixing, neighbours, passages, pieces, quality, simhash
+from threadlens.llm import (
+    centroids, inner_product, language, licenses, mixing, neighbours, passages, pieces, quality, simhash)
 from threadlens.sources.tables import read_table
 
 # Every n-th vector, by id, is a query.
@@ -66,3 +67,12 @@ def largest_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence phrases and licences found in every document."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding after three rounds, its distance, and how tight the clusters are."""
+    found = centroids.cluster_vectors(
+        read_table(spark, data_dir, "embeddings"), dims=64, clusters=16, scale=64, rounds=3, seed=1)
+    return found.select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        centroids.centroid_digest(F.col("centroid")).alias("centroid_sha256"))
