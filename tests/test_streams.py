@@ -3,11 +3,15 @@
 import datetime as dt
 import json
 import os
+import random
 import time
+from collections import Counter
 
 from pyspark.sql import functions as F
 
-from threadlens.streaming import feed, monitors, snapshots, windows
+from threadlens import schemas
+from threadlens.sources.buckets import BucketTable
+from threadlens.streaming import feed, frequent, monitors, snapshots, windows
 
 SCHEMA = "value binary, timestamp timestamp, partition int, offset bigint"
 
@@ -240,3 +244,43 @@ def test_only_one_plain_object_decodes(spark):
         F.col("value").cast("binary").alias("value"), F.lit("2024-03-04").cast("timestamp").alias("timestamp"))
     found = [(r.topic, r.author, r.content) for r in feed.decode_messages(rows).collect()]
     assert found == [("a", "b", "c")] + [(None, None, None)] * len(bad)
+
+
+def test_streamed_sessions_equal_batch_over_restarts(spark, scratch):
+    # a's first two messages lie 50 minutes apart; a later batch brings the one between them.
+    rows = [[("a", 0), ("b", 5), ("a", 50), (None, 1)], [("b", 35), ("c", 3)], [("a", 25), ("a", 200), ("b", 66)]]
+    for part in rows:
+        batch = [(_msg(a, (0, 0))[0], dt.datetime(2024, 3, 4, 23) + dt.timedelta(minutes=m), 0, m) for a, m in part]
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        decoded = feed.decode_messages(feed.read_messages(spark, f"{scratch}/in"))
+        monitors.session_sink(decoded, f"{scratch}/out", f"{scratch}/ck", monitors.DRAIN_TRIGGER, buckets=4).awaitTermination()
+    stored = BucketTable(spark, f"{scratch}/out", ["author"]).read()
+    everything = spark.read.schema(schemas.MESSAGE).parquet(f"{scratch}/in")
+    want = windows.sessions(feed.decode_messages(everything))
+    columns = ["author", "session_start", "session_end", "messages"]
+    assert sorted(stored.select(columns).collect()) == sorted(want.select(columns).collect())
+    assert stored.where("author = 'a'").count() == 2
+
+
+def test_frequent_words_stay_within_their_bounds(spark, scratch):
+    rng = random.Random(2)
+    error, share, words = 0.02, 0.1, []
+    for i in range(4):  # every batch brings new rare words, and a common one that fades
+        batch = ["the"] * 60 + ["late"] * (40 * i) + ["early"] * (90 - 30 * i) + [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        rng.shuffle(batch)
+        words += batch
+        messages = [_msg("a", (i, k), " ".join(batch[k::5]), k) for k in range(5)]
+        spark.createDataFrame(messages, SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        decoded = feed.decode_messages(feed.read_messages(spark, f"{scratch}/in"))
+        monitors.frequent_words_sink(
+            windows.stream_words(decoded).select("word"), f"{scratch}/out", f"{scratch}/ck", monitors.DRAIN_TRIGGER, error,
+        ).awaitTermination()
+    summary = monitors.latest_snapshot(spark, f"{scratch}/out")
+    true, total = Counter(words), len(words)
+    assert summary.agg(F.max("total")).first()[0] == total
+    assert summary.count() <= 1 / error + 1
+    for row in summary.where("word is not null").collect():
+        assert 0 <= true[row["word"]] - row["count"] <= error * total
+    found = {r["word"] for r in frequent.frequent_words(summary, share, error).collect()}
+    assert {w for w, n in true.items() if n >= share * total} <= found
+    assert all(true[w] >= (share - error) * total for w in found)

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from threadlens.functions import fragments as frag
 from threadlens.functions import text as T
 from threadlens.operators import clean, extract, recrawl
-from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize, path_exists
+from threadlens.sources.buckets import BucketTable
+from threadlens.sources.sinks import write_posts
+from threadlens.sources.storage import ensure_checkpoint_dir, job_dir, materialize
 from threadlens.sources.tables import read_table, spread
 from threadlens.streaming.feed import publish_posts
 
@@ -62,8 +64,8 @@ def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store(valid: DataFrame, rejected: DataFrame, out: str) -> None:
-    valid.write.mode("append").parquet(f"{out}/post_store")
-    rejected.write.mode("append").parquet(f"{out}/quarantine")
+    write_posts(valid, f"{out}/post_store")
+    write_posts(rejected, f"{out}/quarantine")
 
 
 def _validated_page_posts(parsed: DataFrame) -> DataFrame:
@@ -114,27 +116,21 @@ def crawl_own_text_posts(spark: SparkSession, data_dir: str, out_dir: str | None
 def sync_recrawled_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every forum post once, in its newest stored version, with when it was first and last seen.
 
-    ``<out>/post_versions`` holds the state: each run merges its pages into the newest
-    generation and writes the next one, so a failed run leaves the state as it was.
-    Invalid posts go to ``<out>/quarantine`` with the names of their failing fields.
+    ``<out>/post_versions`` holds the state in buckets by post; each run rewrites only those
+    that its pages touch. Invalid posts go to ``<out>/quarantine`` with the names of their
+    failing fields.
     """
     out = out_dir or job_dir(spark, "sync_recrawled_posts")
-    store = f"{out}/post_versions"
     pages = read_table(spark, data_dir, "thread_pages")
     sightings = extract.extract_sightings(extract.parse_pages(pages, ["page_id", "url", "fetched_at"]))
     flagged = clean.validate_posts(sightings.withColumn("content", frag.clean("fragments")).drop("fragments"))
     valid, rejected = clean.split_valid(flagged.transform(materialize))
-    rejected.write.mode("append").parquet(f"{out}/quarantine")
-    versions, generation = recrawl.post_versions(valid), 0
-    if path_exists(spark, store):
-        stored = spark.read.parquet(store)
-        last = stored.agg(F.max("generation")).first()[0]
-        if last is not None:
-            generation = last + 1
-            versions = recrawl.merge_versions(stored.where(F.col("generation") == last).drop("generation"), versions)
-    versions = versions.transform(materialize)
-    versions.withColumn("generation", F.lit(generation)).write.mode("append").partitionBy("generation").parquet(store)
-    return recrawl.newest_posts(versions)
+    write_posts(rejected, f"{out}/quarantine")
+    versions = recrawl.post_versions(valid).transform(materialize)
+    table = BucketTable(spark, f"{out}/post_versions", ["post"])
+    table.update(versions, recrawl.merge_versions)
+    stored = table.read()
+    return recrawl.newest_posts(versions if stored is None else stored)
 
 
 def latest_page_fetches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators import circles
 from threadlens.operators import graph as g
 from threadlens.sources.storage import job_dir, materialize
 from threadlens.sources.tables import scan_posts, table_path
@@ -72,6 +73,11 @@ def author_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.author_influence(g.author_graph(_posts(spark, data_dir), with_stars=False))
 
 
+def author_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author with its close circle, which splits the giant community into groups."""
+    return circles.author_circles(g.author_graph(_posts(spark, data_dir), with_stars=False))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = g.author_graph(_posts(spark, data_dir))
     components = g.connected_components(graph).transform(materialize)

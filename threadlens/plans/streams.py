@@ -17,9 +17,10 @@ from threadlens.functions import fragments
 from threadlens.operators import extract
 from threadlens.operators.graph import distinct_estimate
 from threadlens.plans import feed as batch_feed
+from threadlens.sources.buckets import BucketTable
 from threadlens.sources.storage import job_dir
 from threadlens.sources.tables import scan_posts, table_path
-from threadlens.streaming import feed, monitors, snapshots, windows
+from threadlens.streaming import feed, frequent, monitors, snapshots, windows
 
 
 def _stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
@@ -77,6 +78,28 @@ def window_snapshot_sink(spark: SparkSession, data_dir: str, out_dir: str | None
     return windows.flatten_window(newest).select("window_start", "window_end", "author", "count")
 
 
+def author_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """When each author was active, kept up to date by a stream: late messages may join two sessions."""
+    out = out_dir or job_dir(spark, "author_sessions_stream")
+    decoded = _stream(spark, data_dir).select("timestamp", "author")
+    monitors.session_sink(decoded, f"{out}/sessions", f"{out}/_checkpoint", monitors.DRAIN_TRIGGER).awaitTermination()
+    stored = BucketTable(spark, f"{out}/sessions", ["author"]).read()
+    if stored is None:  # no message has an author
+        return windows.sessions(batch_feed.decode_messages(spark, data_dir).select("timestamp", "author"))
+    return stored.select("author", "session_start", "session_end", "messages")
+
+
+def frequent_words(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, share: float = 0.001, error: float = 0.0001,
+) -> DataFrame:
+    """The most used words of the whole feed, from a summary whose size doesn't grow with the vocabulary."""
+    out = out_dir or job_dir(spark, "frequent_words")
+    words = windows.stream_words(_stream(spark, data_dir)).select("word")
+    monitors.frequent_words_sink(
+        words, f"{out}/summary", f"{out}/_checkpoint", monitors.DRAIN_TRIGGER, error).awaitTermination()
+    return frequent.frequent_words(monitors.latest_snapshot(spark, f"{out}/summary"), share, error)
+
+
 def crawl_to_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A leaderboard chart of every window, from stored pages through the feed and the count store.
 
@@ -199,3 +222,5 @@ SELECT window_start, window_end, author, count(*) AS count FROM w GROUP BY ALL
 """
 
 DEDUPLICATED_AUTHOR_COUNTS_STREAM_SQL = DEDUPLICATED_AUTHOR_COUNTS_SQL
+
+AUTHOR_SESSIONS_STREAM_SQL = batch_feed.AUTHOR_SESSIONS_SQL

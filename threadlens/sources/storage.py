@@ -54,6 +54,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def store_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder of the job ``name`` and read it back.
+
+    This cuts lineage like ``materialize``. The planner also knows the size of the files, so it
+    broadcasts what is small and shuffles the rest.
+    """
+    path = job_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists in the file system that it names."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

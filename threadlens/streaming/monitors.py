@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from threadlens.streaming import windows
+from threadlens.sources.buckets import BucketTable
+from threadlens.sources.storage import materialize, path_exists
+from threadlens.streaming import frequent, windows
 
 LIVE_TRIGGER = {"processingTime": "1 minute"}
 DRAIN_TRIGGER = {"availableNow": True}
@@ -175,3 +177,48 @@ def kept_messages(spark, store: str) -> DataFrame:
     newest = firsts.groupBy("value").agg(F.max_by("first", "epoch_id").alias("first"))
     kept = newest.select("first.timestamp", "first.author")
     return kept.unionByName(spark.read.parquet(f"{store}/null_payloads").select("timestamp", "author"))
+
+
+def session_sink(
+    decoded: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, gap_minutes: int = 30,
+    buckets: int = 64, name: str = "author_sessions",
+) -> StreamingQuery:
+    """Keep every author's sessions up to date in a bucketed table.
+
+    A late message extends a stored session, starts one, or joins two. Each micro-batch is
+    combined per author first and then rewrites only the buckets of its authors; the epoch
+    numbers the update, so a repeated one is not counted twice.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        parts = windows.session_parts(batch, gap_minutes=gap_minutes).transform(materialize)
+        BucketTable(batch.sparkSession, path, ["author"], buckets).update(
+            parts, lambda stored, new: windows.join_sessions(stored.unionByName(new), gap_minutes=gap_minutes), epoch_id)
+
+    writer = decoded.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
+def frequent_words_sink(
+    words: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, error: float = 0.0001,
+    name: str = "frequent_words",
+) -> StreamingQuery:
+    """Keep a summary of the most used words since the stream began, of bounded size.
+
+    Each epoch merges its words into the newest summary before it and stores the result in
+    its own partition, which a repeated epoch replaces.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark, earlier = batch.sparkSession, None
+        if path_exists(spark, path):
+            stored = spark.read.parquet(path).where(F.col("epoch_id") < epoch_id)
+            newest = stored.agg(F.max("epoch_id")).first()[0]
+            if newest is not None:
+                earlier = stored.where(F.col("epoch_id") == newest).drop("epoch_id").transform(materialize)
+        summary = frequent.merge_words(earlier, batch, error)
+        summary.withColumn("epoch_id", F.lit(epoch_id).cast("bigint")).coalesce(1).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy("epoch_id").parquet(path)
+
+    writer = words.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()

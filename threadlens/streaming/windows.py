@@ -93,24 +93,39 @@ def top_per_window(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
     return flatten_window(ranked).select("rank", "window_start", "window_end", key, "count")
 
 
-def sessions(posts: DataFrame, key: str = "author", gap_minutes: int = 30, time_col: str = "timestamp") -> DataFrame:
-    """(key, session_start, session_end, messages) of every session; rows with a null key are left out.
+def session_parts(posts: DataFrame, key: str = "author", gap_minutes: int = 30, time_col: str = "timestamp") -> DataFrame:
+    """(key, session_start, session_end, messages) of messages that belong together without looking at others.
 
-    A message more than the gap after its predecessor starts a new session. Messages in
-    one clock span as long as the gap always belong together, so they are combined
-    before the shuffle and even the busiest key orders only one row per span.
+    Messages in one clock span as long as the gap always do, so they are combined before
+    any row is shuffled and even the busiest key has few parts. Rows with a null key are left out.
     """
     gap = gap_minutes * 60_000_000
     at = F.unix_micros(time_col)
-    spans = (
+    return (
         posts.where(F.col(key).isNotNull())
         .groupBy(key, (at - F.pmod(at, F.lit(gap))).alias("span"))
-        .agg(F.min(time_col).alias("first"), F.max(time_col).alias("last"), F.count(F.lit(1)).alias("n"))
+        .agg(F.min(time_col).alias("session_start"), F.max(time_col).alias("session_end"),
+             F.count(F.lit(1)).alias("messages"))
+        .drop("span")
     )
-    order = Window.partitionBy(key).orderBy("span")
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
-    numbered = spans.withColumn("new", F.when(pause > gap, 1).otherwise(0)).withColumn(
-        "session", F.sum("new").over(order))
+
+
+def join_sessions(parts: DataFrame, key: str = "author", gap_minutes: int = 30) -> DataFrame:
+    """Sessions out of parts in any order: parts no further apart than the gap become one."""
+    gap = gap_minutes * 60_000_000
+    order = Window.partitionBy(key).orderBy("session_start", "session_end")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("session_start") - F.unix_micros(F.max("session_end").over(before))
+    numbered = parts.withColumn("new", F.when(pause > gap, 1).otherwise(0)).withColumn(
+        "session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
     return numbered.groupBy(key, "session").agg(
-        F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("n").alias("messages")
-    ).drop("session")
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("messages").alias("messages")).drop("session")
+
+
+def sessions(posts: DataFrame, key: str = "author", gap_minutes: int = 30, time_col: str = "timestamp") -> DataFrame:
+    """(key, session_start, session_end, messages) of every session; rows with a null key are left out.
+
+    A message more than the gap after its predecessor starts a new session.
+    """
+    return join_sessions(session_parts(posts, key, gap_minutes, time_col), key, gap_minutes)
