@@ -52,13 +52,24 @@ def test_contractions_whole_words_one_pass(spark):
     assert got == ["but you cannot", "i am in, you will see u", "it’s u2 _u", None]
 
 
-def test_overlong_word_lists_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(lexicon, "MAX_WORDS", 2)
-    words = spark.createDataFrame([("a",), ("b",), (None,)], "word string")
-    posts = spark.createDataFrame([("t", "x", "a c")], "topic string, author string, content string")
-    assert tx.remove_stopwords(posts, words).first().content == "c"
-    with pytest.raises(ValueError):
-        tx.remove_stopwords(posts, words.union(words))
+def test_long_word_lists_are_joined_with_the_same_result(spark, monkeypatch):
+    posts = spark.createDataFrame(
+        [("t", "x", "a c  b, a"), ("t", "x", None), ("t", "x", ""), ("t", "x", "i'm a u2 u"), ("t", "x", "a c  b, a")],
+        "topic string, author string, content string")
+    words = spark.createDataFrame([("a",), ("b",), (None,), ("a",)], "word string")
+    terms = spark.createDataFrame([("u", "you"), ("i'm", "i am"), ("b", None), ("a", "u")], "term string, expansion string")
+    fixes = spark.createDataFrame([("a", "x"), ("u", "v")], "token string, replacement string")
+
+    def results():
+        tokens = F.split("content", " ", -1)
+        return [sorted((r.content for r in df.collect()), key=str) for df in (
+            tx.remove_stopwords(posts, words), tx.expand_contractions(posts, terms),
+            lexicon.replace_tokens(posts, "content", tokens, fixes, " "))]
+
+    short = results()
+    monkeypatch.setattr(lexicon, "MAX_WORDS", 1)
+    assert results() == short
+    assert short[0] == sorted(["", None, "c b,", "c b,", "i'm u2 u"], key=str)
 
 
 def test_ranks_over_all_words_match_ranks_of_the_first_k(spark):
@@ -117,7 +128,8 @@ def test_threads_get_the_theme_of_their_words(spark):
     rows = [(f"{name} {i}", " ".join(random.Random(i * 31 + j).choices(words.split(), k=12)))
             for name, words in subjects.items() for i in range(10) for j in range(6)]
     found = themes.thread_themes(spark.createDataFrame([*rows, ("none", "")], "topic string, content string"), themes=2)
-    first = {r.topic: r.theme for r in found.where("rank = 1").collect()}
+    assert [tuple(r) for r in found.where("topic = 'none'").collect()] == [("none", 1, None, None, None)]
+    first = {r.topic: r.theme for r in found.where("rank = 1 and theme is not null").collect()}
     assert len(first) == 20 and len({(t.split()[0], theme) for t, theme in first.items()}) == 2
     assert set(first.values()) == {0, 1}
     assert themes.thread_themes(spark.createDataFrame([], "topic string, content string")).isEmpty()

@@ -100,20 +100,25 @@ WORD_RUN = r"[\p{L}\p{N}_']+"
 WORD_OR_GAP = r"[\p{L}\p{N}_']+|[^\p{L}\p{N}_']+"
 
 
-def replace_words(c: Column | str, words: dict[str, str]) -> Column:
-    """Replace every whole word that is a key of ``words`` in one pass.
-
-    The text is cut into alternating word and non-word runs, each word is looked up,
-    and the pieces are joined back, so replacements are never replaced again.
-    """
+def look_up(tokens: Column, words: dict[str, str]) -> Column:
+    """``tokens`` with every one that is a key of ``words`` replaced by its value."""
     if not words:
-        return _col(c)
+        return tokens
     keys = list(words)
     mapping = F.map_from_arrays(F.array(*map(F.lit, keys)), F.array(*map(F.lit, words.values())))
-    pieces = F.regexp_extract_all(_col(c), F.lit(f"({WORD_OR_GAP})"), 1)
     # IN is a hash lookup, while a map is searched entry by entry: only known words reach it.
-    replaced = F.transform(
-        pieces, lambda p: F.when(p.isin(keys), F.coalesce(F.try_element_at(mapping, p), p)).otherwise(p))
+    return F.transform(
+        tokens, lambda p: F.when(p.isin(keys), F.coalesce(F.try_element_at(mapping, p), p)).otherwise(p))
+
+
+def word_pieces(c: Column | str) -> Column:
+    """The text cut into alternating word and non-word runs, which joined give the text again."""
+    return F.regexp_extract_all(_col(c), F.lit(f"({WORD_OR_GAP})"), 1)
+
+
+def replace_words(c: Column | str, words: dict[str, str]) -> Column:
+    """Replace every whole word that is a key of ``words`` in one pass, so replacements are never replaced again."""
+    if not words:
+        return _col(c)
     return F.when(_col(c).isNull(), F.lit(None).cast("string")).otherwise(
-        F.array_join(replaced, "")
-    )
+        F.array_join(look_up(word_pieces(c), words), ""))

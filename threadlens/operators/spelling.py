@@ -20,6 +20,7 @@ from threadlens.sources.storage import materialize
 
 LOW = 0.985
 HIGH = 1.0
+SHORT_PLACES = 64
 
 
 def _positions(n: Column) -> Column:
@@ -38,6 +39,12 @@ def deletion_keys(word: Column) -> Column:
     return F.array_distinct(F.concat(F.array(word), once, twice))
 
 
+def _spread_keys(keys: Column, places: Column) -> Column:
+    """``keys`` with the empty one, which all words of up to two characters share, marked by each of ``places``."""
+    marked = F.transform(places, lambda i: F.concat(F.lit("\0"), i.cast("string")))
+    return F.concat(F.filter(keys, lambda k: k != ""), F.when(F.array_contains(keys, ""), marked).otherwise(F.array()))
+
+
 def corrections(tokens: DataFrame, lexicon: DataFrame, low: float = LOW, high: float = HIGH) -> DataFrame:
     """(token, replacement) for distinct unknown tokens whose best candidate dominates.
 
@@ -50,8 +57,11 @@ def corrections(tokens: DataFrame, lexicon: DataFrame, low: float = LOW, high: f
     vocab = tokens.select("token").distinct().join(
         known.select(F.col("word").alias("token")), "token", "left_anti"
     ).where(F.length("token") <= longest + 2)
-    token_keys = vocab.select("token", F.explode(deletion_keys(F.col("token"))).alias("key"))
-    word_keys = known.select("word", "freq", F.explode(deletion_keys(F.col("word"))).alias("key"))
+    # Each short token meets the short words in one of several places, so no task has them all.
+    place = F.array(F.pmod(F.xxhash64("token"), F.lit(SHORT_PLACES)))
+    token_keys = vocab.select("token", F.explode(_spread_keys(deletion_keys(F.col("token")), place)).alias("key"))
+    places = F.sequence(F.lit(0), F.lit(SHORT_PLACES - 1))
+    word_keys = known.select("word", "freq", F.explode(_spread_keys(deletion_keys(F.col("word")), places)).alias("key"))
     pairs = token_keys.join(word_keys, "key").select("token", "word", "freq").distinct()
     scored = pairs.withColumn("d", F.levenshtein("token", "word", 2)).where(F.col("d").between(1, 2))
     nearest = scored.groupBy("token").agg(F.min("d").alias("d"))

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from threadlens.functions import text as T
 from threadlens.operators.clean import drop_null_posts
-from threadlens.operators.lexicon import word_list
+from threadlens.operators.lexicon import join_tokens, word_list
 from threadlens.operators.numbering import number_rows
 from threadlens.sources.storage import materialize
 
@@ -55,15 +55,25 @@ def stop_words(stop_list: DataFrame, contractions: DataFrame) -> DataFrame:
 
 
 def expand_contractions(posts: DataFrame, contractions: DataFrame, column: str = "content") -> DataFrame:
-    """Replace whole words found in ``contractions`` (term -> expansion), in one pass."""
-    # Of repeated terms the first one counts.
-    words = dict(reversed(word_list(contractions, "term", "expansion")))
-    return posts.withColumn(column, T.replace_words(column, words))
+    """Replace whole words found in ``contractions`` (term -> expansion), in one pass.
+
+    Of a repeated term the alphabetically smallest expansion counts.
+    """
+    known = contractions.where(F.col("expansion").isNotNull()).groupBy(F.col("term").alias("token")).agg(
+        F.min("expansion").alias("replacement"))
+    words = word_list(known, "token", "replacement")
+    if words is None:
+        return join_tokens(posts, column, T.word_pieces(column), known, "")
+    return posts.withColumn(column, T.replace_words(column, dict(words)))
 
 
 def remove_stopwords(posts: DataFrame, stop: DataFrame, column: str = "content") -> DataFrame:
     """Split on white space, drop tokens equal to a stop word, rejoin with one space."""
-    words = [w for (w,) in word_list(stop, "word")]
+    listed = word_list(stop, "word")
+    if listed is None:
+        dropped = stop.select(F.col("word").alias("token"), F.lit(None).cast("string").alias("replacement")).distinct()
+        return join_tokens(posts, column, T.split_ws(column), dropped, " ")
+    words = [w for (w,) in listed]
     kept = F.filter(T.split_ws(column), lambda t: ~t.isin(words)) if words else T.split_ws(column)
     return posts.withColumn(column, F.array_join(kept, " "))
 

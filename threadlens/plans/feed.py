@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators.asof import asof_join
 from threadlens.operators.numbering import rank_rows
-from threadlens.sources.tables import spread, table_path
-from threadlens.streaming import feed, windows
+from threadlens.sources.tables import read_table, spread, table_path
+from threadlens.streaming import feed, snapshots, windows
 
 
 _MINUTE_US = 60_000_000
@@ -59,6 +60,14 @@ def author_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.sessions(_decoded(spark, data_dir).select("timestamp", "author"))
 
 
+def message_author_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message with its author's rank on the newest leaderboard at that moment that has the author."""
+    boards = snapshots.leaderboard_ranks(read_table(spark, data_dir, "window_snapshots"))
+    messages = _decoded(spark, data_dir).select("partition", "offset", "timestamp", "author")
+    ranked = asof_join(messages, boards, "author", "timestamp", "window_end")
+    return ranked.select("partition", "offset", "timestamp", "author", "newest.window_end", "newest.rank", "newest.count")
+
+
 def newcomers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose first message falls in each two-minute window sliding by one minute."""
     first = author_first_seen(spark, data_dir)
@@ -187,6 +196,12 @@ SELECT author, min("timestamp") AS first_seen
 FROM ({DECODED_MESSAGES_SQL}) d WHERE author IS NOT NULL GROUP BY author
 """
 
+NEWCOMERS_PER_WINDOW_SQL = f"""
+WITH f AS (SELECT to_timestamp(floor(epoch(first_seen) / 60) * 60) AS m FROM ({AUTHOR_FIRST_SEEN_SQL}) a),
+w AS (SELECT m - INTERVAL 1 MINUTE AS window_start FROM f UNION ALL SELECT m FROM f)
+SELECT window_start, window_start + INTERVAL 2 MINUTE AS window_end, count(*) AS newcomers FROM w GROUP BY ALL
+"""
+
 TOP_AUTHORS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY window_start DESC, count DESC, author ASC NULLS LAST) AS INTEGER) AS rank,
        window_start, window_end, author, count
@@ -233,3 +248,12 @@ SELECT * FROM (
         SELECT window_start, window_end, topic, count(*) AS count
         FROM w GROUP BY window_start, window_end, topic) c) WHERE rank <= 10
 """
+
+MESSAGE_AUTHOR_RANKS_SQL = f"""
+WITH c AS (
+  SELECT author, "window"."end" AS window_end, arg_max(count, (epoch_id, count)) AS count
+  FROM window_snapshots WHERE author IS NOT NULL AND "window"."end" IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, CAST(rank() OVER (PARTITION BY window_end ORDER BY count DESC) AS INTEGER) AS rank FROM c)
+SELECT m."partition", m."offset", m."timestamp", m.author, b.window_end, b.rank, b.count
+FROM ({DECODED_MESSAGES_SQL}) m ASOF LEFT JOIN b ON m.author = b.author AND m."timestamp" >= b.window_end
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadlens.operators import circles
+from threadlens.operators import circles, cores
 from threadlens.operators import graph as g
 from threadlens.sources.storage import job_dir, materialize
 from threadlens.sources.tables import scan_posts, table_path
@@ -78,6 +78,11 @@ def author_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return circles.author_circles(g.author_graph(_posts(spark, data_dir), with_stars=False))
 
 
+def author_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every author sits in the closely knit part of the graph."""
+    return cores.author_cores(g.author_graph(_posts(spark, data_dir), with_stars=False))
+
+
 def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = g.author_graph(_posts(spark, data_dir))
     components = g.connected_components(graph).transform(materialize)

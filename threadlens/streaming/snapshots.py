@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadlens.operators.numbering import rank_rows
@@ -94,3 +94,19 @@ def chart_history(snapshots: DataFrame) -> DataFrame:
         F.transform("rows", lambda r: r["author"]).alias("labels"),
         F.transform("rows", lambda r: r["count"]).alias("data"),
     )
+
+
+def leaderboard_ranks(snapshots: DataFrame) -> DataFrame:
+    """(author, window_end, rank, count) of every stored window's leaderboard, authors without a name left out.
+
+    An author's count is that of its newest epoch, and the greatest one of several. Equal
+    counts share a rank, which is 1 plus the number of authors with a greater count.
+    """
+    rows = snapshots.where(F.col("author").isNotNull() & F.col("window.end").isNotNull())
+    counts = rows.groupBy("author", F.col("window.end").alias("window_end")).agg(
+        F.max(F.struct("epoch_id", "count"))["count"].alias("count"))
+    # Authors are counted per count first, so no task orders all authors of a window.
+    above = Window.partitionBy("window_end").orderBy(F.col("count").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.groupBy("window_end", "count").agg(F.count(F.lit(1)).alias("n")).select(
+        "window_end", "count", (F.coalesce(F.sum("n").over(above), F.lit(0)) + 1).cast("int").alias("rank"))
+    return counts.join(places, ["window_end", "count"]).select("author", "window_end", "rank", "count")
