@@ -76,6 +76,38 @@ def test_passages_go_up_to_their_first_and_last_shared_word(spark):
     assert [r.text for r in rows] == [texts[0], f"{prose(6, 9)} {prose(7, 9)}"]
 
 
+def test_pasted_passages_match_a_plain_search(spark):
+    rng = random.Random(11)
+    pool = [prose(1000 + i, 150).split() for i in range(6)]
+    texts = []
+    for i in range(40):
+        words = prose(i, rng.randint(5, 80)).split()
+        for _ in range(rng.randrange(3)):
+            source, at = rng.choice(pool), rng.randrange(60)
+            place = rng.randrange(len(words) + 1)
+            words[place:place] = source[at:at + rng.randint(50, 90)]
+        texts.append(" ".join(words))
+    found = {r.doc_id: r.text.split() for r in passages.remove_repeats(docs(spark, texts)).collect()}
+
+    def runs(words, size):
+        return {tuple(words[i:i + size]) for i in range(len(words) - size + 1)}
+
+    for i, text in enumerate(texts):
+        words, before = text.split(), [t.split() for t in texts[:i]]
+        long, short = (set().union(*(runs(w, size) for w in before)) for size in (50, 12))
+        must, may = set(), set()
+        for size, known, marked in ((50, long, must), (12, short, may)):
+            for k in range(len(words) - size + 1):
+                run = tuple(words[k:k + size])
+                if run in known or run in runs(words[:k], size):
+                    marked.update(range(k, k + size))
+        # Words are practically unique in their surroundings, so counts tell which ones went.
+        kept = [w for k, w in enumerate(words) if k not in may]
+        rest = iter(found[i])
+        assert all(w in rest for w in kept)
+        assert len(found[i]) <= len(words) - len(must)
+
+
 def test_repeated_lines_go_whatever_their_length(spark):
     texts = [f"{prose(1, 20)}\nRead more, here.\n{prose(2, 20)}", f"{prose(3, 20)}\nRead more, here.\n{prose(4, 20)}",
              "Read more, here.", f"{prose(5, 9)} read more, here. {prose(6, 9)}"]

@@ -1,11 +1,10 @@
-"""Removal of passages that repeat within and across documents, by hashing runs of words.
-
-Three things count as repeated: a line that stood before, whatever its length; a run of
-``min_words`` words that stood before, wherever it starts and ends; and sentence parts that
-stood before, if enough of them follow each other. The document with the smallest id keeps
-its text, and the others lose theirs. Most runs occur once, so a first pass hashes about a
-quarter of all places, chosen by content, and only runs around places that repeat are
-hashed whole. Offsets of the removed parts refer to the original.
+"""Removal of passages that repeat within and across documents, by hashing lines and parts of text.
+
+Texts are cut into lines and, regardless of these, into parts of some nine words at places
+chosen by the words around them, so a passage is cut alike wherever it is pasted. The document
+with the smallest id keeps a line or part, and the others lose it. Where repeated parts end,
+the words beside them are compared with those in the document that keeps the passage, so it
+goes up to its first and last shared word. Offsets of the removed parts refer to the original.
 """
 
 from __future__ import annotations
@@ -16,18 +15,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
+from pyspark.sql.types import ArrayType, LongType
 
 from threadlens.llm.frames import free_name, store
 
-# Shorter sentence parts don't count towards the words of a repeated part.
-LONG_UNIT = 4
+# A part begins where a pair of words has the smallest digest among those up to so many places away.
+NEAR = 4
+# So many words beside the last repeated part are compared; a longer rest of a passage holds a part.
+REACH = 40
 REMOVED = pa.struct([("text", pa.string()),
                      ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
-SPACE, STOP, DENSE = 1, 2, 4
+SPACE, DENSE = 1, 2
 # Scripts written without spaces: every character is a word, and counts as half of one.
 DENSE_SCRIPTS = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3001, 0x30FF), (0x3400, 0x4DBF),
                  (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF01, 0xFF9F), (0x20000, 0x3FFFF))
@@ -35,24 +35,19 @@ KINDS = np.zeros(0x110000, np.uint8)
 for _first, _last in DENSE_SCRIPTS:
     KINDS[_first:_last + 1] = DENSE
 KINDS[[i for i in range(0x3001) if chr(i).isspace()]] = SPACE
-KINDS[[ord(c) for c in ".!?…。,;:,;:!?"]] |= STOP
 BASE = 0x9E3779B97F4A7C15
-UNIT, LINE, RUN, ANCHOR = range(4)
-# The filter that tells which anchors repeat has a bit for each value of an anchor's first
-# FILTER_BITS; a wrong hit only costs time. It is made in pieces, one for each value of the
-# first PIECE_BITS, from the 32 bits after them.
-FILTER_BITS, PIECE_BITS = 28, 10
+PART, LINE, RUN, PAIR, AFTER, BEFORE = range(6)
 
 
 class Words(NamedTuple):
-    """Places and digests of a text's words, and the first word of every line and sentence part."""
+    """Places and digests of a text's words, and the first word of every line and part."""
 
     starts: np.ndarray
     ends: np.ndarray
     digests: np.ndarray
     weights: np.ndarray
     lines: np.ndarray
-    units: np.ndarray
+    parts: np.ndarray
 
 
 @lru_cache(maxsize=40)
@@ -91,11 +86,21 @@ def read_words(text: str) -> Words:
     begins = np.zeros(len(starts) + 1, bool)
     begins[np.searchsorted(starts, np.flatnonzero(codes == 10))] = True
     begins[0] = True
-    lines = np.flatnonzero(begins[:-1])
-    begins[1:] |= (kinds[ends - 1] & STOP) > 0
+    digests = span_digests(codes.astype(np.uint64), starts, ends)
     return Words(
-        starts, ends, span_digests(codes.astype(np.uint64), starts, ends),
-        np.where(kinds[starts] & DENSE, 0.5, 1.0), lines, np.flatnonzero(begins[:-1]))
+        starts, ends, digests, np.where(kinds[starts] & DENSE, 0.5, 1.0), np.flatnonzero(begins[:-1]), _part_starts(digests))
+
+
+def _part_starts(digests: np.ndarray) -> np.ndarray:
+    """The first word of every part. Equal neighbours, as in one repeated word, all begin one."""
+    firsts = np.arange(max(len(digests) - 1, 0))
+    pairs = span_digests(digests, firsts, firsts + 2, PAIR)
+    least = pairs.copy()
+    for i in range(1, NEAR + 1):
+        np.minimum(least[i:], pairs[:-i], out=least[i:])
+        np.minimum(least[:-i], pairs[i:], out=least[:-i])
+    chosen = pairs == least
+    return np.flatnonzero(np.append(chosen, False) | (np.arange(len(digests)) == 0))
 
 
 def _parts(words: Words, firsts: np.ndarray, kind: int) -> np.ndarray:
@@ -107,20 +112,13 @@ def _runs(words: Words, size: int) -> np.ndarray:
     return span_digests(words.digests, firsts, firsts + size, RUN).view(np.int64)
 
 
-def _anchors(words: Words, size: int) -> np.ndarray:
-    """For each run of ``size`` words the smallest digest of the half as long runs in it.
-
-    Equal runs have equal anchors, and neighbouring runs mostly share theirs.
-    """
-    half = (size + 1) // 2
-    firsts = np.arange(max(len(words.starts) - half + 1, 0))
-    digests = span_digests(words.digests, firsts, firsts + half, ANCHOR)
-    count = max(len(words.starts) - size + 1, 0)
-    least = digests[:count].copy()
-    for i in range(1, size - half + 1):
-        np.minimum(least, digests[i:i + count], out=least)
-    # Smallest digests crowd at one end; this spreads them again.
-    return least * np.uint64(BASE)
+def _beside(words: Words, first: int, last: int, after: bool) -> np.ndarray:
+    """Digests of words ``first`` to ``last`` with one, two, ... up to ``REACH`` words after or before them."""
+    if after:
+        ends = np.arange(last + 1, min(last + REACH, len(words.starts)) + 1)
+        return span_digests(words.digests, np.full(len(ends), first), ends, AFTER).view(np.int64)
+    starts = np.arange(first - 1, max(first - REACH, 0) - 1, -1)
+    return span_digests(words.digests, starts, np.full(len(starts), last), BEFORE).view(np.int64)
 
 
 def _again(digests: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,36 +132,42 @@ def _stretches(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8))).reshape(-1, 2)
 
 
+def _length(mask: np.ndarray) -> int:
+    """How many values are true before the first false one."""
+    return int(np.argmin(np.append(mask, False)))
+
+
 def remove_repeated(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[str, list[tuple[int, int]]]:
-    """The text without its repeated parts, and their (start, end) offsets.
+    """The text without its repeated passages, and their (start, end) offsets.
 
-    A line, sentence part or run of words is repeated when its digest is in ``elsewhere``
-    or came before in the same text. Lines go whatever their length. Neighbouring words of
-    repeated runs and sentence parts go if there are ``min_words`` of them, not counting
-    those in sentence parts of fewer than ``LONG_UNIT`` words outside repeated runs.
+    A line or part is repeated when its digest is in ``elsewhere``, and then so are the words
+    beside it whose digests with it are there, too. Lines and runs of ``min_words`` words also
+    repeat when they came before in the same text. Lines go whatever their length, other
+    neighbouring repeated words if there are ``min_words`` of them.
     """
     words = read_words(text)
     n = len(words.starts)
     if not n:
         return text, []
+    known, first = _again(_parts(words, words.lines, LINE), elsewhere)
+    gone = np.repeat(known | (first < np.arange(len(known))), np.diff(words.lines, append=n))
 
-    def repeated(firsts: np.ndarray, kind: int) -> np.ndarray:
-        known, first = _again(_parts(words, firsts, kind), elsewhere)
-        return known | (first < np.arange(len(firsts)))
-
-    line = np.repeat(repeated(words.lines, LINE), np.diff(words.lines, append=n))
-    sizes = np.diff(words.units, append=n)
-    unit = np.repeat(repeated(words.units, UNIT), sizes)
-    known, first = _again(_runs(words, min_words), elsewhere)
-    places = np.arange(len(known))
+    _, first = _again(_runs(words, min_words), elsewhere[:0])
+    places = np.arange(len(first))
+    hit = first < places
     # A run that overlaps its own first copy leaves that copy whole.
-    begin = np.where(known, places, np.maximum(places, first + min_words))
-    hit = known | (first < places)
+    begin = np.maximum(places, first + min_words)
     steps = np.bincount(begin[hit], minlength=n + 1) - np.bincount(places[hit] + min_words, minlength=n + 1)
-    run = np.cumsum(steps)[:n] > 0
-    counted = np.r_[0, np.cumsum(words.weights * (run | np.repeat(sizes >= LONG_UNIT, sizes)))]
-    gone = line
-    for a, b in _stretches(run | unit):
+    again = np.cumsum(steps)[:n] > 0
+
+    if len(elsewhere):
+        ends = np.append(words.parts[1:], n)
+        for a, b in _stretches(np.isin(_parts(words, words.parts, PART), elsewhere)).tolist():
+            after = np.isin(_beside(words, words.parts[b - 1], ends[b - 1], True), elsewhere)
+            before = np.isin(_beside(words, words.parts[a], ends[a], False), elsewhere)
+            again[words.parts[a] - _length(before):ends[b - 1] + _length(after)] = True
+    counted = np.r_[0, np.cumsum(words.weights)]
+    for a, b in _stretches(again):
         if counted[b] - counted[a] >= min_words:
             gone[a:b] = True
     begins = np.zeros(n + 1, bool)
@@ -179,67 +183,52 @@ def remove_repeated(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[s
     return "".join([*kept, text[at:]]), cuts
 
 
-def _packed_anchors(min_words: int):
-    """Arrow function from texts to (piece, anchors), with 4 bytes for each anchor of a document.
-
-    Anchors that several documents of a batch have are given twice.
-    """
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(i, rows) for i in range(0, batch.num_rows, rows))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.unique(_anchors(read_words(t.as_py()), min_words)) for t in batch.column(0)]
-            values, counts = np.unique(
-                np.concatenate([np.empty(0, np.uint64), *found]) >> np.uint64(32 - PIECE_BITS), return_counts=True)
-            values = np.repeat(values, np.minimum(counts, 2))
-            pieces = np.arange(1, 1 << PIECE_BITS, dtype=np.uint64)
-            parts = np.split(values.astype(np.uint32), np.searchsorted(values, pieces << np.uint64(32)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(range(len(parts)), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
-                ["piece", "anchors"])
 
-    return run
+def _hash_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (id, text) to (id, parts, lines): digests of all parts in their order, and of all lines."""
+    for part in _slices(batches):
+        found = [read_words(t.as_py()) for t in part.column(1)]
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), pa.array([_parts(w, w.parts, PART) for w in found], pa.list_(pa.int64())),
+             pa.array([_parts(w, w.lines, LINE) for w in found], pa.list_(pa.int64()))], ["id", "parts", "lines"])
 
 
-@F.arrow_udf(BinaryType())
-def _repeated_bits(anchors: pa.Array) -> pa.Array:
+@F.arrow_udf(ArrayType(LongType()))
+def _outermost(parts: pa.Array, digests: pa.Array) -> pa.Array:
+    """The first and last part of every stretch of ``parts`` that are all in ``digests``."""
     out = []
-    for lists in anchors:
-        values = np.sort(np.frombuffer(b"".join(lists.as_py()), np.uint32))
-        bits = np.zeros(1 << FILTER_BITS - PIECE_BITS, bool)
-        bits[values[1:][values[1:] == values[:-1]] >> np.uint32(32 - FILTER_BITS + PIECE_BITS)] = True
-        out.append(np.packbits(bits, bitorder="little").tobytes())
-    return pa.array(out, pa.binary())
+    for own, known in zip(parts, digests):
+        values = own.values.to_numpy()
+        ends = _stretches(np.isin(values, known.values.to_numpy())) - [0, 1]
+        out.append(np.unique(values[ends.ravel()]))
+    return pa.array(out, pa.list_(pa.int64()))
 
 
-def _repeated_anchors(texts: DataFrame, min_words: int) -> np.ndarray:
-    """Bytes of a filter with a bit for each anchor that several documents have: 32 MB for any input."""
-    packed = texts.mapInArrow(_packed_anchors(min_words), "piece int, anchors binary")
-    found = packed.groupBy("piece").agg(F.collect_list("anchors").alias("anchors")).select(
-        "piece", _repeated_bits("anchors").alias("bits")).collect()
-    out = np.zeros((1 << PIECE_BITS, 1 << FILTER_BITS - PIECE_BITS - 3), np.uint8)
-    for row in found:
-        out[row["piece"]] = np.frombuffer(row["bits"], np.uint8)
-    return out.ravel()
-
-
-def _digests(min_words: int, shared: Broadcast):
-    """Arrow function from (id, text) to (id, digests) of lines, sentence parts and runs that may repeat."""
-
-    def digests(text: str) -> np.ndarray:
-        words = read_words(text)
-        place = _anchors(words, min_words) >> np.uint64(64 - FILTER_BITS)
-        bits = shared.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1
-        return np.unique(np.concatenate([
-            _parts(words, words.lines, LINE), _parts(words, words.units, UNIT), _runs(words, min_words)[bits > 0]]))
+def _hash_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (id, text, digests) to (id, digests) of the named parts with the words beside them."""
+    for part in _slices(batches):
+        out = []
+        for text, named in zip(part.column(1), part.column(2)):
+            words = read_words(text.as_py())
+            ends = np.append(words.parts[1:], len(words.starts))
+            at = np.flatnonzero(np.isin(_parts(words, words.parts, PART), named.values.to_numpy()))
+            out.append(np.unique(np.concatenate([np.empty(0, np.int64), *(
+                _beside(words, words.parts[i], ends[i], after) for i in at for after in (True, False))])))
+        yield pa.RecordBatch.from_arrays([part.column(0), pa.array(out, pa.list_(pa.int64()))], ["id", "digests"])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in (batch.slice(i, 1024) for i in range(0, batch.num_rows, 1024)):
-                found = [digests(t.as_py()) for t in part.column(1)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "digests"])
 
-    return run
+def _earlier(each: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+    """Of (id, digest): (digest, first) of all that several ids have, and (id, digests) that smaller ids have, too."""
+    # Counts combine before the shuffle, so a line that a third of the documents share is cheap.
+    repeated = store(
+        each.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+        .where("first < last").select("digest", "first"), f"{name}-repeats")
+    lost = each.join(repeated, "digest").where("id > first").groupBy("id").agg(F.collect_set("digest").alias("digests"))
+    return repeated, store(lost, f"{name}-lost")
 
 
 def remove_repeats(
@@ -256,16 +245,16 @@ def remove_repeats(
     docs = docs.drop(removed_col)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     rows = rows.where("id is not null and text is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(rows.select("text"), min_words))
-    hashed = store(rows.mapInArrow(_digests(min_words, shared), "id long, digests array<long>"), "passage-digests")
-    each = hashed.select("id", F.explode("digests").alias("digest"))
-    # Counts combine before the shuffle, so a line that a third of the documents share is cheap.
-    repeated = store(
-        each.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-        .where("first < last").select("digest", "first"), "passage-repeats")
-    lost = store(
-        each.join(repeated, "digest").where("id > first")
-        .groupBy("id").agg(F.collect_set("digest").alias("digests")), "passage-lost")
+    hashed = store(rows.mapInArrow(_hash_parts, "id long, parts array<long>, lines array<long>"), "passage-digests")
+    repeated, lost = _earlier(
+        hashed.select("id", F.explode(F.array_distinct(F.concat("parts", "lines"))).alias("digest")), "passages")
+    # Where repeated parts end, both documents hash the words beside them.
+    ends = store(hashed.join(lost, "id").select("id", F.explode(_outermost("parts", "digests")).alias("digest")), "passage-ends")
+    asked = ends.select("digest").distinct().join(repeated, "digest").select(F.col("first").alias("id"), "digest")
+    named = ends.unionByName(asked).groupBy("id").agg(F.collect_set("digest").alias("digests"))
+    beside = store(rows.join(named, "id").mapInArrow(_hash_beside, "id long, digests array<long>"), "passage-sides")
+    _, more = _earlier(beside.select("id", F.explode("digests").alias("digest")), "sides")
+    lost = lost.unionByName(more).groupBy("id").agg(F.flatten(F.collect_list("digests")).alias("digests"))
 
     @F.arrow_udf("struct<text:string,removed:array<struct<start:int,end:int>>>")
     def cut(texts: pa.Array, digests: pa.Array) -> pa.Array:
