@@ -23,8 +23,8 @@ from threadlens.llm.frames import free_name, store
 
 # A part begins where a pair of words has the smallest digest among those up to so many places away.
 NEAR = 4
-# So many words beside the last repeated part are compared; a longer rest of a passage holds a part.
-REACH = 40
+# Two neighbouring parts must repeat. Single ones are mostly common phrases.
+LEAST_PARTS = 2
 REMOVED = pa.struct([("text", pa.string()),
                      ("removed", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
 SPACE, DENSE = 1, 2
@@ -112,13 +112,31 @@ def _runs(words: Words, size: int) -> np.ndarray:
     return span_digests(words.digests, firsts, firsts + size, RUN).view(np.int64)
 
 
-def _beside(words: Words, first: int, last: int, after: bool) -> np.ndarray:
-    """Digests of words ``first`` to ``last`` with one, two, ... up to ``REACH`` words after or before them."""
+def part_digests(words: Words) -> np.ndarray:
+    """Digests of all parts, as even numbers."""
+    return _parts(words, words.parts, PART) & -2
+
+
+def _beside(words: Words, part: int, after: bool) -> np.ndarray:
+    """Digests of a part with one, two, ... words after or before it.
+
+    The next part limits them: with so many more shared words, it would be shared as a whole.
+    """
+    bounds = np.append(words.parts, len(words.starts))
+    first, last = bounds[part], bounds[part + 1]
     if after:
-        ends = np.arange(last + 1, min(last + REACH, len(words.starts)) + 1)
-        return span_digests(words.digests, np.full(len(ends), first), ends, AFTER).view(np.int64)
-    starts = np.arange(first - 1, max(first - REACH, 0) - 1, -1)
-    return span_digests(words.digests, starts, np.full(len(starts), last), BEFORE).view(np.int64)
+        near = words.digests[first:bounds[min(part + 2, len(words.parts))] + NEAR + 2]
+        ends = np.arange(last - first + 1, len(near) + 1)
+        return span_digests(near, np.zeros_like(ends), ends, AFTER).view(np.int64)
+    near = words.digests[max(bounds[max(part - 1, 0)] - NEAR - 2, 0):last]
+    starts = np.arange(len(near) - (last - first) - 1, -1, -1)
+    return span_digests(near, starts, np.full_like(starts, len(near)), BEFORE).view(np.int64)
+
+
+def _repeated_parts(digests: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
+    """(first, end) of every stretch of at least ``LEAST_PARTS`` parts that are in ``elsewhere``."""
+    found = _stretches(np.isin(digests, elsewhere))
+    return found[found[:, 1] - found[:, 0] >= LEAST_PARTS]
 
 
 def _again(digests: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -140,8 +158,8 @@ def _length(mask: np.ndarray) -> int:
 def remove_repeated(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[str, list[tuple[int, int]]]:
     """The text without its repeated passages, and their (start, end) offsets.
 
-    A line or part is repeated when its digest is in ``elsewhere``, and then so are the words
-    beside it whose digests with it are there, too. Lines and runs of ``min_words`` words also
+    A line is repeated when its digest is in ``elsewhere``. So are neighbouring parts, and then the
+    words beside them whose digests with the nearest part are there, too. Lines and runs of ``min_words`` words also
     repeat when they came before in the same text. Lines go whatever their length, other
     neighbouring repeated words if there are ``min_words`` of them.
     """
@@ -161,11 +179,10 @@ def remove_repeated(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[s
     again = np.cumsum(steps)[:n] > 0
 
     if len(elsewhere):
-        ends = np.append(words.parts[1:], n)
-        for a, b in _stretches(np.isin(_parts(words, words.parts, PART), elsewhere)).tolist():
-            after = np.isin(_beside(words, words.parts[b - 1], ends[b - 1], True), elsewhere)
-            before = np.isin(_beside(words, words.parts[a], ends[a], False), elsewhere)
-            again[words.parts[a] - _length(before):ends[b - 1] + _length(after)] = True
+        bounds = np.append(words.parts, n)
+        for a, b in _repeated_parts(part_digests(words), elsewhere).tolist():
+            after, before = (np.isin(_beside(words, i, side), elsewhere) for i, side in ((b - 1, True), (a, False)))
+            again[bounds[a] - _length(before):bounds[b] + _length(after)] = True
     counted = np.r_[0, np.cumsum(words.weights)]
     for a, b in _stretches(again):
         if counted[b] - counted[a] >= min_words:
@@ -193,31 +210,30 @@ def _hash_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _slices(batches):
         found = [read_words(t.as_py()) for t in part.column(1)]
         yield pa.RecordBatch.from_arrays(
-            [part.column(0), pa.array([_parts(w, w.parts, PART) for w in found], pa.list_(pa.int64())),
+            [part.column(0), pa.array([part_digests(w) for w in found], pa.list_(pa.int64())),
              pa.array([_parts(w, w.lines, LINE) for w in found], pa.list_(pa.int64()))], ["id", "parts", "lines"])
 
 
 @F.arrow_udf(ArrayType(LongType()))
 def _outermost(parts: pa.Array, digests: pa.Array) -> pa.Array:
-    """The first and last part of every stretch of ``parts`` that are all in ``digests``."""
+    """The first part of every repeated stretch, and the last one plus 1, which tells them apart."""
     out = []
     for own, known in zip(parts, digests):
         values = own.values.to_numpy()
-        ends = _stretches(np.isin(values, known.values.to_numpy())) - [0, 1]
-        out.append(np.unique(values[ends.ravel()]))
+        found = _repeated_parts(values, known.values.to_numpy())
+        out.append(np.unique(np.concatenate([values[found[:, 0]], values[found[:, 1] - 1] + 1])))
     return pa.array(out, pa.list_(pa.int64()))
 
 
 def _hash_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From (id, text, digests) to (id, digests) of the named parts with the words beside them."""
+    """From (id, text, digests) to (id, digests) of the named parts with the words on their named side."""
     for part in _slices(batches):
         out = []
         for text, named in zip(part.column(1), part.column(2)):
-            words = read_words(text.as_py())
-            ends = np.append(words.parts[1:], len(words.starts))
-            at = np.flatnonzero(np.isin(_parts(words, words.parts, PART), named.values.to_numpy()))
+            words, wanted = read_words(text.as_py()), named.values.to_numpy()
+            own = part_digests(words)
             out.append(np.unique(np.concatenate([np.empty(0, np.int64), *(
-                _beside(words, words.parts[i], ends[i], after) for i in at for after in (True, False))])))
+                _beside(words, i, after) for after in (True, False) for i in np.flatnonzero(np.isin(own + after, wanted)))])))
         yield pa.RecordBatch.from_arrays([part.column(0), pa.array(out, pa.list_(pa.int64()))], ["id", "digests"])
 
 
@@ -249,9 +265,10 @@ def remove_repeats(
     repeated, lost = _earlier(
         hashed.select("id", F.explode(F.array_distinct(F.concat("parts", "lines"))).alias("digest")), "passages")
     # Where repeated parts end, both documents hash the words beside them.
-    ends = store(hashed.join(lost, "id").select("id", F.explode(_outermost("parts", "digests")).alias("digest")), "passage-ends")
-    asked = ends.select("digest").distinct().join(repeated, "digest").select(F.col("first").alias("id"), "digest")
-    named = ends.unionByName(asked).groupBy("id").agg(F.collect_set("digest").alias("digests"))
+    ends = store(hashed.join(lost, "id").select("id", F.explode(_outermost("parts", "digests")).alias("side")), "passage-ends")
+    asked = ends.select("side", F.col("side").bitwiseAND(-2).alias("digest")).distinct().join(repeated, "digest").select(
+        F.col("first").alias("id"), "side")
+    named = ends.unionByName(asked).groupBy("id").agg(F.collect_set("side").alias("digests"))
     beside = store(rows.join(named, "id").mapInArrow(_hash_beside, "id long, digests array<long>"), "passage-sides")
     _, more = _earlier(beside.select("id", F.explode("digests").alias("digest")), "sides")
     lost = lost.unionByName(more).groupBy("id").agg(F.flatten(F.collect_list("digests")).alias("digests"))
