@@ -134,20 +134,35 @@ def _beside(words: Words, part: int, after: bool) -> np.ndarray:
 
 
 def _repeated_parts(digests: np.ndarray, elsewhere: np.ndarray) -> np.ndarray:
-    """(first, end) of every stretch of at least ``LEAST_PARTS`` parts that are in ``elsewhere``."""
-    found = _stretches(np.isin(digests, elsewhere))
+    """(first, end) of every stretch of at least ``LEAST_PARTS`` parts that are in the sorted ``elsewhere``."""
+    found = _stretches(_in(digests, elsewhere))
     return found[found[:, 1] - found[:, 0] >= LEAST_PARTS]
 
 
-def _again(digests: np.ndarray, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each digest is in ``elsewhere``, and the place where it first stands."""
-    _, first, which = np.unique(digests, return_index=True, return_inverse=True)
-    return np.isin(digests, elsewhere) if len(elsewhere) else np.zeros(len(digests), bool), first[which]
+def _in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is in ``known``, which must be sorted."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(known.searchsorted(values), len(known) - 1)] == values
+
+
+def _first_places(digests: np.ndarray) -> np.ndarray:
+    """For each digest the place where it first stands."""
+    order = digests.argsort(kind="stable")
+    ordered, first = digests[order], np.arange(len(digests))
+    same = np.flatnonzero(ordered[1:] == ordered[:-1]) + 1
+    if len(same):
+        at = np.arange(len(digests))
+        at[same] = 0
+        first[order] = order[np.maximum.accumulate(at)]
+    return first
 
 
 def _stretches(mask: np.ndarray) -> np.ndarray:
     """(first, end) of every stretch of true values."""
-    return np.flatnonzero(np.diff(np.r_[False, mask, False].astype(np.int8))).reshape(-1, 2)
+    edged = np.zeros(len(mask) + 2, bool)
+    edged[1:-1] = mask
+    return np.flatnonzero(edged[1:] != edged[:-1]).reshape(-1, 2)
 
 
 def _length(mask: np.ndarray) -> int:
@@ -167,24 +182,27 @@ def remove_repeated(text: str, elsewhere: np.ndarray, min_words: int) -> tuple[s
     n = len(words.starts)
     if not n:
         return text, []
-    known, first = _again(_parts(words, words.lines, LINE), elsewhere)
-    gone = np.repeat(known | (first < np.arange(len(known))), np.diff(words.lines, append=n))
+    elsewhere, lines = np.sort(elsewhere), _parts(words, words.lines, LINE)
+    repeated = _in(lines, elsewhere) | (_first_places(lines) < np.arange(len(lines)))
+    gone = np.repeat(repeated, np.append(words.lines[1:], n) - words.lines)
 
-    _, first = _again(_runs(words, min_words), elsewhere[:0])
+    first = _first_places(_runs(words, min_words))
     places = np.arange(len(first))
     hit = first < places
     # A run that overlaps its own first copy leaves that copy whole.
-    begin = np.maximum(places, first + min_words)
-    steps = np.bincount(begin[hit], minlength=n + 1) - np.bincount(places[hit] + min_words, minlength=n + 1)
-    again = np.cumsum(steps)[:n] > 0
+    again = np.zeros(n, bool)
+    if hit.any():
+        begin = np.maximum(places, first + min_words)
+        steps = np.bincount(begin[hit], minlength=n + 1) - np.bincount(places[hit] + min_words, minlength=n + 1)
+        again = np.cumsum(steps)[:n] > 0
 
     if len(elsewhere):
         bounds = np.append(words.parts, n)
         for a, b in _repeated_parts(part_digests(words), elsewhere).tolist():
-            after, before = (np.isin(_beside(words, i, side), elsewhere) for i, side in ((b - 1, True), (a, False)))
+            after, before = (_in(_beside(words, i, side), elsewhere) for i, side in ((b - 1, True), (a, False)))
             again[bounds[a] - _length(before):bounds[b] + _length(after)] = True
-    counted = np.r_[0, np.cumsum(words.weights)]
-    for a, b in _stretches(again):
+    counted = np.append(0, np.cumsum(words.weights))
+    for a, b in _stretches(again).tolist():
         if counted[b] - counted[a] >= min_words:
             gone[a:b] = True
     begins = np.zeros(n + 1, bool)
@@ -220,7 +238,7 @@ def _outermost(parts: pa.Array, digests: pa.Array) -> pa.Array:
     out = []
     for own, known in zip(parts, digests):
         values = own.values.to_numpy()
-        found = _repeated_parts(values, known.values.to_numpy())
+        found = _repeated_parts(values, np.sort(known.values.to_numpy()))
         out.append(np.unique(np.concatenate([values[found[:, 0]], values[found[:, 1] - 1] + 1])))
     return pa.array(out, pa.list_(pa.int64()))
 
@@ -230,10 +248,10 @@ def _hash_beside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in _slices(batches):
         out = []
         for text, named in zip(part.column(1), part.column(2)):
-            words, wanted = read_words(text.as_py()), named.values.to_numpy()
+            words, wanted = read_words(text.as_py()), np.sort(named.values.to_numpy())
             own = part_digests(words)
             out.append(np.unique(np.concatenate([np.empty(0, np.int64), *(
-                _beside(words, i, after) for after in (True, False) for i in np.flatnonzero(np.isin(own + after, wanted)))])))
+                _beside(words, i, after) for after in (True, False) for i in np.flatnonzero(_in(own + after, wanted)))])))
         yield pa.RecordBatch.from_arrays([part.column(0), pa.array(out, pa.list_(pa.int64()))], ["id", "digests"])
 
 
