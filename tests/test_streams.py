@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.sources.buckets import BucketTable
+from threadlens.sources.sinks import preview
 from threadlens.streaming import feed, frequent, monitors, snapshots, windows
 
 SCHEMA = "value binary, timestamp timestamp, partition int, offset bigint"
@@ -284,3 +285,15 @@ def test_frequent_words_stay_within_their_bounds(spark, scratch):
     found = {r["word"] for r in frequent.frequent_words(summary, share, error).collect()}
     assert {w for w, n in true.items() if n >= share * total} <= found
     assert all(true[w] >= (share - error) * total for w in found)
+
+
+def test_preview_shows_a_running_stream(spark, scratch):
+    spark.createDataFrame([_msg("ann", (0, 1)), _msg("bob", (0, 2))], SCHEMA).write.parquet(f"{scratch}/in")
+    counts = windows.windowed_author_counts(feed.decode_messages(feed.read_messages(spark, f"{scratch}/in")))
+    query = preview(counts, n=5)
+    try:
+        query.processAllAvailable()
+        shown = [p for p in query.recentProgress if p["numInputRows"]]
+        assert sum(p["numInputRows"] for p in shown) == 2 and "Console" in shown[0]["sink"]["description"]
+    finally:
+        query.stop()
