@@ -10,7 +10,7 @@ author document.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -90,10 +90,14 @@ def clean_for_counting(posts: DataFrame, contractions: DataFrame, stop: DataFram
     return remove_stopwords(expanded, stop)
 
 
+def word_array(column: str = "content") -> Column:
+    """The cleaned text's words in order: punctuation deleted, tokens emptied by it left out."""
+    return F.filter(F.transform(T.split_ws(column), lambda t: T.remove_punctuation(t)), lambda t: t != "")
+
+
 def words_of(cleaned: DataFrame) -> DataFrame:
     """(author, word) after punctuation deletion; tokens emptied by it disappear."""
-    tokens = F.transform(T.split_ws("content"), lambda t: T.remove_punctuation(t))
-    return cleaned.select("author", F.explode(F.filter(tokens, lambda t: t != "")).alias("word"))
+    return cleaned.select("author", F.explode(word_array()).alias("word"))
 
 
 def author_word_counts(posts: DataFrame, contractions: DataFrame, stop_list: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadlens.operators.asof import asof_join
 from threadlens.operators.numbering import rank_rows
 from threadlens.sources.tables import read_table, spread, table_path
-from threadlens.streaming import feed, snapshots, windows
+from threadlens.streaming import bursts, feed, snapshots, windows
 
 
 _MINUTE_US = 60_000_000
@@ -68,6 +68,11 @@ def message_author_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("partition", "offset", "timestamp", "author", "newest.window_end", "newest.rank", "newest.count")
 
 
+def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When which word flooded the feed: runs of two-minute windows with twice its usual share."""
+    return bursts.word_bursts(_decoded(spark, data_dir).select("timestamp", "content"))
+
+
 def newcomers_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors whose first message falls in each two-minute window sliding by one minute."""
     first = author_first_seen(spark, data_dir)

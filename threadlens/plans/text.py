@@ -10,7 +10,7 @@ from threadlens.operators import graph as g
 from threadlens.operators.clean import drop_null_posts
 from threadlens.plans import graph as g_sql
 from threadlens.operators import text as tx
-from threadlens.operators import themes
+from threadlens.operators import phrases, search, themes
 from threadlens.sources.storage import job_dir
 from threadlens.sources.tables import read_table, scan_posts, spread, table_path
 
@@ -157,29 +157,68 @@ SELECT topic, author,
 FROM scraped_posts, c
 """
 
-AUTHOR_WORD_COUNTS_SQL = f"""
+
+
+def _words_sql(rows: str) -> str:
+    """Rows (id, words) with the cleaned words, in order, of the (id, content) that ``rows`` selects."""
+    return f"""
 WITH c AS (SELECT list(term) AS t, list(expansion) AS e FROM contraction_map),
 s AS (SELECT list(word) AS sw FROM ({STOP_WORD_LIST_SQL}) x),
 p AS (
-  SELECT author, regexp_replace(lower(content), '{T.url_pattern_re2().replace("'", "''")}', '', 'g') AS content
-  FROM scraped_posts
-  WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL AND content <> ''
+  SELECT id, regexp_replace(lower(content), '{T.url_pattern_re2().replace("'", "''")}', '', 'g') AS content
+  FROM ({rows}) r
 ),
 x AS (
-  SELECT author, array_to_string(list_transform(
+  SELECT id, array_to_string(list_transform(
            regexp_extract_all(content, '{_PIECES.replace("'", "''")}'),
            lambda q: CASE WHEN list_contains(c.t, q) THEN c.e[list_position(c.t, q)] ELSE q END), '') AS content
   FROM p, c
 ),
 k AS (
-  SELECT author, list_filter(regexp_split_to_array(content, '[{_WS}]+'),
-                             lambda w: w <> '' AND NOT list_contains(s.sw, w)) AS toks
+  SELECT id, list_filter(regexp_split_to_array(content, '[{_WS}]+'),
+                         lambda w: w <> '' AND NOT list_contains(s.sw, w)) AS toks
   FROM x, s
-),
-w AS (
-  SELECT author, regexp_replace(unnest(toks), '[!-/:-@\\[-`{{-~]', '', 'g') AS word FROM k
 )
-SELECT author, word, count(*) AS count FROM w WHERE word <> '' GROUP BY author, word
+SELECT id, list_filter(list_transform(toks, lambda w: regexp_replace(w, '[!-/:-@\\[-`{{-~]', '', 'g')),
+                       lambda w: w <> '') AS words FROM k
+"""
+
+
+_COMPLETE = """FROM scraped_posts
+  WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL AND content <> ''"""
+
+AUTHOR_WORD_COUNTS_SQL = f"""
+SELECT author, word, count(*) AS count
+FROM (SELECT id AS author, unnest(words) AS word FROM ({_words_sql("SELECT author AS id, content " + _COMPLETE)}) a) w
+GROUP BY author, word
+"""
+
+FORUM_PHRASES_SQL = f"""
+WITH w AS ({_words_sql("SELECT 0 AS id, content " + _COMPLETE)}),
+p AS (SELECT unnest(list_zip(words[:-2], words[2:])) AS p FROM w WHERE len(words) > 1),
+o AS (SELECT p[1] AS first_word, p[2] AS second_word, count(*) AS count FROM p GROUP BY ALL),
+n AS (SELECT *, CAST(count AS DOUBLE) AS o, CAST(sum(count) OVER (PARTITION BY first_word) AS DOUBLE) AS a,
+             CAST(sum(count) OVER (PARTITION BY second_word) AS DOUBLE) AS b, CAST(sum(count) OVER () AS DOUBLE) AS m FROM o),
+g AS (SELECT *, [[o, a * b / m], [a - o, a * (m - b) / m], [b - o, (m - a) * b / m],
+                 [m - a - b + o, (m - a) * (m - b) / m]] AS cells FROM n),
+r AS (SELECT *, 2 * list_sum(list_transform(cells, lambda c: CASE WHEN c[1] > 0 THEN c[1] * ln(c[1] / c[2]) ELSE 0 END)) AS score
+      FROM g)
+SELECT first_word, second_word, count, score FROM r WHERE o > a * b / m AND score >= 10.83
+"""
+
+RELATED_POSTS_SQL = f"""
+WITH p AS (SELECT w.id, f.topic_id, words FROM ({_words_sql("SELECT id, content FROM forum_posts")}) w JOIN forum_posts f USING (id)),
+z AS (SELECT count(*) AS number, avg(len(words)) AS mean FROM p),
+q AS (SELECT id AS topic_id, unnest(list_distinct(words)) AS word
+      FROM ({_words_sql("SELECT id, name AS content FROM forum_topics")}) t),
+i AS (SELECT id, topic_id, len AS length, word, count(*) AS f
+      FROM (SELECT id, topic_id, len(words) AS len, unnest(words) AS word FROM p) u GROUP BY ALL),
+d AS (SELECT word, count(*) AS n FROM i GROUP BY word),
+s AS (SELECT q.topic_id, i.id AS post_id,
+             sum(ln(1 + (number - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 0.3 + 0.9 * length / mean)) AS score
+      FROM q JOIN i USING (word) JOIN d USING (word), z WHERE q.topic_id <> i.topic_id GROUP BY ALL),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY topic_id ORDER BY round(score, 6) DESC, post_id) AS INTEGER) AS rank FROM s)
+SELECT topic_id, rank, post_id, score FROM r WHERE rank <= 10
 """
 
 
@@ -218,6 +257,24 @@ def thread_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.thread_themes(tx.clean_for_counting(posts, contractions, _stop(spark, data_dir)))
 
 
+def _word_arrays(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
+    """``texts`` with the cleaned words of ``content`` as an array instead of it."""
+    cleaned = tx.clean_for_counting(texts, read_table(spark, data_dir, "contraction_map"), _stop(spark, data_dir))
+    return cleaned.withColumn("words", tx.word_array()).drop("content")
+
+
+def forum_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbouring cleaned words of posts that occur together more often than chance explains."""
+    return phrases.phrases(_word_arrays(spark, data_dir, tx.complete_posts(_posts(spark, data_dir)).select("content")))
+
+
+def related_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ten posts of other threads that match each thread's title best."""
+    posts = spread(read_table(spark, data_dir, "forum_posts")).select("id", "topic_id", "content")
+    titles = read_table(spark, data_dir, "forum_topics").select(F.col("id").alias("topic_id"), F.col("name").alias("content"))
+    return search.search_posts(_word_arrays(spark, data_dir, posts), _word_arrays(spark, data_dir, titles), k)
+
+
 def author_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per author: posts, topics, community, triangles and cleaned word total."""
     posts = _posts(spark, data_dir)
