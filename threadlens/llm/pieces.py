@@ -1,14 +1,18 @@
 """SentencePiece encoding and decoding with a BPE model file, in vectorised batches.
 
 Words (a run of spaces and what follows it) never share a piece, so each distinct word of
-a batch is encoded once, together with all words of its length. For each end position, a
-Viterbi step looks up the hashes of all substrings that end there among the sorted
+a batch is encoded once, together with all words of about its length; the shorter ones are
+padded behind their end, which changes nothing before it. For each end position, a Viterbi step looks up the hashes of all substrings that end there among the sorted
 hashes of the pieces, and keeps the piece that continues the best path to its start.
 
 In a BPE model the best path is the one that merging would give. It is known step by
 step: a sequence of pieces is the outcome of merging exactly when every two neighbours
 are, so a path is extended only by pieces that fit its last one, and exactly one does.
 The ids therefore equal those of the ``sentencepiece`` library.
+
+A step only looks back as far as the longest piece. So long words, such as text without spaces,
+are cut into overlapping windows that advance together. Where two windows agree on that
+many positions in a row, they agree ever after; if some don't, the word gets longer windows.
 """
 
 from __future__ import annotations
@@ -31,6 +35,9 @@ FILTER_BITS = 22
 # Words encoded together, and distinct words remembered between batches.
 GROUP = 1 << 16
 REMEMBER = 200_000
+# Longer words are cut into windows. Runs of one character repeat their pieces after a few
+# characters, so a number with many divisors lets their windows agree.
+WINDOW = 240
 # Rows encoded together.
 ROWS = 1000
 
@@ -148,10 +155,9 @@ class PieceModel:
             rows, x, y, limit = rows[more], x[more], y[more], limit[more]
         return fits
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each word has; all words have the same length."""
-        n, size = len(words), len(words[0])
-        codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).T.copy()
+    def _last_pieces(self, codes: np.ndarray) -> np.ndarray:
+        """The last piece of the best path to each end position; each column of ``codes`` is a text."""
+        size, n = codes.shape
         prefix = np.zeros((size + 1, n), np.uint64)
         for i in range(size):
             prefix[i + 1] = prefix[i] * BASE + codes[i] + np.uint64(1)
@@ -169,7 +175,16 @@ class PieceModel:
                 todo = np.delete(todo, at[good])
                 if not len(todo):
                     break
-        rows, end = np.arange(n), np.full(n, size)
+        return last
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each word has."""
+        n, end = len(words), np.fromiter(map(len, words), np.int64, len(words))
+        size = int(end.max())
+        padded = "".join(word.ljust(size, "\0") for word in words)
+        codes = np.frombuffer(padded.encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, size).T.copy()
+        last = self._last_pieces(codes)
+        rows = np.arange(n)
         steps = []
         while len(rows):
             ids = last[end, rows].astype(np.int64)
@@ -180,6 +195,41 @@ class PieceModel:
         order = np.argsort(rows, kind="stable")
         return self._spell(rows[order], ids[order], n)
 
+    def encode_long_words(self, words: list[str], window: int = WINDOW) -> list[np.ndarray]:
+        """Ids of each word; the windows of all words advance together."""
+        window = max(window, 2 * self.longest)
+        overlap = window // 2
+        texts = [np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32) for word in words]
+        counts = [max(1, -(-(len(text) - overlap) // window)) for text in texts]
+        codes = np.concatenate([np.pad(t, (0, c * window + overlap - len(t))) for t, c in zip(texts, counts)])
+        firsts = np.cumsum([0, *(c * window + overlap for c in counts)])
+        starts = np.concatenate([first + window * np.arange(c) for first, c in zip(firsts, counts)])
+        places, step = np.arange(window + overlap)[:, None], max(1, GROUP * 16 // (window + overlap))
+        last = np.concatenate(
+            [self._last_pieces(codes[places + starts[k:k + step]]) for k in range(0, len(starts), step)], axis=1)
+        agree = (last[-self.longest:, :-1] == last[overlap + 1 - self.longest:overlap + 1, 1:]).all(0)
+        out, again, column = [], [], 0
+        for i, (text, count) in enumerate(zip(texts, counts)):
+            if agree[column:column + count - 1].all():
+                path = np.concatenate([last[:overlap + 1, column], last[overlap + 1:, column:column + count].T.ravel()])
+                out.append(self._walk_back(path[:len(text) + 1], text))
+            else:
+                again.append(i)
+                out.append(None)
+            column += count
+        if again:
+            for i, ids in zip(again, self.encode_long_words([words[i] for i in again], 4 * window)):
+                out[i] = ids
+        return out
+
+    def _walk_back(self, last: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        steps, lengths, ids, end = last.tolist(), self.lengths.tolist(), [], len(codes)
+        while end:
+            piece = steps[end]
+            ids.append(piece if piece < self.size else self.size + int(codes[end - 1]))
+            end -= lengths[piece]
+        return self._spell(np.zeros(len(ids), np.int64), np.array(ids[::-1]), 1)[0]
+
     def _spell(self, rows: np.ndarray, ids: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by the pieces of their UTF-8 bytes."""
         unknown = np.flatnonzero(ids >= self.size)
@@ -227,11 +277,17 @@ class Encoder:
         new = list(self.numbers)[len(self.starts) - 1:]
         by_length: dict[int, list[int]] = {}
         for i, word in enumerate(new):
-            by_length.setdefault(len(word), []).append(i)
+            # Lengths that agree in their first four binary digits go together.
+            spare = max(0, len(word).bit_length() - 4)
+            by_length.setdefault(WINDOW + 1 if len(word) > WINDOW else -(-len(word) >> spare) << spare, []).append(i)
+        long = by_length.pop(WINDOW + 1, [])
         parts = [
             (places[k:k + step], *self.model.encode_words([new[i] for i in places[k:k + step]]))
             for length, places in by_length.items() for step in [max(1, GROUP * 16 // length)]
             for k in range(0, len(places), step)]
+        if long:
+            found = self.model.encode_long_words([new[i] for i in long])
+            parts.append((long, np.concatenate(found), np.array([len(x) for x in found])))
         sizes = np.zeros(len(new), np.int64)
         for places, _, counts in parts:
             sizes[places] = counts
@@ -243,7 +299,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[np.ndarray]:
         """Ids of each text; a null or empty text has none."""
-        if len(self.numbers) > REMEMBER:
+        if len(self.numbers) > REMEMBER or len(self.ids) > 10 * REMEMBER:
             self.forget()
         number = self.numbers.__getitem__
         words = []
