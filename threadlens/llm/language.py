@@ -34,7 +34,6 @@ FAMILIES = {
 SIZE_BITS = 11
 SIZE = 1 << SIZE_BITS
 PIECE_BYTES = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
 # ASCII letters in lower case, bytes of other characters as they are, and a space for the rest.
 LETTERS = np.array([b if b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256)], np.uint32)
 
@@ -120,17 +119,19 @@ def _profile_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit_languages(
     labelled: DataFrame, rows_per_language: int = 1500, text_col: str = "text", lang_col: str = "lang",
 ) -> LanguageModel | None:
-    """Learn from about ``rows_per_language`` rows of each language, chosen by a hash of the text.
+    """Learn from about ``rows_per_language`` different texts of each language, chosen by their hash.
 
-    Rows with a null text or language are left out; None if no row is left.
+    A language with fewer gives all of them, and copies of a text count once. Rows with a null
+    text or language are left out; None if no row is left.
     """
-    rows = labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(
+    rows = labelled.select(
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash")).where(
         "lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not counts:
         return None
     shares = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, rows_per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000)
+    chosen = rows.where(F.pmod("hash", F.lit(1_000_000)) < shares[F.col("lang")] * 1_000_000).dropDuplicates(["lang", "hash"])
     profiles = store(
         chosen.select("lang", F.col("text").cast("binary")).mapInArrow(_profile_rows, "lang string, profile array<double>"),
         "language-profiles")
@@ -153,7 +154,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None, id_col: str
         for batch in batches:
             for part in (batch.slice(i, 256) for i in range(0, batch.num_rows, 256)):
                 texts = part.column(1).to_pylist()
-                named = np.array([model is not None and bool(t) and LETTER.search(t) is not None for t in texts], bool)
+                named = np.array([model is not None and any(map(str.isalpha, t or "")) for t in texts], bool)
                 langs, scores = np.full(len(texts), "und", object), np.zeros(len(texts))
                 if named.any():
                     langs[named], scores[named] = model.predict(
