@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -142,7 +143,32 @@ def test_quality_threshold_comes_from_all_labelled_documents(spark):
     share = labels.where("quality = 0").count() / 600
     assert model.threshold == pytest.approx(np.quantile(worths, share))
     rows = spark.createDataFrame([(w,) for w in worths * 5], "worth double")
-    assert quality.exact_quantile(rows, "worth", share, few=10) == pytest.approx(np.quantile(worths * 5, share))
+    assert quality.exact_quantile(rows, "worth", share) == pytest.approx(np.quantile(worths * 5, share))
+
+
+def test_rare_poor_documents_are_learned_from(spark):
+    junk = ["$$ %% ^^ @@ ##" * 9, "~~ || && ** !!" * 9]
+    frame = docs(spark, [prose(i, 40) for i in range(1500)] + junk)
+    labels = frame.select("doc_id", (F.col("doc_id") < 1500).cast("int").alias("quality"))
+    model = quality.fit_quality(frame, labels, max_rows=100)
+    assert model.score(junk[0].encode()) < model.score(prose(9999, 40).encode())
+
+
+def test_quantile_is_interpolated_over_all_rows(spark):
+    values = [random.Random(i).choice([0.0, 1.5, i / 7]) for i in range(501)]
+    rows = spark.createDataFrame([(v,) for v in values], "worth double")
+    for share in (0.0, 0.123, 0.5, 0.9991, 1.0):
+        assert quality.exact_quantile(rows, "worth", share) == pytest.approx(np.quantile(values, share))
+
+
+def test_languages_with_few_texts_are_learned_and_numbers_are_no_language(spark):
+    # Made-up text: one language has two different texts, one of them copied 300 times.
+    rows = [(i, f"the cat and number {i} of the house", "en") for i in range(400)]
+    rows += [(1000 + i, "кот и дом на улице", "ru") for i in range(300)] + [(2000, "дом и кот", "ru")]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), rows_per_language=20)
+    asked = docs(spark, ["кот на улице", "the cat and number 7 of the house", "½ 10", "² Ⅷ", None, "", "12 _ !"])
+    found = language.predict_languages(asked, model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["ru", "en"] + ["und"] * 5
 
 
 def test_learners_accept_tables_without_rows_or_labels(spark):
@@ -164,6 +190,23 @@ def test_pieces_equal_the_library_and_decode_exactly(spark):
     assert [r.decoded for r in rows] == texts
 
 
+def test_long_words_equal_the_library_in_reasonable_time():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rng = random.Random(4)
+    # Made-up Chinese, Japanese and Latin text without spaces, and runs of one character.
+    texts = ["".join(rng.choices("的一是不了人我在有他这中大来上国", k=n)) for n in (241, 359, 361, 700, 5000)]
+    texts += ["".join(rng.choices("abcdefghst", k=n)) for n in (*range(40, 70), 360, 361, 20_000)]
+    texts += ["a" * 3001, "=" * 1999, "ab" * 1000, "hello" * 700 + "のは" * 300]
+    library = sentencepiece.SentencePieceProcessor(model_file=path)
+    encoder = pieces.Encoder(pieces.PieceModel.load(path))
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert ids.tolist() == library.encode(text), text[:50]
+    start = time.monotonic()
+    million = "".join(rng.choices("的一是不了人我在有他这中大来上国", k=350_000))
+    assert next(encoder.encode([million])).tolist() == library.encode(million)
+    assert time.monotonic() - start < 60
+
+
 def vectors(spark, table):
     return spark.createDataFrame([(i, v, "x") for i, v in enumerate(table)], "vec_id long, embedding array<float>, rank string")
 

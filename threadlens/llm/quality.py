@@ -9,6 +9,7 @@ many labelled documents below it as are labelled poor.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.frames import fold, free_name, store
+from threadlens.operators.numbering import number_rows
 
-# Up to so many rows, a quantile is taken from all of them at once.
-FEW_ROWS = 100_000
 # The score that a document at the threshold gets; lower scores mean rejection.
 CUT = 0.3
 MARK_AFTER_LETTER = re.compile(rb"[^\W\d_][^\w\s.,;:'\x80-\xff-]+(?=\s|$)")
@@ -59,7 +59,7 @@ def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         values = [text_statistics(x.as_py() or b"") for x in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(values, pa.list_(pa.float64()))], ["good", "values"])
+            [batch.column(0), pa.array(values, pa.list_(pa.float64())), batch.column(2)], ["good", "values", "seed"])
 
 
 @dataclass
@@ -75,18 +75,13 @@ class QualityModel:
         return float(1 / (1 + np.exp(-np.clip(logit, -30, 30))))
 
 
-def exact_quantile(rows: DataFrame, column: str, share: float, few: int = FEW_ROWS) -> float:
-    """The interpolated quantile of all rows; of many rows, only those close to it are gathered."""
-    count = rows.count()
-    if count <= few:
-        return float(rows.agg(F.percentile(column, F.lit(share))).first()[0])
-    bounds = [max(share - 0.002, 0.0), min(share + 0.002, 1.0)]
-    low, high = rows.agg(F.percentile_approx(column, bounds, 10_000)).first()[0]
-    low, high = (low if bounds[0] > 0 else -np.inf), (high if bounds[1] < 1 else np.inf)
-    below = rows.where(F.col(column) < float(low)).count()
-    near = rows.where(F.col(column).between(float(low), float(high)))
-    place = (share * (count - 1) - below) / max(near.count() - 1, 1)
-    return float(near.agg(F.percentile(column, F.lit(min(max(place, 0.0), 1.0)))).first()[0])
+def exact_quantile(rows: DataFrame, column: str, share: float) -> float:
+    """The interpolated quantile of all rows, found by one distributed sort."""
+    place = share * (rows.count() - 1)
+    near = number_rows(rows.select(column), [column], "place").where(
+        F.col("place").isin(math.floor(place), math.ceil(place))).orderBy("place").collect()
+    low, high = near[0][column], near[-1][column]
+    return low + (high - low) * (place - math.floor(place))
 
 
 def fit_quality(
@@ -95,27 +90,31 @@ def fit_quality(
 ) -> QualityModel:
     """Learn weights from about ``max_rows`` labelled documents, chosen by a hash of their id.
 
-    The threshold comes from all labelled documents.
+    Each label gives up to half of them, so rare poor documents are all used. The threshold comes from all labelled documents.
 
     ``labels`` has 1 for good and 0 for poor documents; other values and nulls are left
-    out. The chosen rows are dealt over ``pair_groups`` groups, and every good document
-    of a group is compared with every poor one of it. Without both kinds the model
+    out. The chosen rows are dealt over ``pair_groups`` groups (fewer if a label is rare), and every
+    good document of a group is compared with every poor one of it. Without both kinds the model
     gives every text the same score, above ``CUT`` unless all labels are 0.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("good")).where(
         "good in (0, 1) and id is not null")
-    size = max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, max_rows / size))
+    sizes = {r["good"]: r["count"] for r in known.groupBy("good").count().collect()}
+    good_share, poor_share = (min(1.0, max_rows / 2 / sizes.get(label, 1)) for label in (1, 0))
+    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * F.when(F.col("good") == 1, good_share).otherwise(poor_share))
+    good_rows, poor_rows = (min(sizes.get(label, 0), max_rows / 2) for label in (1, 0))
+    groups = max(1, round(pair_groups * good_rows * poor_rows / (max_rows / 2) ** 2))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
     # The sample is bounded by max_rows, so it may be sent to every executor.
     rows = store(
-        texts.join(F.broadcast(chosen), "id").select("good", "text")
-        .mapInArrow(_statistics, "good int, values array<double>")
-        .withColumn("part", F.pmod(F.xxhash64("values"), F.lit(pair_groups))), "quality-sample")
+        texts.join(F.broadcast(chosen), "id").select("good", "text", F.xxhash64("id", F.lit(1)).alias("seed"))
+        .mapInArrow(_statistics, "good int, values array<double>, seed long")
+        .withColumn("part", F.pmod("seed", F.lit(groups))), "quality-sample")
     good, poor = rows.where("good = 1"), rows.where("good = 0")
-    flip = F.pmod(F.xxhash64("g", "p"), F.lit(2))
+    flip = F.pmod(F.xxhash64("g_seed", "p_seed"), F.lit(2))
     pairs = store(
-        good.select("part", F.col("values").alias("g")).join(poor.select("part", F.col("values").alias("p")), "part")
+        good.select("part", F.col("values").alias("g"), F.col("seed").alias("g_seed"))
+        .join(poor.select("part", F.col("values").alias("p"), F.col("seed").alias("p_seed")), "part")
         .select((1 - flip).cast("double").alias("label"),
                 F.zip_with("g", "p", lambda a, b: (a - b) * (1 - 2 * flip)).alias("difference")), "quality-pairs")
     if pairs.select("label").distinct().count() < 2:
