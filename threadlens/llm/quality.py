@@ -76,9 +76,12 @@ class QualityModel:
 
 
 def exact_quantile(rows: DataFrame, column: str, share: float) -> float:
-    """The interpolated quantile of all rows, found by one distributed sort."""
+    """The interpolated quantile of all rows, found by one distributed sort.
+
+    Other columns of ``rows`` order equal values, so that many of them can be split over tasks.
+    """
     place = share * (rows.count() - 1)
-    near = number_rows(rows.select(column), [column], "place").where(
+    near = number_rows(rows, [column, *[c for c in rows.columns if c != column]], "place").where(
         F.col("place").isin(math.floor(place), math.ceil(place))).orderBy("place").collect()
     low, high = near[0][column], near[-1][column]
     return low + (high - low) * (place - math.floor(place))
@@ -128,7 +131,9 @@ def fit_quality(
         return pa.array([float(weights @ text_statistics(x.as_py() or b"")) for x in texts], pa.float64())
 
     # Texts become numbers before the join, so that it moves little.
-    worths = store(texts.select("id", worth("text").alias("worth")).join(known, "id").select("good", "worth"), "quality-worths")
+    worths = store(
+        texts.select("id", worth("text").alias("worth")).join(known, "id")
+        .select("good", "worth", F.xxhash64("id").alias("seed")), "quality-worths")
     share = worths.agg(F.avg(1 - F.col("good"))).first()[0]
     return QualityModel(weights, exact_quantile(worths, "worth", share))
 
