@@ -63,6 +63,13 @@ def reachable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.reachable_pages(pages.select("page_id", "url"), extract.resolve_links(parsed))
 
 
+def crawl_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the crawler should fetch next: linked pages that are missing or were stored broken."""
+    pages = read_table(spark, data_dir, "thread_pages")
+    parsed = extract.parse_pages(pages, ["page_id", "url", "fetched_at"]).transform(materialize)
+    return extract.crawl_frontier(parsed)
+
+
 def _store(valid: DataFrame, rejected: DataFrame, out: str) -> None:
     write_posts(valid, f"{out}/post_store")
     write_posts(rejected, f"{out}/quarantine")

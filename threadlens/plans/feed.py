@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadlens.operators import replies
 from threadlens.operators.asof import asof_join
 from threadlens.operators.numbering import rank_rows
 from threadlens.sources.tables import read_table, spread, table_path
@@ -68,6 +69,14 @@ def message_author_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("partition", "offset", "timestamp", "author", "newest.window_end", "newest.rank", "newest.count")
 
 
+def reply_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who answers whom within 30 minutes, and how fast; re-sent messages count once."""
+    messages = feed.read_messages(spark, table_path(data_dir, "post_messages"), streaming=False)
+    first = spread(messages).where(F.col("value").isNotNull()).groupBy("value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("first")).select("value", "first.*")
+    return replies.reply_network(feed.decode_messages(first).dropna())
+
+
 def word_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """When which word flooded the feed: runs of two-minute windows with twice its usual share."""
     return bursts.word_bursts(_decoded(spark, data_dir).select("timestamp", "content"))
@@ -152,6 +161,21 @@ FROM (
 ) m
 """
 
+REPLY_NETWORK_SQL = f"""
+WITH firsts AS (
+  SELECT "partition", "offset" FROM post_messages WHERE value IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") = 1),
+d AS (
+  SELECT DISTINCT x.* FROM ({DECODED_MESSAGES_SQL}) x JOIN firsts USING ("partition", "offset")
+  WHERE topic IS NOT NULL AND author IS NOT NULL AND content IS NOT NULL),
+p AS (
+  SELECT author, epoch_us("timestamp") AS t, lag(author) OVER thread AS answered, lag(epoch_us("timestamp")) OVER thread AS before
+  FROM d WINDOW thread AS (PARTITION BY topic ORDER BY "timestamp", "partition", "offset"))
+SELECT author, answered, count(*) AS answers, sum(t - before) / count(*) / 1e6 AS mean_seconds
+FROM p WHERE answered <> author AND t - before <= 1800000000
+GROUP BY author, answered
+"""
+
 AUTHOR_SESSIONS_SQL = f"""
 WITH d AS (SELECT author, "timestamp" AS t FROM ({DECODED_MESSAGES_SQL}) x WHERE author IS NOT NULL),
 g AS (SELECT *, t - lag(t) OVER (PARTITION BY author ORDER BY t) > INTERVAL 30 MINUTE AS fresh FROM d),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadlens import schemas
 from threadlens.functions import fragments
-from threadlens.operators import extract
+from threadlens.operators import extract, growth
 from threadlens.operators.graph import distinct_estimate
 from threadlens.plans import feed as batch_feed
 from threadlens.sources.buckets import BucketTable
@@ -89,6 +89,20 @@ def author_sessions_stream(spark: SparkSession, data_dir: str, out_dir: str | No
     return stored.select("author", "session_start", "session_end", "messages")
 
 
+def community_growth(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hour by hour, the communities of the feed that formed, grew or merged.
+
+    A stream keeps the stored communities up to date; the report covers all messages so far.
+    """
+    out = out_dir or job_dir(spark, "community_growth")
+    decoded = _stream(spark, data_dir)
+    monitors.community_sink(decoded, out, f"{out}/_checkpoint", monitors.DRAIN_TRIGGER).awaitTermination()
+    first = BucketTable(spark, f"{out}/first_posts", ["topic"]).read()
+    if first is None:  # no message is complete
+        first = spark.createDataFrame([], "topic string, author string, hour long")
+    return growth.community_growth(first)
+
+
 def frequent_words(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, share: float = 0.001, error: float = 0.0001,
 ) -> DataFrame:

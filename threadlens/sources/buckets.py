@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadlens.sources.storage import path_exists
@@ -46,6 +46,13 @@ class BucketTable:
             return None
         return self.spark.read.option("basePath", f"{self.path}/rows").parquet(*paths).drop("folder", "bucket")
 
+    def read_near(self, rows: DataFrame) -> DataFrame | None:
+        """The current rows of the buckets that the keys of ``rows`` fall into; None if there are none."""
+        return self.read({r[0] for r in rows.select(self._bucket()).distinct().collect()})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+
     def update(self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame],
                number: int | None = None) -> None:
         """Replace the rows of all touched buckets by ``merge(stored rows, changes)``.
@@ -56,7 +63,7 @@ class BucketTable:
         number = self.update_number + 1 if number is None else number
         if number <= self.update_number:
             return
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        bucket = self._bucket()
         touched = {r[0] for r in changes.select(bucket).distinct().collect()}
         if touched:
             stored, folder = self.read(touched), uuid.uuid4().hex

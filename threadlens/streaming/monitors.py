@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from threadlens.operators import growth
 from threadlens.sources.buckets import BucketTable
 from threadlens.sources.storage import materialize, path_exists
 from threadlens.streaming import frequent, windows
@@ -199,6 +200,44 @@ def session_sink(
     return _trigger(writer, trigger).start()
 
 
+def community_sink(
+    decoded: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, buckets: int = 64,
+    name: str = "communities",
+) -> StreamingQuery:
+    """Keep every author's community up to date as messages arrive, in whatever order.
+
+    ``<path>/first_posts`` holds the hour of each author's first message in each thread and
+    ``<path>/communities`` the community of each author, both in buckets. A micro-batch is
+    merged into the stored communities; one that is repeated after a failure changes nothing more.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark = batch.sparkSession
+        new = growth.first_posts(batch).transform(materialize)
+        if new.isEmpty():
+            return
+        posts = BucketTable(spark, f"{path}/first_posts", ["topic"], buckets)
+        members, known = new.select("topic", "author", F.lit(True).alias("new")), posts.read_near(new)
+        if known is not None:
+            members = members.unionByName(known.select("topic", "author", F.lit(False).alias("new")))
+        # A stored author of a thread stands for all others stored there, who share a community.
+        anchors = members.groupBy("topic").agg(F.min(F.struct("new", "author")).alias("first"))
+        links = new.join(anchors, "topic").select(
+            F.col("author").alias("a"), F.col("first.author").alias("b")).distinct().transform(materialize)
+        authors = BucketTable(spark, f"{path}/communities", ["author"], buckets)
+        stored = authors.read()
+        if stored is None:
+            stored = spark.createDataFrame([], "author string, community string")
+        changed = growth.merge_communities(stored, links).transform(materialize)
+        authors.update(changed, lambda old, more: old.join(more, "author", "left_anti").unionByName(more), epoch_id)
+        # Last, so that a repeated batch still finds the threads as they were.
+        posts.update(new, lambda old, more: old.unionByName(more).groupBy("topic", "author").agg(
+            F.min("hour").alias("hour")), epoch_id)
+
+    writer = decoded.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, trigger).start()
+
+
 def frequent_words_sink(
     words: DataFrame, path: str, checkpoint: str, trigger: dict = LIVE_TRIGGER, error: float = 0.0001,
     name: str = "frequent_words",
