@@ -236,6 +236,38 @@ def test_vector_searches_match_all_pairs(spark):
     assert inner_product.largest_products(ints.limit(0), ints.limit(0)).count() == 0
 
 
+def test_many_lists_keep_most_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_SIZE", 12)
+    rng = np.random.default_rng(8)
+    middles = np.repeat(rng.normal(size=(60, 16)), 40, axis=0)
+    table = middles + 0.4 * rng.normal(size=middles.shape)  # 200 lists, of which a query reads a fifth at most
+    frame = vectors(spark, table.tolist())
+    queries = frame.where("vec_id % 20 = 0")
+    unit = table.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    pairs = lambda found: {(r.query_id, r.vec_id) for r in found.collect()}
+    scores = unit @ unit.T
+    np.fill_diagonal(scores, -2)
+    best = {(q, int(i)) for q in range(0, 2400, 20) for i in np.argsort(-scores[q])[:5]}
+    assert pairs(neighbours.nearest_neighbours(frame, queries, exact=True)) == best
+    assert len(best & pairs(neighbours.nearest_neighbours(frame, queries))) >= 0.9 * len(best)
+
+
+def test_products_over_many_shards_and_odd_lengths(spark, monkeypatch):
+    monkeypatch.setattr(inner_product, "SHARD", 64)
+    monkeypatch.setattr(inner_product, "MAX_SHARDS", 8)  # so that shards have several parts
+    rng = np.random.default_rng(9)
+    table = rng.integers(-9, 9, size=(1500, 6)) + np.repeat(rng.integers(-40, 40, size=(10, 6)), 150, axis=0)
+    frame = vectors(spark, [*table.astype(float).tolist(), [1.0], [2.0] * 9])
+    found = inner_product.largest_products(frame, frame.where("vec_id % 50 = 0 or vec_id >= 1500"), k=3).collect()
+    scores, ids = table @ table.T, np.arange(1500)
+    want = {(q, n + 1, int(i), int(scores[q, i])) for q in range(0, 1500, 50)
+            for n, i in enumerate([i for i in np.lexsort((ids, -scores[q])) if i != q][:3])}
+    assert {tuple(r) for r in found} == want and len(found) == len(want)
+    near = neighbours.nearest_neighbours(frame, frame.where("vec_id in (0, 1500)"))
+    assert [r.query_id for r in near.collect()] == [0] * 5
+
+
 def test_isolated_vectors_have_neighbours_too(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_SIZE", 8)
     rng = np.random.default_rng(5)

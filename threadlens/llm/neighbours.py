@@ -3,7 +3,7 @@
 Centroids are fitted on a bounded sample so that their lists get about equal sizes. A
 vector goes to its nearest centroid's list and, near a boundary, to those of a few others.
 A query walks a neighbour graph of the centroids, held in memory, towards the closest
-ones, and reads the lists whose distance is within a ratio of the closest, and more until
+ones until only farther ones are left, and reads the lists whose distance is within a ratio of the closest, and more until
 they hold enough vectors. Lists are compared in blocks of bounded size with exact scores.
 A query that still met too few vectors is compared with all lists.
 """
@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadlens.llm.frames import store
-from threadlens.llm.vectors import distinct_vectors, matrix, nearest_rows, segments, valid_vectors
+from threadlens.llm.vectors import (
+    bounded_sample, comparable, distinct_vectors, matrix, nearest_rows, segments, valid_vectors)
 
 # Vectors a list should have; beyond MAX_LISTS lists grow and are split into more blocks.
 LIST_SIZE = 256
 MAX_LISTS = 4096
 SAMPLE_PER_LIST = 24
+# Numbers of the sample that centroids are fitted on, 128 MB at most.
+SAMPLE_NUMBERS = 1 << 24
 BLOCK = 4096
 # A vector joins up to COPIES lists within COPY_RATIO of its nearest centroid's distance.
 COPIES, COPY_RATIO = 4, 1.25
@@ -67,17 +70,26 @@ def walk_graph(queries: np.ndarray, centroids: np.ndarray, graph: np.ndarray, st
     """Cosine of each query with the centroids it met, -2 for others.
 
     All queries walk together: in each step each expands its closest centroid not yet expanded.
+    After ``MIN_READ`` steps a query stops once that one is too far for its list to be read.
     """
     rows = np.arange(len(queries))
     seen = np.full((len(queries), len(centroids)), -2.0)
     ahead = seen.copy()
+    nearest = np.full(len(queries), -2.0)
     entry = np.zeros((len(queries), 1), int)
-    for _ in range(steps + 1):
-        closeness = np.einsum("qd,qnd->qn", queries, centroids[entry])
-        new = np.take_along_axis(seen, entry, 1) == -2
-        np.put_along_axis(ahead, entry, np.where(new, closeness, np.take_along_axis(ahead, entry, 1)), 1)
-        np.put_along_axis(seen, entry, closeness, 1)
-        best = ahead.argmax(1)
+    for step in range(steps + 1):
+        closeness = np.einsum("qd,qnd->qn", queries[rows], centroids[entry])
+        row = rows[:, None]
+        ahead[row, entry] = np.where(seen[row, entry] == -2, closeness, ahead[row, entry])
+        seen[row, entry] = closeness
+        nearest[rows] = np.maximum(nearest[rows], closeness.max(1))
+        best = ahead[rows].argmax(1)
+        if step >= MIN_READ:
+            # Squared distances of unit vectors are 2 - 2 * cosine.
+            going = 1 - ahead[rows, best] <= READ_RATIO ** 2 * (1 - nearest[rows]) + 1e-9
+            rows, best = rows[going], best[going]
+            if not len(rows):
+                break
         ahead[rows, best] = -2
         entry = graph[best]
     return seen
@@ -126,24 +138,23 @@ def _best(k: int):
 
 def nearest_neighbours(
     table: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_id", vector_col: str = "embedding",
+    exact: bool = False,
 ) -> DataFrame:
     """(query_id, rank, vec_id, score): about the ``k`` rows of ``table`` nearest to each query row.
 
     ``queries`` are rows of ``table``; a query's own row is left out, ties go to the smaller id and
     scores are cosines in double precision. A table with fewer other rows returns all of
     them. Vectors that are null, empty, all zero, or hold a null or non-finite number take no
-    part, and neither do rows without an id. All vectors must have one length. Rows that
-    share an id must share the vector. Other columns are ignored.
+    part, and neither do rows without an id or vectors of another length than most. Rows that
+    share an id must share the vector. Other columns are ignored. With ``exact``, queries are
+    compared with all lists, so that no neighbour is missed.
     """
     usable = lambda df: valid_vectors(df, id_col, vector_col).where(F.exists("vector", lambda x: x != 0))
-    distinct = store(distinct_vectors(usable(table), k), "neighbour-vectors")
+    distinct = comparable(store(distinct_vectors(usable(table), k), "neighbour-vectors"))
     count = distinct.count()
     lists = min(MAX_LISTS, max(1, count // LIST_SIZE))
-    share = min(1.0, 1.2 * SAMPLE_PER_LIST * lists / max(count, 1))
-    # At most MAX_LISTS * SAMPLE_PER_LIST rows, about 100,000.
-    picked = distinct.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000).orderBy("key").select(
-        "vector").limit(SAMPLE_PER_LIST * lists).toPandas()["vector"]
-    sample = unit(np.stack(picked)) if len(picked) else np.ones((1, 1))
+    picked = bounded_sample(distinct, count, SAMPLE_PER_LIST * lists, SAMPLE_NUMBERS)
+    sample = unit(picked) if len(picked) else np.ones((1, picked.shape[1]))
     centroids = balanced_centroids(sample, min(lists, len(sample)))
     shared = distinct.sparkSession.sparkContext.broadcast((centroids, centroid_graph(centroids)))
     reads = min(len(centroids), max(MIN_READ, int(READ_SHARE * len(centroids))))
@@ -181,6 +192,8 @@ def nearest_neighbours(
             members.unionByName(asking).repartition("cell", "part").sortWithinPartitions("cell", "part", "asks")
             .mapInArrow(_best(k), "query_key long, key long, score double"), name)
 
+    if exact:
+        return nearest_rows(compare(query_keys.crossJoin(sizes), "neighbour-found"), distinct, asked, k)
     found = compare(query_keys.mapInArrow(place(True, held), placed).join(sizes, "cell"), "neighbour-found")
     if count > k:
         # A query meets itself too, so k others make k + 1.

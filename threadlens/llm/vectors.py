@@ -31,6 +31,25 @@ def distinct_vectors(rows: DataFrame, k: int) -> DataFrame:
         "key", "vector", "ids")
 
 
+def comparable(distinct: DataFrame) -> DataFrame:
+    """The vectors of the length that most of them have, the smaller one of two as frequent."""
+    lengths = distinct.groupBy(F.size("vector").alias("length")).count().orderBy(F.col("count").desc(), "length")
+    usual = lengths.first()
+    return distinct if usual is None else distinct.where(F.size("vector") == usual["length"])
+
+
+def bounded_sample(distinct: DataFrame, count: int, rows: int, numbers: int) -> np.ndarray:
+    """About ``rows`` vectors as a matrix of at most ``numbers`` numbers; the same ones in every run."""
+    first = distinct.select(F.size("vector").alias("length")).first()
+    if first is None:
+        return np.zeros((0, 1))
+    rows = max(1, min(rows, numbers // first["length"]))
+    share = min(1.0, 1.2 * rows / count)
+    picked = distinct.where(F.pmod(F.xxhash64("key"), F.lit(1_000_000)) < share * 1_000_000).orderBy("key").select(
+        "vector").limit(rows).toPandas()["vector"]
+    return np.stack(picked) if len(picked) else np.zeros((0, first["length"]))
+
+
 def nearest_rows(found: DataFrame, distinct: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` best rows of every query row, its own left out.
 
