@@ -23,6 +23,24 @@ def made_posts(spark):
     return spark.createDataFrame([(f"t{i}", a, "x") for i, t in enumerate(threads) for a in t], SCHEMA), near
 
 
+def final_plan(df):
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def without_shuffle(df):
+    """Whether rows stay where Python made them."""
+    return "Exchange" not in final_plan(df).split("FlatMapGroupsInArrow")[0]
+
+
+def test_ordered_pairs_come_from_one_pass_over_the_edges(spark):
+    posts, near = made_posts(spark)
+    found = g.coposting_pairs(posts)
+    assert sorted(map(tuple, found.collect())) == sorted((a, b) for a in near for b in near[a] | {a})
+    assert without_shuffle(found)
+    assert final_plan(found).count("FlatMapGroupsInArrow") == 1
+
+
 def test_triangles_need_no_edges(spark, monkeypatch):
     monkeypatch.setattr(g, "TRIANGLE_CHUNK", 6)
     posts, near = made_posts(spark)
