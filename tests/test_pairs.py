@@ -33,6 +33,15 @@ def without_shuffle(df):
     return "Exchange" not in final_plan(df).split("FlatMapGroupsInArrow")[0]
 
 
+def test_edges_are_distinct_without_a_shuffle_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(g, "PAIR_CHUNK", 5)
+    posts, near = made_posts(spark)
+    edges = g.author_edges(posts)
+    expected = {(a, b) for a in near for b in near[a] | {a} if a <= b}
+    assert sorted(map(tuple, edges.collect())) == sorted(expected)
+    assert without_shuffle(edges)
+
+
 def test_ordered_pairs_come_from_one_pass_over_the_edges(spark):
     posts, near = made_posts(spark)
     found = g.coposting_pairs(posts)
