@@ -142,3 +142,11 @@ def test_influence_matches_the_exact_solution(spark):
     assert np.allclose(found.influence, exact, rtol=1e-3) and abs(found.influence.sum() - 1) < 1e-3
     nobody = g.author_graph(spark.createDataFrame([], SCHEMA), with_stars=False)
     assert g.author_influence(nobody).count() == 0
+
+
+def test_influence_needs_no_edges(spark):
+    rows = [("t1", "a", "x"), ("t1", "b", "x"), ("t2", "alone", "x")]
+    graph = g.author_graph(spark.createDataFrame(rows, SCHEMA), with_edges=False, with_stars=False)
+    found = {r["author"]: (r["neighbours"], round(r["influence"], 3)) for r in g.author_influence(graph).collect()}
+    # Alone: x = 0.05 + 0.85 x / 3; the others share the rest.
+    assert found == {"alone": (0, 0.07), "a": (1, 0.465), "b": (1, 0.465)}

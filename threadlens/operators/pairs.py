@@ -4,6 +4,7 @@ A thread with m authors links m(m-1)/2 pairs, and most pairs share several threa
 such pairs to find each once moves far more than the input. Authors are dealt to parts by a hash
 instead, and every two parts meet in one group (for triangles: every three). A group gets the
 memberships of its parts and finds their links on its own, each once, some authors at a time.
+For pairs, a part is one packed row, so that sending it to many groups takes few bytes.
 """
 
 from __future__ import annotations
@@ -22,24 +23,21 @@ from threadlens.sources.storage import store_table
 
 # Pairs that a task looks at together, repeats included.
 PAIRS_AT_ONCE = 4_000_000
+# Parts for pairs grow with the square root of the authors over the first number up to the second one, and
+# beyond it only where a part would hold too many authors.
+FEW_AUTHORS, ENOUGH_PARTS = 1024, 16
 
 
-def _meetings(members: DataFrame, parts: int, corners: int) -> DataFrame:
-    """``members`` with their ``part``, once for every group of ``corners`` parts that needs them.
-
-    ``first``, ``second`` and ``third`` number a group's parts; pairs need only the last two, in ascending order.
-    """
+def _meetings(members: DataFrame, parts: int) -> DataFrame:
+    """``members`` with their ``part``, once for every group of three parts, numbered in ``meeting``, that needs them."""
     n = F.col("id")
-    places = members.sparkSession.range(parts ** corners).select(
+    places = members.sparkSession.range(parts ** 3).select(
         n.alias("meeting"), (n % parts).alias("third"), (F.floor(n / parts) % parts).alias("second"),
-        (F.floor(n / parts ** 2) if corners == 3 else F.floor(n / parts)).alias("first"),
-    )
-    if corners == 2:
-        places = places.where("second <= third")
-    places = places.withColumn("part", F.explode(F.array_distinct(F.array("first", "second", "third"))))
+        F.floor(n / parts ** 2).alias("first"),
+    ).withColumn("part", F.explode(F.array_distinct(F.array("first", "second", "third"))))
     dealt = members.withColumn("part", F.pmod(F.xxhash64("author"), F.lit(parts)))
     return dealt.join(F.broadcast(places), "part").select(
-        "meeting", "first", "second", "third", "part", "key", "author").repartition(2 * parts ** corners, "meeting")
+        "meeting", "first", "second", "third", "part", "key", "author").repartition(2 * parts ** 3, "meeting")
 
 
 def _side(table: pa.Table, part: str) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -73,25 +71,72 @@ def _links(left: tuple, right: tuple) -> Iterator[tuple[np.ndarray, np.ndarray]]
         at = end
 
 
-def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def part_count(authors: int, chunk: int) -> int:
+    """How many parts the authors are dealt to for pairs."""
+    return max(1, math.ceil(authors / chunk), min(ENOUGH_PARTS, math.ceil(math.sqrt(authors / FEW_AUTHORS))))
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = pa.Table.from_batches(batches)
-    left, right = _side(table, "second"), _side(table, "third")
-    same = table["second"][0] == table["third"][0]
-    for a, b in _links(left, right):
-        if same:
-            a, b = a[a <= b], b[a <= b]
-        yield pa.record_batch([left[2].take(pa.array(a)), right[2].take(pa.array(b))], names=["a", "b"])
+    threads, owners, names = _side(table, "part")
+    order = np.argsort(threads, kind="stable")
+    yield pa.record_batch(
+        [table["part"][:1].combine_chunks(), pa.ListArray.from_arrays(pa.array([0, len(names)], pa.int32()), names),
+         pa.array([threads[order].tobytes()]), pa.array([owners[order].astype(np.int32).tobytes()])],
+        names=["part", "names", "threads", "owners"])
+
+
+def packed_parts(members: DataFrame, parts: int) -> DataFrame:
+    """(part, names, threads, owners): the memberships of every part of the authors in one row.
+
+    ``members`` has distinct (key, author) with numbers as keys. ``names`` holds the part's authors in
+    order, ``threads`` the keys of its memberships and ``owners`` the places of their authors in ``names``.
+    """
+    kind = members.schema["author"].dataType.simpleString()
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("author"), F.lit(parts)).cast("int"))
+    return store_table(dealt.repartition(parts, "part").groupBy("part").applyInArrow(
+        _packed, f"part int, names array<{kind}>, threads binary, owners binary"), "graph-parts")
+
+
+def meetings_of_two(packed: DataFrame, parts: int) -> DataFrame:
+    """The row of every ``part`` once for each group of two parts, ``first <= second``, that needs it."""
+    n = F.col("id")
+    places = packed.sparkSession.range(parts ** 2).select(
+        n.alias("meeting"), F.floor(n / parts).cast("int").alias("first"), (n % parts).cast("int").alias("second"),
+    ).where("first <= second").withColumn("part", F.explode(F.array_distinct(F.array("first", "second"))))
+    return packed.join(F.broadcast(places), "part")
+
+
+def pairs_of_parts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, pa.Array, pa.Array]]:
+    """Places of linked authors in the names of the first and second part, with these names."""
+    sides = {}
+    for row in table.to_batches(1):
+        names = row["names"].flatten()
+        sides[row["part"][0].as_py()] = (np.frombuffer(row["threads"][0].as_buffer(), np.int64),
+                                         np.frombuffer(row["owners"][0].as_buffer(), np.int32).astype(np.int64), names)
+    first, second = (table[c][0].as_py() for c in ("first", "second"))
+    if first in sides and second in sides:
+        left, right = sides[first], sides[second]
+        for a, b in _links(left, right):
+            if first == second:
+                a, b = a[a <= b], b[a <= b]
+            yield a, b, left[2], right[2]
+
+
+def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for a, b, left, right in pairs_of_parts(pa.Table.from_batches(batches)):
+        yield pa.record_batch([left.take(pa.array(a)), right.take(pa.array(b))], names=["a", "b"])
 
 
 def linked_pairs(members: DataFrame, authors: int, chunk: int) -> DataFrame:
     """(a, b): every two authors with a common key, in either order but once, and each author with itself.
 
-    ``members`` has distinct (key, author) with numbers as keys. The number of parts grows with the
-    square root of ``authors``, and with it how often a membership is sent.
+    ``members`` has distinct (key, author) with numbers as keys, and no more than ``chunk`` authors go to one part.
     """
     kind = members.schema["author"].dataType.simpleString()
-    parts = max(1, math.ceil(math.sqrt(authors / chunk)))
-    return _meetings(members, parts, 2).groupBy("meeting").applyInArrow(_linked_pairs, f"a {kind}, b {kind}")
+    parts = part_count(authors, chunk)
+    return meetings_of_two(packed_parts(members, parts), parts).repartition(parts ** 2, "meeting").groupBy("meeting").applyInArrow(
+        _linked_pairs, f"a {kind}, b {kind}")
 
 
 def _words(a: np.ndarray, b: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,7 +191,7 @@ def triangles(members: DataFrame, authors: int, chunk: int) -> DataFrame:
     places = store_table(number_rows(busy, ["busy", "author"], "place", dense=False).select("author", "place"), "graph-places")
     placed = store_table(members.join(places, "author").select("key", F.col("place").alias("author")), "graph-placed")
     parts = max(1, math.ceil(math.sqrt(authors / chunk)))
-    found = _meetings(placed, parts, 3).groupBy("meeting").applyInArrow(_triangles, "author bigint, halves bigint")
+    found = _meetings(placed, parts).groupBy("meeting").applyInArrow(_triangles, "author bigint, halves bigint")
     # A triangle is seen from both of its higher corners, and by its lowest corner twice.
     summed = found.groupBy(F.col("author").alias("place")).agg((F.sum("halves") / 2).cast("bigint").alias("triangles"))
     return summed.join(places, "place").select("author", "triangles")
