@@ -31,3 +31,10 @@ def test_cores_match_peeling(spark):
     assert found == peeled(near)
     assert found["alone"] == 0 and found["all3"] == 8
     assert cores.author_cores(graph.author_graph(posts.limit(0), with_stars=False)).count() == 0
+
+
+def test_cores_need_no_edges(spark):
+    topics = {"t1": "abcd", "t2": "de", "t3": "f"}
+    posts = spark.createDataFrame([(t, a, "x") for t, names in topics.items() for a in names], "topic string, author string, content string")
+    found = cores.author_cores(graph.author_graph(posts, with_edges=False, with_stars=False)).collect()
+    assert {r["author"]: r["core"] for r in found} == {"a": 3, "b": 3, "c": 3, "d": 3, "e": 1, "f": 0}
