@@ -66,3 +66,7 @@ def test_an_authors_threads_stay_together(monkeypatch):
     found = [(int(a), int(b)) for left, right in pairs._links(side, side) for a, b in zip(left, right)]
     trio = {(a, b) for a in range(3) for b in range(3)}
     assert found == sorted(trio | {(0, 3), (3, 0), (3, 3)})
+
+
+def test_memberships_are_sent_no_more_often_when_authors_grow():
+    assert pairs.part_count(300_000, g.PAIR_CHUNK) == pairs.part_count(2_000_000, g.PAIR_CHUNK) == 16
