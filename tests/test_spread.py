@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from threadlens.operators import phrases
 from threadlens.sources import tables
 
 
@@ -14,3 +15,10 @@ def test_tasks_grow_in_number_with_the_table(spark, scratch, monkeypatch):
     cut = tables.spread(posts)
     assert cut.rdd.getNumPartitions() > 10
     assert cut.distinct().count() == 20_000
+
+
+def test_neighbouring_words_are_cleaned_once(spark):
+    texts = spark.createDataFrame([("A b c",), ("x",), ("",), (None,)], "content string")
+    found = phrases.neighbours(texts.select(F.split(F.lower("content"), " ").alias("words")))
+    assert sorted(map(tuple, found.collect())) == [("a", "b"), ("b", "c")]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("lower(") == 1

@@ -15,6 +15,15 @@ def _surprise(seen: Column, expected: Column) -> Column:
     return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
 
 
+def neighbours(texts: DataFrame, words: str = "words") -> DataFrame:
+    """(first_word, second_word) for every word that follows another one in its row."""
+    # Words often come from costly cleaning, so nothing but this one expression may ask for them.
+    follow = F.transform(F.array(words), lambda w: F.arrays_zip(
+        F.slice(w, 1, F.greatest(F.size(w) - 1, F.lit(0))).alias("first_word"),
+        F.slice(w, 2, F.greatest(F.size(w) - 1, F.lit(0))).alias("second_word")))
+    return texts.select(F.explode(follow).alias("pairs")).select(F.inline("pairs")).toDF("first_word", "second_word")
+
+
 def phrases(texts: DataFrame, words: str = "words", min_score: float = SIGNIFICANT) -> DataFrame:
     """(first_word, second_word, count, score) of word pairs that attract each other.
 
@@ -23,11 +32,8 @@ def phrases(texts: DataFrame, words: str = "words", min_score: float = SIGNIFICA
     before any shuffle, so a frequent word brings as many rows as it has different neighbours.
     Rows with a null array or fewer than two words have no pairs.
     """
-    pairs = F.greatest(F.size(words) - 1, F.lit(0))
-    neighbours = texts.where(F.size(words) > 1).select(
-        F.inline(F.arrays_zip(F.slice(words, 1, pairs).alias("first_word"), F.slice(words, 2, pairs).alias("second_word"))))
     counts = store_table(
-        neighbours.toDF("first_word", "second_word").groupBy("first_word", "second_word")
+        neighbours(texts, words).groupBy("first_word", "second_word")
         .agg(F.count(F.lit(1)).alias("count")), "phrases")
     as_first = counts.groupBy("first_word").agg(F.sum("count").cast("double").alias("a"))
     as_second = counts.groupBy("second_word").agg(F.sum("count").cast("double").alias("b"))
