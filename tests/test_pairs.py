@@ -50,6 +50,13 @@ def test_ordered_pairs_come_from_one_pass_over_the_edges(spark):
     assert final_plan(found).count("FlatMapGroupsInArrow") == 1
 
 
+def test_pairs_of_one_order_lie_together(spark):
+    posts, _ = made_posts(spark)
+    found = [tuple(r) for r in g.coposting_pairs(posts).collect()]
+    turned = sum(x == y[::-1] for x, y in zip(found, found[1:]) if x[0] != x[1])
+    assert turned <= 1
+
+
 def test_triangles_need_no_edges(spark, monkeypatch):
     monkeypatch.setattr(g, "TRIANGLE_CHUNK", 6)
     posts, near = made_posts(spark)

@@ -10,7 +10,7 @@ For pairs, a part is one packed row, so that sending it to many groups takes few
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -123,20 +123,28 @@ def pairs_of_parts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, pa
             yield a, b, left[2], right[2]
 
 
-def _linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for a, b, left, right in pairs_of_parts(pa.Table.from_batches(batches)):
-        yield pa.record_batch([left.take(pa.array(a)), right.take(pa.array(b))], names=["a", "b"])
+def _linked_pairs(both: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for a, b, left, right in pairs_of_parts(pa.Table.from_batches(batches)):
+            ones, others = left.take(pa.array(a)), right.take(pa.array(b))
+            yield pa.record_batch([ones, others], names=["a", "b"])
+            if both:
+                apart = pc.not_equal(ones, others)
+                yield pa.record_batch([others.filter(apart), ones.filter(apart)], names=["a", "b"])
+    return found
 
 
-def linked_pairs(members: DataFrame, authors: int, chunk: int) -> DataFrame:
+def linked_pairs(members: DataFrame, authors: int, chunk: int, both: bool = False) -> DataFrame:
     """(a, b): every two authors with a common key, in either order but once, and each author with itself.
 
     ``members`` has distinct (key, author) with numbers as keys, and no more than ``chunk`` authors go to one part.
+    With ``both``, two different authors have a row in each order. Rows of one order lie together, where a
+    column repeats its values and so takes little room in files.
     """
     kind = members.schema["author"].dataType.simpleString()
     parts = part_count(authors, chunk)
     return meetings_of_two(packed_parts(members, parts), parts).repartition(parts ** 2, "meeting").groupBy("meeting").applyInArrow(
-        _linked_pairs, f"a {kind}, b {kind}")
+        _linked_pairs(both), f"a {kind}, b {kind}")
 
 
 def _words(a: np.ndarray, b: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
