@@ -17,6 +17,11 @@ def test_tasks_grow_in_number_with_the_table(spark, scratch, monkeypatch):
     assert cut.distinct().count() == 20_000
 
 
+def test_rows_of_unknown_size_get_a_task_per_core(spark):
+    made = spark.createDataFrame([(i,) for i in range(9)], "id long").coalesce(1)
+    assert tables.spread(made).rdd.getNumPartitions() == 4
+
+
 def test_neighbouring_words_are_cleaned_once(spark):
     texts = spark.createDataFrame([("A b c",), ("x",), ("",), (None,)], "content string")
     found = phrases.neighbours(texts.select(F.split(F.lower("content"), " ").alias("words")))
