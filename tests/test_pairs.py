@@ -65,6 +65,11 @@ def test_triangles_need_no_edges(spark, monkeypatch):
     assert {r["author"]: r["triangles"] for r in g.triangle_counts(graph).collect()} == expected
 
 
+def test_triangles_get_few_packed_rows(spark):
+    members = spark.range(3000).selectExpr("id div 3 as key", "id % 500 as author")
+    assert pairs._corners(members, 3, 2).count() == 3 * 3 * 2 ** 2
+
+
 def test_an_authors_threads_stay_together(monkeypatch):
     monkeypatch.setattr(pairs, "PAIRS_AT_ONCE", 3)
     threads = np.array([0, 0, 0, 1, 1, 1, 2, 2])
