@@ -2,12 +2,15 @@
 
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from threadlens.operators import graph as g
+from threadlens.plans import graph as plans
+from threadlens.sources.storage import checkpoint_root
 
 POSTS = [
     ("t1", "ann", "GPU gpu"), ("t1", "ann", "the, fan"), ("t1", "bob", "gpu!"), ("t1", "cy", "fan"),
@@ -150,3 +153,16 @@ def test_influence_needs_no_edges(spark):
     found = {r["author"]: (r["neighbours"], round(r["influence"], 3)) for r in g.author_influence(graph).collect()}
     # Alone: x = 0.05 + 0.85 x / 3; the others share the rest.
     assert found == {"alone": (0, 0.07), "a": (1, 0.465), "b": (1, 0.465)}
+
+
+def test_community_analysis_writes_its_edges_once(spark, scratch):
+    rows = [("t", "a", "x"), ("t", "b", "x"), ("u", "b", "x"), ("u", "c", "x")]
+    spark.createDataFrame(rows, "topic string, author string, content string").write.parquet(f"{scratch}/scraped_posts.parquet")
+
+    def stored():
+        return set(Path(checkpoint_root(spark).removeprefix("file:")).glob("threadlens/graph-edges-*"))
+
+    before = stored()
+    assert plans.community_analysis(spark, scratch, f"{scratch}/out").count() == 3
+    assert spark.read.parquet(f"{scratch}/out/edges").count() == 2
+    assert stored() == before
